@@ -62,3 +62,78 @@ def directory_upsert_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     loads = rows.select(d.LOAD_DATE).distinct()
     out = upsert_metrics(rows, "id", d.LOAD_DATE, loads, F.trunc(F.col(d.LOAD_DATE), "month"))
     return out.select(d.LOAD_DATE, "updated", "inserted", "untouched")
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the landed tables registered as views), used by the tests.
+# ---------------------------------------------------------------------------------------------
+
+# Title case: each space-separated word gets an upper first letter and lower rest; then spaces
+# are trimmed and runs of spaces collapse.
+_TITLE = (
+    "regexp_replace(trim(list_aggregate(list_transform(string_split({c}, ' '), "
+    "lambda w: upper(left(w, 1)) || lower(substr(w, 2))), 'string_agg', ' ')), ' +', ' ', 'g')"
+)
+_COORD = (
+    "CASE WHEN TRY_CAST(replace({c}, ',', '.') AS DOUBLE) BETWEEN {lo} AND {hi} "
+    "THEN TRY_CAST(replace({c}, ',', '.') AS DOUBLE) "
+    "WHEN TRY_CAST(replace({c}, ',', '.') AS DOUBLE) IS NULL THEN NULL ELSE 0.0 END"
+)
+_LOAD_DATE = "CAST(try_strptime(regexp_extract(source_file, '_AT_([0-9]{4}_[0-9]{2}_[0-9]{2})', 1), '%Y_%m_%d') AS DATE)"
+
+CLEANSED_LISTING_SQL = f"""
+SELECT lower(trim(brewery_type)) AS brewery_type,
+       {_TITLE.format(c='city')} AS city,
+       {_TITLE.format(c='country')} AS country,
+       id,
+       {_COORD.format(c='latitude', lo=-90, hi=90)} AS latitude,
+       {_COORD.format(c='longitude', lo=-180, hi=180)} AS longitude,
+       {_TITLE.format(c='name')} AS name,
+       phone, postal_code,
+       {_TITLE.format(c='state')} AS state,
+       {_TITLE.format(c='street')} AS street,
+       website_url,
+       concat_ws(' | ', address_1, address_2, address_3) AS address,
+       {_LOAD_DATE} AS date_ref_carga
+FROM listing_landed
+"""
+
+DIRECTORY_CLEANSE_SQL = CLEANSED_LISTING_SQL
+
+DUPLICATE_ID_FINDINGS_SQL = f"""
+SELECT {_LOAD_DATE} AS date_ref_carga, id, count(*) AS count
+FROM listing_landed GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+ACCEPTED_LISTING_SQL = f"""
+WITH cleansed AS ({CLEANSED_LISTING_SQL}),
+rejected AS (SELECT DISTINCT date_ref_carga FROM ({DUPLICATE_ID_FINDINGS_SQL}))
+SELECT * FROM cleansed
+WHERE date_ref_carga IS NOT NULL
+  AND date_ref_carga NOT IN (SELECT date_ref_carga FROM rejected WHERE date_ref_carga IS NOT NULL)
+"""
+
+DIRECTORY_HISTORY_SQL = ACCEPTED_LISTING_SQL
+
+DIRECTORY_CURRENT_SQL = f"""
+WITH accepted AS ({ACCEPTED_LISTING_SQL})
+SELECT * FROM accepted WHERE id IS NOT NULL
+QUALIFY date_ref_carga = max(date_ref_carga) OVER (PARTITION BY id)
+UNION ALL
+SELECT * FROM accepted WHERE id IS NULL
+"""
+
+DIRECTORY_UPSERT_METRICS_SQL = f"""
+WITH accepted AS ({ACCEPTED_LISTING_SQL}),
+loads AS (SELECT DISTINCT date_ref_carga FROM accepted),
+ids AS (SELECT DISTINCT id, date_ref_carga FROM accepted WHERE id IS NOT NULL)
+SELECT l.date_ref_carga,
+       count(*) FILTER (WHERE s.id IS NOT NULL AND EXISTS (
+           SELECT 1 FROM ids t WHERE t.id = s.id AND t.date_ref_carga < l.date_ref_carga)) AS updated,
+       count(*) FILTER (WHERE s.id IS NOT NULL AND NOT EXISTS (
+           SELECT 1 FROM ids t WHERE t.id = s.id AND t.date_ref_carga < l.date_ref_carga)) AS inserted,
+       (SELECT count(DISTINCT t.id) FROM ids t WHERE t.date_ref_carga < l.date_ref_carga
+          AND t.id NOT IN (SELECT id FROM ids x WHERE x.date_ref_carga = l.date_ref_carga)) AS untouched
+FROM loads l LEFT JOIN ids s ON s.date_ref_carga = l.date_ref_carga
+GROUP BY l.date_ref_carga
+"""

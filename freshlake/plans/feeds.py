@@ -125,3 +125,134 @@ def bike_upsert_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_status_upsert_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per promoted station status snapshot: stations updated, inserted and left untouched."""
     return feed_upsert_metrics(spark, tables_dir, STATION_STATUS)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the landed tables registered as views), used by the tests.
+# Flattening is spelled out per feed; promotion is a running maximum over landing order.
+# ---------------------------------------------------------------------------------------------
+
+
+def _bool_flag(c: str) -> str:
+    return (f"CASE WHEN lower({c}) = 'true' THEN true WHEN lower({c}) = 'false' THEN false "
+            f"WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN regexp_matches({c}, '[1-9]') END")
+
+
+def _long_flag(c: str) -> str:
+    return (f"CASE WHEN lower({c}) = 'true' THEN 1::BIGINT WHEN lower({c}) = 'false' THEN 0::BIGINT "
+            f"WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS BIGINT) END")
+
+
+def _json_object(c: str, fields: list[str]) -> str:
+    """Compact JSON object text of a struct, null fields left out, null staying null."""
+    parts = ", ".join(
+        f"CASE WHEN {c}.{f} IS NOT NULL THEN '\"{f}\":' || to_json({c}.{f}) END" for f in fields
+    )
+    return f"CASE WHEN {c} IS NULL THEN NULL ELSE '{{' || concat_ws(',', {parts}) || '}}' END"
+
+
+def _json_array(c: str, fields: list[str]) -> str:
+    """Compact JSON array text of an array of structs."""
+    return (f"CASE WHEN {c} IS NULL THEN NULL ELSE '[' || array_to_string(list_transform({c}, lambda x: "
+            f"CASE WHEN x IS NULL THEN 'null' ELSE {_json_object('x', fields)} END), ',') || ']' END")
+
+
+def _ts(c: str) -> str:
+    return f"make_timestamp({c} * 1000000)"
+
+
+_FLAT = {
+    "bike": f"""e.bike_id, e.vehicle_type_id, e.lat, e.lon, e.current_range_meters,
+        {_json_object('e.rental_uris', ['app'])} AS rental_uris,
+        {_bool_flag('e.is_reserved')} AS is_reserved, {_bool_flag('e.is_disabled')} AS is_disabled,
+        last_updated, {_ts('last_updated')} AS last_updated_ts""",
+    "station_status": f"""e.station_id, e.num_bikes_available, e.num_bikes_disabled, e.num_docks_available,
+        e.num_docks_disabled, e.num_ebikes_available, e.num_scooters_available, e.num_scooters_unavailable,
+        {_long_flag('e.is_installed')} AS is_installed, {_long_flag('e.is_renting')} AS is_renting,
+        {_long_flag('e.is_returning')} AS is_returning,
+        {_json_array('e.vehicle_types_available', ['count', 'vehicle_type_id'])} AS vehicle_types_available,
+        e.last_reported, last_updated, {_ts('last_updated')} AS last_updated_ts,
+        {_ts('e.last_reported')} AS last_reported_ts""",
+    "station_information": f"""e.station_id, e.name, e.short_name, e.lat, e.lon,
+        {_json_object('e.rental_uris', ['app'])} AS rental_uris,
+        last_updated, {_ts('last_updated')} AS last_updated_ts""",
+    "pricing": f"""e.plan_id, e.name, e.description, e.currency, e.price,
+        {_bool_flag('e.is_taxable')} AS is_taxable,
+        {_json_array('e.per_min_pricing', ['start', 'rate'])} AS per_min_pricing, last_updated""",
+    "vehicle": "e.vehicle_type_id, e.form_factor, e.propulsion_type, last_updated",
+}
+
+
+def _promoted(table: str) -> str:
+    return f"""SELECT * FROM (
+        SELECT *, max(last_updated) OVER (ORDER BY landed_at RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _mx
+        FROM {table}) WHERE last_updated IS NOT NULL AND last_updated >= _mx"""
+
+
+def _flattened(rows_sql: str, array: str, flat: str) -> str:
+    return f"SELECT {flat} FROM (SELECT unnest(data.{array}) AS e, last_updated FROM ({rows_sql}))"
+
+
+def _history_sql(table: str, array: str, flat: str) -> str:
+    return f"SELECT DISTINCT * FROM ({_flattened(_promoted(table), array, flat)})"
+
+
+def _current_sql(table: str, array: str, flat: str, key: str, drop: tuple[str, ...]) -> str:
+    exclude = f" EXCLUDE ({', '.join(drop)})" if drop else ""
+    return f"""SELECT DISTINCT *{exclude} FROM ({_flattened(_promoted(table), array, flat)})
+        WHERE {key} IS NOT NULL QUALIFY last_updated = max(last_updated) OVER (PARTITION BY {key})"""
+
+
+BIKE_STATUS_HISTORY_SQL = _history_sql("bike_feed", "bikes", _FLAT["bike"])
+BIKE_STATUS_CURRENT_SQL = _current_sql("bike_feed", "bikes", _FLAT["bike"], "bike_id", ("last_updated_ts",))
+STATION_STATUS_HISTORY_SQL = _history_sql("station_status_feed", "stations", _FLAT["station_status"])
+STATION_STATUS_CURRENT_SQL = _current_sql("station_status_feed", "stations", _FLAT["station_status"], "station_id", ())
+STATION_INFORMATION_HISTORY_SQL = _history_sql("station_info_feed", "stations", _FLAT["station_information"])
+STATION_INFORMATION_CURRENT_SQL = _current_sql(
+    "station_info_feed", "stations", _FLAT["station_information"], "station_id", ("last_updated_ts",))
+PRICING_PLAN_HISTORY_SQL = _history_sql("pricing_plan_feed", "plans", _FLAT["pricing"])
+PRICING_PLAN_CURRENT_SQL = _current_sql("pricing_plan_feed", "plans", _FLAT["pricing"], "plan_id", ())
+VEHICLE_TYPE_HISTORY_SQL = _history_sql("vehicle_type_feed", "vehicle_types", _FLAT["vehicle"])
+VEHICLE_TYPE_CURRENT_SQL = _current_sql("vehicle_type_feed", "vehicle_types", _FLAT["vehicle"], "vehicle_type_id", ())
+
+BIKE_NEWEST_ENVELOPE_ENTITIES_SQL = f"""SELECT DISTINCT * FROM ({_flattened(
+    "SELECT * FROM bike_feed WHERE last_updated IS NOT NULL "
+    "ORDER BY last_updated DESC, landed_at DESC, source_file DESC LIMIT 1", "bikes", _FLAT["bike"])})"""
+
+BIKE_STATUS_BACKFILL_SQL = f"""SELECT DISTINCT * FROM ({_flattened(
+    "SELECT * FROM bike_feed WHERE last_updated IS NOT NULL", "bikes", _FLAT["bike"])})"""
+STATION_STATUS_BACKFILL_SQL = f"""SELECT DISTINCT * FROM ({_flattened(
+    "SELECT * FROM station_status_feed WHERE last_updated IS NOT NULL", "stations", _FLAT["station_status"])})"""
+
+
+def _empty_sql(feed: str, table: str, array: str) -> str:
+    return f"""SELECT '{feed}' AS feed, last_updated, count(*) AS envelopes FROM {table}
+        WHERE last_updated IS NOT NULL GROUP BY last_updated
+        HAVING sum(coalesce(len(data.{array}), 0)) < 1"""
+
+
+EMPTY_SNAPSHOT_FINDINGS_SQL = " UNION ALL ".join([
+    _empty_sql("free_bike_status", "bike_feed", "bikes"),
+    _empty_sql("station_status", "station_status_feed", "stations"),
+    _empty_sql("station_information", "station_info_feed", "stations"),
+    _empty_sql("system_pricing_plan", "pricing_plan_feed", "plans"),
+    _empty_sql("vehicle_types", "vehicle_type_feed", "vehicle_types"),
+])
+
+
+def _metrics_sql(table: str, array: str, key: str) -> str:
+    return f"""WITH p AS ({_promoted(table)}),
+    loads AS (SELECT DISTINCT last_updated FROM p WHERE coalesce(len(data.{array}), 0) > 0),
+    keys AS (SELECT DISTINCT e.{key} AS k, last_updated AS v
+             FROM (SELECT unnest(data.{array}) AS e, last_updated FROM p) WHERE e.{key} IS NOT NULL),
+    s AS (SELECT l.last_updated AS v, k.k FROM loads l JOIN keys k ON k.v = l.last_updated),
+    t AS (SELECT l.last_updated AS v, k.k FROM loads l JOIN keys k ON k.v < l.last_updated GROUP BY ALL)
+    SELECT l.last_updated,
+      (SELECT count(*) FROM s JOIN t USING (v, k) WHERE s.v = l.last_updated) AS updated,
+      (SELECT count(*) FROM s ANTI JOIN t USING (v, k) WHERE s.v = l.last_updated) AS inserted,
+      (SELECT count(*) FROM t ANTI JOIN s USING (v, k) WHERE t.v = l.last_updated) AS untouched
+    FROM loads l"""
+
+
+BIKE_UPSERT_METRICS_SQL = _metrics_sql("bike_feed", "bikes", "bike_id")
+STATION_STATUS_UPSERT_METRICS_SQL = _metrics_sql("station_status_feed", "stations", "station_id")
