@@ -58,12 +58,10 @@ def ingest_feed_shared(spark: SparkSession, landed: DataFrame, feed: str, bronze
 
     Feeds differ in payload shape, so the table is read with ``mergeSchema``.
     """
-    rows = bronze_rows(landed).withColumn("type", F.lit(feed))
+    rows = bronze_rows(landed).withColumn("type", F.lit(feed)).dropDuplicates(["source_file", "landed_at"])
     if path_exists(spark, bronze_path):
         stored = spark.read.option("mergeSchema", "true").parquet(bronze_path).where(F.col("type") == feed)
-        rows = rows.dropDuplicates(["source_file", "landed_at"]).join(
-            stored.select("source_file", "landed_at").distinct(), ["source_file", "landed_at"], "left_anti"
-        )
+        rows = rows.join(stored.select("source_file", "landed_at").distinct(), ["source_file", "landed_at"], "left_anti")
     return write_counted(rows, lambda d: d.write.mode("append").partitionBy("type").parquet(bronze_path))
 
 

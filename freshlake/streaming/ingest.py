@@ -18,8 +18,8 @@ from freshlake.session import path_exists
 def landed_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of landed rows from Parquet files under ``path``.
 
-    ``path`` is a folder of landing files, or one Parquet file (read through its folder with a
-    file-name filter). Files are taken oldest first.
+    ``path`` is a landing folder (files in nested folders included), or one Parquet file (read
+    through its folder with a file-name filter). Files are taken oldest first.
     """
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
@@ -29,7 +29,7 @@ def landed_stream(spark: SparkSession, path: str, schema: T.StructType, max_file
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
-    return reader.parquet(path)
+    return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
 def earliest_landing(batch: DataFrame, file_col: str = "source_file", order_col: str = "landed_at",
