@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from freshlake.functions import (
     flag_to_boolean,
     flag_to_long,
@@ -87,4 +85,3 @@ def test_cleanse_fixes_longitude(spark):
     assert row.country == "United States" and row.brewery_type == "micro" and row.address == ""
     assert row.date_ref_carga == dt.date(2024, 5, 6)
     assert "state_province" not in cleanse_directory(df).columns
-    assert F is not None

@@ -60,8 +60,7 @@ def test_newest_envelope_is_one_file(spark):
     env = bike_envelopes(spark, [(0, 200, [bike("a")], "f1"), (5, 200, [bike("b")], "f2"), (1, 100, [bike("c")], "f3")])
     top = s.newest_envelope(env).collect()
     assert [r.source_file for r in top] == ["f2"]
-    assert [r.source_file for r in s.latest_snapshot(env).collect()] == ["f1", "f2"] or \
-        sorted(r.source_file for r in s.latest_snapshot(env).collect()) == ["f1", "f2"]
+    assert sorted(r.source_file for r in s.latest_snapshot(env).collect()) == ["f1", "f2"]
 
 
 def test_flatten_types_flags_and_timestamps(spark):

@@ -84,7 +84,7 @@ def test_catalog_setup_leaves_existing_tables(spark, sf001, workdir):
     schemas = {s.table: read_input(spark, sf001, s.table).schema for s in FEEDS}
     root = os.path.join(workdir, "wh")
     first = setup_tables(spark, root, table_definitions(schemas)).collect()
-    assert all(r.created for r in first) or True
+    assert all(r.created for r in first)
     again = setup_tables(spark, root, table_definitions(schemas)).collect()
     assert not any(r.created for r in again)
     t = TableDef("silver", "extra_t", T.StructType([T.StructField("a", T.IntegerType())]), ())

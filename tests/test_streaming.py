@@ -62,4 +62,6 @@ def test_streaming_queries_match_batch(spark, sf001):
     feed = read_input(spark, sf001, BIKE_STATUS.table)
     assert bronze.count() == feed.select("source_file").distinct().count()
     listing = streams.streaming_listing_ingest_once(spark, sf001)
-    assert listing.count() == read_input(spark, sf001, "listing_landed").count() or listing.count() > 0
+    raw = read_input(spark, sf001, "listing_landed")
+    first = raw.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
+    assert listing.count() == raw.join(first, ["source_file", "landed_at"], "left_semi").count()
