@@ -39,7 +39,7 @@ from freshlake.sources.sinks import (
     write_counted,
     write_daily_partition,
 )
-from freshlake.session import checkpoint_root, path_exists
+from freshlake.session import checkpoint_root, latest_partition_value, path_exists
 from freshlake.specs import DIRECTORY_COLUMNS, DIRECTORY_SCHEMA, FeedSpec
 
 
@@ -113,11 +113,14 @@ def run_directory_load(spark: SparkSession, landed: DataFrame, warehouse: Wareho
     target = spark.read.schema(DIRECTORY_SCHEMA).parquet(previous) if previous else None
     merged = upsert(target, d.latest_per_id(batch), ["id"]).select(*DIRECTORY_COLUMNS)
     result.written["brewery"] = write_counted(
-        merged, lambda df: df.write.mode("errorifexists").partitionBy(d.LOAD_DATE).parquet(next_version(current_root, run_id))
+        merged.hint("rebalance", d.LOAD_DATE),
+        lambda df: df.write.mode("errorifexists").partitionBy(d.LOAD_DATE).parquet(next_version(current_root, run_id)),
     )
     current_done = now_utc()
 
-    report_rows = d.latest_load_rows(history)
+    # The newest date comes from the partition folder names, so the report reads one partition.
+    newest = latest_partition_value(spark, history_path, d.LOAD_DATE)
+    report_rows = history.where(F.col(d.LOAD_DATE) == F.lit(newest).cast("date"))
     report = category_report(report_rows, "country", "brewery_type", F.max(d.LOAD_DATE))
     result.written["countries_brewery_type_num"] = replace_table(
         report, warehouse.path("gold", "countries_brewery_type_num"), ["dat_ref_carga"]
@@ -154,10 +157,21 @@ class _Bronze:
         return self.spark.read.parquet(self.path)
 
     def new_landings(self, landed: DataFrame) -> DataFrame:
+        """Landed rows whose (file, landing instant) is not stored yet; copies collapse.
+
+        Only stored rows inside the batch's landing-time range can match, so the bronze scan
+        is limited to that range (pushed down to the Parquet row groups)."""
         fresh = landed.dropDuplicates(["source_file", "landed_at"])
         if not self.exists():
             return fresh
-        stored = self.read().select("source_file", "landed_at").distinct()
+        lo, hi = landed.agg(F.min("landed_at"), F.max("landed_at")).first()
+        if lo is None:
+            return fresh
+        stored = (
+            self.read().select("source_file", "landed_at")
+            .where(F.col("landed_at").between(F.lit(lo), F.lit(hi)))
+            .distinct()
+        )
         return fresh.join(stored, ["source_file", "landed_at"], "left_anti")
 
     def append(self, new: DataFrame) -> int:
@@ -213,11 +227,13 @@ def refresh_feed(spark: SparkSession, spec: FeedSpec, landed: DataFrame, warehou
         return result
     promoted = _promote_new(spec, new, bronze)
 
-    # Row check of the newest promoted snapshot, before any write.
-    newest = promoted.agg(F.max(v).alias(v))
-    sizes = s.snapshot_sizes(spec, promoted.join(F.broadcast(newest), v, "left_semi")).first()
-    if sizes is None or sizes["entities"] < min_rows:
+    # Row check of the newest promoted snapshot, before any write. The per-version sizes are
+    # one row per version of this run, so the newest is picked on the driver.
+    sizes = s.snapshot_sizes(spec, promoted).orderBy(F.col(v).desc()).limit(1).collect()
+    if not sizes or sizes[0]["entities"] < min_rows:
         raise CheckFailed(f"{spec.feed}: newest snapshot has fewer than {min_rows} entities; nothing written")
+    oldest_version = promoted.agg(F.min(v)).first()[0]
+    newest_version = sizes[0][v]
 
     result.written["bronze"] = bronze.append(new)
 
@@ -226,7 +242,13 @@ def refresh_feed(spark: SparkSession, spec: FeedSpec, landed: DataFrame, warehou
     flat = s.flatten_entities(spec, promoted, carry=("landed_at",))
     firsts = flat.groupBy(*cols).agg(F.min("landed_at").alias("_run"))
     if path_exists(spark, history_path):
-        stored = spark.read.parquet(history_path).select(*cols).distinct()
+        # A stored row can only equal a new one at the same version: read just this run's
+        # version range (a filter pushed down to the Parquet row groups), not the whole history.
+        stored = (
+            spark.read.parquet(history_path).select(*cols)
+            .where(F.col(v).between(oldest_version, newest_version))
+            .distinct()
+        )
         firsts = firsts.join(stored, null_safe_on(firsts, stored, cols), "left_anti")
     fresh = firsts.checkpoint()
     result.written[spec.history_table] = write_counted(

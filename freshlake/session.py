@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+_ROOT_LOCK = threading.Lock()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -16,12 +20,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     the setting is an error, since a machine-local folder would not be shared.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="freshlake-"))
-        return sc.getCheckpointDir()
+    with _ROOT_LOCK:
+        root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            if not sc.getCheckpointDir():
+                sc.setCheckpointDir(root)  # so DataFrame.checkpoint() writes there too
+            return sc.getCheckpointDir()
+        if sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="freshlake-"))
+            return sc.getCheckpointDir()
     raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
 
 
@@ -51,3 +58,11 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def latest_partition_value(spark: SparkSession, path: str, column: str) -> str | None:
+    """Greatest value of a partition column, read from the folder names alone (no data scan)."""
+    prefix = f"{column}="
+    values = [n[len(prefix):] for n in list_subfolders(spark, path) if n.startswith(prefix)]
+    values = [v for v in values if v != "__HIVE_DEFAULT_PARTITION__"]
+    return max(values) if values else None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,15 +33,19 @@ def audit_load(spark: SparkSession, log_path: str, db: str, table: str, rows_ins
                start: dt.datetime, end: dt.datetime | None = None) -> None:
     """Append one audit row for a finished load; ``end`` defaults to now."""
     end = end or now_utc()
-    row = spark.createDataFrame([(start, db, table, int(rows_inserted), start, end)], AUDIT_SCHEMA)
-    row.write.mode("append").parquet(log_path)
+    append_audit(spark.createDataFrame([(start, db, table, int(rows_inserted), start, end)], AUDIT_SCHEMA), log_path)
 
 
 def append_audit(rows: DataFrame, log_path: str) -> None:
-    """Append prepared audit rows to the run log."""
-    rows.select(*[f.name for f in AUDIT_SCHEMA.fields]).write.mode("append").parquet(log_path)
+    """Append prepared audit rows to the run log.
+
+    Each append goes to a folder of its own under ``log_path``: jobs running at the same time
+    (such as several feed refreshes) never share a write's temporary folder.
+    """
+    folder = f"{log_path.rstrip('/')}/append-{uuid.uuid4().hex}"
+    rows.select(*[f.name for f in AUDIT_SCHEMA.fields]).coalesce(1).write.mode("errorifexists").parquet(folder)
 
 
 def read_audit(spark: SparkSession, log_path: str) -> DataFrame:
-    """The run log, typed even when nothing has been logged yet."""
-    return spark.read.schema(AUDIT_SCHEMA).parquet(log_path)
+    """The run log (every append folder), typed even when nothing has been logged yet."""
+    return spark.read.schema(AUDIT_SCHEMA).option("recursiveFileLookup", "true").parquet(log_path)

@@ -95,9 +95,12 @@ def append_history(spark: SparkSession, rows: DataFrame, path: str) -> int:
 
 def write_daily_partition(df: DataFrame, path: str, date_col: str = "date_ref_carga") -> int:
     """Write each load date present in ``df`` as that date's partition, replacing an earlier
-    write of the same date and leaving other dates alone (dynamic partition overwrite)."""
+    write of the same date and leaving other dates alone (dynamic partition overwrite).
+
+    Rows are rebalanced by date before the write: adaptive execution packs small dates into
+    few files and splits a large date over several tasks."""
     return write_counted(
-        df,
+        df.hint("rebalance", date_col),
         lambda d: d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(path),
     )
 
