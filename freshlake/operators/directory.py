@@ -66,27 +66,27 @@ def cleanse_directory(raw: DataFrame, load_date: Column | None = None) -> DataFr
     return raw.select(*cleanse_expressions(date))
 
 
-def with_load_date(raw: DataFrame, path_col: str = "source_file") -> DataFrame:
-    """Raw records plus the load date stamped in their landing path."""
-    return raw.withColumn(LOAD_DATE, load_date_from_path(path_col))
+def with_load_date(raw: DataFrame, load_date: Column | None = None) -> DataFrame:
+    """Raw records plus their load date (default: the date stamped in ``source_file``)."""
+    return raw.withColumn(LOAD_DATE, load_date if load_date is not None else load_date_from_path("source_file"))
 
 
-def duplicate_ids(raw: DataFrame) -> DataFrame:
+def duplicate_ids(raw: DataFrame, load_date: Column | None = None) -> DataFrame:
     """Per load date, ids held by more than one record, with ``count`` (null ids form one group)."""
-    return key_findings(with_load_date(raw), [LOAD_DATE, "id"]).select(LOAD_DATE, "id", "count")
+    return key_findings(with_load_date(raw, load_date), [LOAD_DATE, "id"]).select(LOAD_DATE, "id", "count")
 
 
-def rejected_dates(raw: DataFrame) -> DataFrame:
+def rejected_dates(raw: DataFrame, load_date: Column | None = None) -> DataFrame:
     """Load dates whose records repeat an id (two null ids included)."""
-    return duplicate_ids(raw).select(LOAD_DATE).distinct()
+    return duplicate_ids(raw, load_date).select(LOAD_DATE).distinct()
 
 
-def accepted_records(raw: DataFrame) -> DataFrame:
+def accepted_records(raw: DataFrame, load_date: Column | None = None) -> DataFrame:
     """Cleansed records of the load dates that pass the key check; records without a load date
     are left out since they belong to no load."""
-    cleansed = cleanse_directory(raw).where(F.col(LOAD_DATE).isNotNull())
+    cleansed = cleanse_directory(raw, load_date).where(F.col(LOAD_DATE).isNotNull())
     # One row per rejected date at most: small, so the planner broadcasts it when it is.
-    return cleansed.join(rejected_dates(raw), LOAD_DATE, "left_anti")
+    return cleansed.join(rejected_dates(raw, load_date), LOAD_DATE, "left_anti")
 
 
 def directory_history_rows(raw: DataFrame) -> DataFrame:

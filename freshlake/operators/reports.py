@@ -64,6 +64,19 @@ def pivot_counts(df: DataFrame, row: str, column: str, values: list | None = Non
     return df.groupBy(row).agg(*aggs)
 
 
+def attach_totals(totals: DataFrame, breakdown: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join of per-group totals to a per-group breakdown; keys match null-safely, so a
+    null group keeps its real counts."""
+    on = None
+    for k in keys:
+        cond = totals[k].eqNullSafe(breakdown[k])
+        on = cond if on is None else on & cond
+    joined = totals.join(breakdown, on, "left")
+    rest = [c for c in breakdown.columns if c not in keys]
+    return joined.select(*[totals[k] for k in keys], *[c for c in totals.columns if c not in keys],
+                         *[breakdown[c] for c in rest])
+
+
 def order_by_total(df: DataFrame, total: str = "Total", row: str = "country") -> DataFrame:
     """Largest total first, then the row key ascending with null last."""
     return df.orderBy(F.col(total).desc(), F.col(row).asc_nulls_last())

@@ -128,6 +128,12 @@ def flatten_entities(spec: FeedSpec, envelopes: DataFrame, with_timestamps: bool
     return exploded.select(*cols, *[F.col(c) for c in carry])
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Whole-row dedup. Run it after projecting, so rows that differ only in a dropped field
+    collapse too."""
+    return df.distinct()
+
+
 # ---------------------------------------------------------------------------------------------
 # History and current state
 # ---------------------------------------------------------------------------------------------
@@ -138,7 +144,7 @@ def feed_history(spec: FeedSpec, envelopes: DataFrame) -> DataFrame:
 
     Reruns, files landed twice and frozen feeds repeat identical rows, which collapse here.
     """
-    return flatten_entities(spec, promote(envelopes, spec.version_col)).select(*spec.history_columns).distinct()
+    return distinct_rows(flatten_entities(spec, promote(envelopes, spec.version_col)).select(*spec.history_columns))
 
 
 def feed_backfill(spec: FeedSpec, envelopes: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshlake.operators import directory as d
@@ -75,14 +75,15 @@ def new_run_id(now: dt.datetime | None = None) -> str:
 
 
 def run_directory_load(spark: SparkSession, landed: DataFrame, warehouse: Warehouse,
-                       run_id: str | None = None) -> RunResult:
+                       run_id: str | None = None, load_date: Column | None = None) -> RunResult:
     """Load the landed listing records of one or more load dates.
 
     Steps: cleanse; reject each load date whose records repeat an id (two null ids included)
     before any write; skip an empty batch; write each accepted date as its history partition
     (replacing an earlier write of that date); write the current state on the first load and
     upsert it on later ones; replace the country report with the latest history date; append
-    one audit row per accepted date and table.
+    one audit row per accepted date and table. ``load_date`` says where a record's load date
+    comes from (default: the ``_AT_yyyy_MM_dd`` stamp in ``source_file``).
 
     Several dates in one run give the same tables as running them one by one in date order:
     the history partitions are independent, and one upsert of each id's latest row equals the
@@ -93,8 +94,8 @@ def run_directory_load(spark: SparkSession, landed: DataFrame, warehouse: Wareho
     started = now_utc()
 
     # Rejected dates are few (at most one per day), so they come to the driver as a list.
-    result.rejected = sorted(r[0] for r in d.rejected_dates(landed).collect() if r[0] is not None)
-    accepted = d.accepted_records(landed).select(*DIRECTORY_COLUMNS)
+    result.rejected = sorted(r[0] for r in d.rejected_dates(landed, load_date).collect() if r[0] is not None)
+    accepted = d.accepted_records(landed, load_date).select(*DIRECTORY_COLUMNS)
     history_path = warehouse.path("silver", "brewery_daily")
     rows = write_daily_partition(accepted, history_path, d.LOAD_DATE)
     result.written["brewery_daily"] = rows

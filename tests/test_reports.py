@@ -42,3 +42,13 @@ def test_count_by_and_pivot(spark):
     assert sorted((r[0] or "", r[1]) for r in count_by(df, ["country"]).collect()) == [("", 1), ("X", 3), ("Y", 2)]
     p = pivot_counts(df, "country", "brewery_type", ["micro"])
     assert p.columns == ["country", "micro"]
+
+
+def test_attach_totals_keeps_null_group_counts(spark):
+    df = spark.createDataFrame(ROWS, "country string, brewery_type string")
+    totals = count_by(df, ["country"], "Total")
+    breakdown = pivot_counts(df, "country", "brewery_type")
+    from freshlake.operators.reports import attach_totals
+
+    got = {r.country: tuple(r)[1:] for r in attach_totals(totals, breakdown, ["country"]).collect()}
+    assert got[None] == (1, 1, 0, 0) and got["X"] == (3, 2, 1, 0)
