@@ -13,34 +13,42 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freshlake.operators.joins import DEFAULT_BROADCAST_ROWS
+
 
 def _any_null(keys: list[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
 
 
 def upsert(target: DataFrame | None, source: DataFrame, keys: list[str],
-           update_cols: list[str] | None = None, insert_cols: list[str] | None = None) -> DataFrame:
+           update_cols: list[str] | None = None, insert_cols: list[str] | None = None,
+           broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Merge ``source`` into ``target`` on ``keys``; the result has the target's columns.
 
     ``target=None`` means the table does not exist yet: the source is written as is (still
     checked for repeated keys). ``update_cols`` defaults to every non-key target column and
     ``insert_cols`` to every target column; unlisted columns keep their value on update and are
     null on insert. Extra source columns are ignored.
+
+    An incremental run merges a small source into a large table. When the source has at most
+    ``broadcast_rows`` rows (counted first) it is broadcast: the target is streamed through a
+    left join and never shuffled. A larger source takes a shuffled full outer join.
     """
     if target is None:
         target = source.limit(0)
     cols = target.columns
+    types = {c: target.schema[c].dataType for c in cols}
     update_cols = [c for c in cols if c not in keys] if update_cols is None else list(update_cols)
     insert_cols = list(cols) if insert_cols is None else list(insert_cols)
     needed = [c for c in cols if c in keys or c in update_cols or c in insert_cols]
+    payload = [c for c in needed if c not in keys]
     src = source.select(*[F.col(c) for c in needed])
 
     # Rows with a null key never match; split them off so they neither join nor count as repeats.
     tgt_keyed, tgt_null = target.where(~_any_null(keys)), target.where(_any_null(keys))
     src_keyed, src_null = src.where(~_any_null(keys)), src.where(_any_null(keys))
 
-    # One row per source key. The aggregation hash-partitions by key, which the join below reuses.
-    payload = [c for c in needed if c not in keys]
+    # One row per source key; a repeated key fails the job when the row is produced.
     src_one = src_keyed.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.first(F.struct(*[F.col(c) for c in payload])).alias("_r")
     )
@@ -52,26 +60,40 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: list[str],
         *[F.col("_r").getField(c).alias(c) for c in payload],
         F.lit(True).alias("_in_s"),
     )
+
+    def inserted(rows: DataFrame) -> DataFrame:
+        return rows.select(*[(F.col(c) if c in insert_cols and c in needed else F.lit(None)).cast(types[c]).alias(c)
+                             for c in cols])
+
     t = tgt_keyed.withColumn("_in_t", F.lit(True)).alias("t")
-    s = src_one.alias("s")
-    joined = t.join(s, [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys], "full_outer")
-    matched = F.col("t._in_t").isNotNull() & F.col("s._in_s").isNotNull()
-    target_only = F.col("t._in_t").isNotNull() & F.col("s._in_s").isNull()
-
-    def pick(c: str) -> Column:
-        if c in keys:
-            return F.coalesce(F.col(f"t.{c}"), F.col(f"s.{c}"))
-        t_val = F.col(f"t.{c}")
-        on_match = F.col(f"s.{c}") if c in update_cols else t_val
-        on_insert = F.col(f"s.{c}") if c in insert_cols else F.lit(None)
-        return F.when(matched, on_match).when(target_only, t_val).otherwise(on_insert)
-
-    merged = joined.select(*[pick(c).cast(target.schema[c].dataType).alias(c) for c in cols])
-    inserted_null = src_null.select(
-        *[(F.col(c) if c in insert_cols and c in needed else F.lit(None)).cast(target.schema[c].dataType).alias(c)
-          for c in cols]
-    )
-    return merged.unionByName(tgt_null).unionByName(inserted_null)
+    on = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys]
+    if src_keyed.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        s = F.broadcast(src_one).alias("s")
+        matched = F.col("s._in_s").isNotNull()
+        kept = t.join(s, on, "left_outer").select(*[
+            (F.col(f"t.{c}") if c in keys or c not in update_cols
+             else F.when(matched, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))).cast(types[c]).alias(c)
+            for c in cols
+        ])
+        # Source keys the target lacks, found against the matched keys (no more than the source).
+        matched_keys = tgt_keyed.select(*keys).join(F.broadcast(src_one.select(*keys)), keys, "left_semi")
+        merged = kept.unionByName(inserted(src_one.join(matched_keys, keys, "left_anti")))
+    else:
+        s = src_one.alias("s")
+        joined = t.join(s, on, "full_outer")
+        both = F.col("t._in_t").isNotNull() & F.col("s._in_s").isNotNull()
+        target_only = F.col("t._in_t").isNotNull() & F.col("s._in_s").isNull()
+
+        def pick(c: str) -> Column:
+            if c in keys:
+                return F.coalesce(F.col(f"t.{c}"), F.col(f"s.{c}"))
+            t_val = F.col(f"t.{c}")
+            on_match = F.col(f"s.{c}") if c in update_cols else t_val
+            on_insert = F.col(f"s.{c}") if c in insert_cols else F.lit(None)
+            return F.when(both, on_match).when(target_only, t_val).otherwise(on_insert)
+
+        merged = joined.select(*[pick(c).cast(types[c]).alias(c) for c in cols])
+    return merged.unionByName(tgt_null).unionByName(inserted(src_null))
 
 
 def upsert_counts(target: DataFrame | None, source: DataFrame, keys: list[str]) -> DataFrame:

@@ -64,3 +64,14 @@ def test_matches_dictionary_model_and_is_idempotent(spark, target, source):
     assert {r.k: r.v for r in once} == model and len(once) == len(model)
     twice = upsert(spark.createDataFrame([tuple(r) for r in once], SCHEMA), spark.createDataFrame(list(source.items()), SCHEMA), ["k"])
     assert sorted(map(tuple, twice.collect()), key=str) == sorted(map(tuple, once), key=str)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000])
+def test_both_join_paths_agree(spark, broadcast_rows):
+    t = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y"), (None, 9, "n")], "k string, v bigint, w string")
+    s = spark.createDataFrame([("b", 3, "q"), ("c", None, "r"), (None, 7, "m")], "k string, v bigint, w string")
+    out = upsert(t, s, ["k"], update_cols=["v"], broadcast_rows=broadcast_rows)
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(
+        [("a", 1, "x"), ("b", 3, "y"), ("c", None, "r"), (None, 9, "n"), (None, 7, "m")], key=str)
+    with pytest.raises(Exception, match="several source rows"):
+        upsert(t, s.unionByName(s), ["k"], broadcast_rows=broadcast_rows).collect()
