@@ -58,3 +58,8 @@ def file_count_profile(landed: DataFrame, file_col: str = "source_file") -> Data
     """How many files hold each number of records: ``records``, ``files``."""
     per_file = landed.groupBy(file_col).agg(F.count(F.lit(1)).alias("records"))
     return per_file.groupBy("records").agg(F.count(F.lit(1)).alias("files"))
+
+
+# Names used by the jobs' step lists.
+check_unique = require_unique
+check_min_rows = require_min_rows

@@ -120,3 +120,15 @@ def file_fetcher(page, per_page, options):
         return 200, json.loads(text)
     except json.JSONDecodeError:
         return 200, [json.loads(line) for line in text.splitlines() if line.strip()]
+
+
+def read_paged(spark, fetcher: str, per_page: int = 50, pages_per_partition: int = 1, **options):
+    """Read a paged listing: the count request on the driver, page ranges fetched on executors.
+
+    ``fetcher`` names the fetch function as ``module:function``; other options go to it."""
+    spark.dataSource.register(PagedListingSource)
+    reader = (spark.read.format(PagedListingSource.name()).option("fetcher", fetcher)
+              .option("per_page", per_page).option("pages_per_partition", pages_per_partition))
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.load()

@@ -87,10 +87,16 @@ def rows_not_stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFram
     return fresh.join(stored, null_safe_on(fresh, stored, rows.columns), "left_anti")
 
 
-def append_history(spark: SparkSession, rows: DataFrame, path: str) -> int:
-    """Append flattened rows the history does not hold yet, so a rerun, a file landed twice or
-    an unchanged feed adds nothing. Returns the rows appended."""
-    return write_counted(rows_not_stored(spark, rows, path), lambda d: d.write.mode("append").parquet(path))
+def append_history(spark: SparkSession, rows: DataFrame, path: str, mode: str = "new") -> int:
+    """Append flattened rows to a history table. Returns the rows appended.
+
+    ``mode="new"`` appends only rows the history does not hold yet, so a rerun, a file landed
+    twice or an unchanged feed adds nothing; ``mode="append"`` appends every row as given, so
+    each rerun repeats them."""
+    if mode not in ("new", "append"):
+        raise ValueError(f"unknown mode {mode!r}")
+    out = rows_not_stored(spark, rows, path) if mode == "new" else rows
+    return write_counted(out, lambda d: d.write.mode("append").parquet(path))
 
 
 def write_daily_partition(df: DataFrame, path: str, date_col: str = "date_ref_carga") -> int:
