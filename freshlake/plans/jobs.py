@@ -6,11 +6,16 @@ catch-up) and a warehouse folder. Its table layout under the warehouse is::
     bronze/<feed>                     landed envelopes, appended once per file
     bronze/shared                     all feeds in one table, partitioned by type
     silver/<history table>            append-only history
-    silver/brewery_daily              directory history, one partition per load date
-    silver/log_table                  run log
-    gold/<current table>/run=<id>     current state, one folder per run (upserts never
-    silver/brewery/run=<id>           overwrite the folder they read)
-    gold/countries_brewery_type_num   report, replaced on each run
+    silver/brewery_daily              directory history: date partitions, one run folder inside
+                                      each; a rerun of a date adds a newer run folder
+    silver/log_table                  run log, one folder per append
+    gold/<current table>/run=<id>     current state, one folder per run
+    silver/brewery/run=<id>
+    gold/countries_brewery_type_num/run=<id>   report, one version per run
+
+No run deletes or overwrites what an earlier run wrote: readers take the newest committed
+version (``read_latest``, ``read_daily_partitions``), and an upsert never writes over the folder
+it reads.
 
 Every step is one Spark job over all rows of the run; nothing loops over rows on the driver.
 """
@@ -31,15 +36,17 @@ from freshlake.operators.upsert import upsert
 from freshlake.sources.audit import append_audit, audit_rows, now_utc
 from freshlake.sources.sinks import (
     ENVELOPE_COLUMNS,
-    null_safe_on,
     bronze_rows,
-    latest_version,
-    next_version,
+    daily_partition_runs,
+    null_safe_on,
+    read_daily_partitions,
+    read_latest,
     replace_table,
     write_counted,
     write_daily_partition,
+    write_version,
 )
-from freshlake.session import checkpoint_root, latest_partition_value, path_exists
+from freshlake.session import checkpoint_root, path_exists
 from freshlake.specs import DIRECTORY_COLUMNS, DIRECTORY_SCHEMA, FeedSpec
 
 
@@ -97,34 +104,31 @@ def run_directory_load(spark: SparkSession, landed: DataFrame, warehouse: Wareho
     result.rejected = sorted(r[0] for r in d.rejected_dates(landed, load_date).collect() if r[0] is not None)
     accepted = d.accepted_records(landed, load_date).select(*DIRECTORY_COLUMNS)
     history_path = warehouse.path("silver", "brewery_daily")
-    rows = write_daily_partition(accepted, history_path, d.LOAD_DATE)
+    rows = write_daily_partition(accepted, history_path, run_id, d.LOAD_DATE)
     result.written["brewery_daily"] = rows
     if rows == 0:
         return result  # an empty batch writes nothing else and is not an error
     history_done = now_utc()
 
-    # Read the batch back from the written partitions: the lineage is cut at the history table.
-    history = spark.read.schema(DIRECTORY_SCHEMA).parquet(history_path)
-    batch_dates = accepted.select(d.LOAD_DATE).distinct()
-    batch = history.join(batch_dates, d.LOAD_DATE, "left_semi")
+    # Read the batch back from the partitions this run wrote (found from folder names): the
+    # lineage is cut at the history table.
+    runs = daily_partition_runs(spark, history_path, d.LOAD_DATE)
+    batch_dates = sorted(date for date, run in runs.items() if run == run_id)
+    batch = read_daily_partitions(spark, history_path, DIRECTORY_SCHEMA, d.LOAD_DATE, batch_dates)
     per_date = batch.groupBy(d.LOAD_DATE).agg(F.count(F.lit(1)).alias("rows_inserted"))
 
     current_root = warehouse.path("silver", "brewery")
-    previous = latest_version(spark, current_root)
-    target = spark.read.schema(DIRECTORY_SCHEMA).parquet(previous) if previous else None
+    target = read_latest(spark, current_root, DIRECTORY_SCHEMA)
     merged = upsert(target, d.latest_per_id(batch), ["id"]).select(*DIRECTORY_COLUMNS)
-    result.written["brewery"] = write_counted(
-        merged.hint("rebalance", d.LOAD_DATE),
-        lambda df: df.write.mode("errorifexists").partitionBy(d.LOAD_DATE).parquet(next_version(current_root, run_id)),
-    )
+    result.written["brewery"] = write_version(merged, current_root, run_id, [d.LOAD_DATE])
     current_done = now_utc()
 
-    # The newest date comes from the partition folder names, so the report reads one partition.
-    newest = latest_partition_value(spark, history_path, d.LOAD_DATE)
-    report_rows = history.where(F.col(d.LOAD_DATE) == F.lit(newest).cast("date"))
+    # The report reads only the newest date's partition.
+    newest = max(runs)
+    report_rows = read_daily_partitions(spark, history_path, DIRECTORY_SCHEMA, d.LOAD_DATE, [newest])
     report = category_report(report_rows, "country", "brewery_type", F.max(d.LOAD_DATE))
     result.written["countries_brewery_type_num"] = replace_table(
-        report, warehouse.path("gold", "countries_brewery_type_num"), ["dat_ref_carga"]
+        report, warehouse.path("gold", "countries_brewery_type_num"), run_id, ["dat_ref_carga"]
     )
 
     append_audit(
@@ -257,13 +261,10 @@ def refresh_feed(spark: SparkSession, spec: FeedSpec, landed: DataFrame, warehou
     )
     history_done = now_utc()
 
-    previous = latest_version(spark, current_root)
-    target = spark.read.schema(spec.current_schema()).parquet(previous) if previous else None
+    target = read_latest(spark, current_root, spec.current_schema())
     source = s.current_state(spec, flat.select(*spec.current_columns))
     merged = upsert(target, source, [spec.key], spec.update_columns).select(*spec.current_columns)
-    result.written[spec.current_table] = write_counted(
-        merged, lambda df: df.write.mode("errorifexists").parquet(next_version(current_root, run_id))
-    )
+    result.written[spec.current_table] = write_version(merged, current_root, run_id)
 
     per_run = fresh.groupBy("_run").agg(F.count(F.lit(1)).alias("rows_inserted"))
     append_audit(audit_rows(per_run, "silver", history_name or spec.history_table, started, history_done), warehouse.log)

@@ -59,10 +59,3 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
-
-def latest_partition_value(spark: SparkSession, path: str, column: str) -> str | None:
-    """Greatest value of a partition column, read from the folder names alone (no data scan)."""
-    prefix = f"{column}="
-    values = [n[len(prefix):] for n in list_subfolders(spark, path) if n.startswith(prefix)]
-    values = [v for v in values if v != "__HIVE_DEFAULT_PARTITION__"]
-    return max(values) if values else None

@@ -99,42 +99,103 @@ def append_history(spark: SparkSession, rows: DataFrame, path: str, mode: str =
     return write_counted(out, lambda d: d.write.mode("append").parquet(path))
 
 
-def write_daily_partition(df: DataFrame, path: str, date_col: str = "date_ref_carga") -> int:
-    """Write each load date present in ``df`` as that date's partition, replacing an earlier
-    write of the same date and leaving other dates alone (dynamic partition overwrite).
+# ---------------------------------------------------------------------------------------------
+# Versioned tables: a run never deletes or overwrites what earlier runs wrote
+# ---------------------------------------------------------------------------------------------
 
-    Rows are rebalanced by date before the write: adaptive execution packs small dates into
-    few files and splits a large date over several tasks."""
-    return write_counted(
-        df.hint("rebalance", date_col),
-        lambda d: d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(path),
-    )
+VERSION_PREFIX = "run="
+RUN_COL = "load_run"
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def next_version(root: str, run_id: str) -> str:
+    """Folder for the version written by run ``run_id`` (ids must sort in run order)."""
+    return f"{root.rstrip('/')}/{VERSION_PREFIX}{run_id}"
+
+
+def latest_version(spark: SparkSession, root: str, before: str | None = None) -> str | None:
+    """Path of the newest committed run folder of a versioned table (one whose write finished,
+    so it holds the commit marker), or None. ``before`` limits it to runs sorting before that id."""
+    runs = sorted((n for n in list_subfolders(spark, root) if n.startswith(VERSION_PREFIX)), reverse=True)
+    for name in runs:
+        if before is not None and name[len(VERSION_PREFIX):] >= before:
+            continue
+        folder = f"{root.rstrip('/')}/{name}"
+        if path_exists(spark, f"{folder}/{SUCCESS_MARKER}"):
+            return folder
+    return None
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Replace all rows and the schema of a table; earlier partitions go too."""
+def write_version(df: DataFrame, root: str, run_id: str, partition_by: list[str] | None = None) -> int:
+    """Write ``df`` as run ``run_id``'s version of the table at ``root``; returns its rows.
+
+    Readers take the newest committed version, so this replaces the table's rows (and schema)
+    for them without deleting earlier versions."""
     def write(d: DataFrame) -> None:
-        w = d.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        w = d.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.parquet(path)
+        w.parquet(next_version(root, run_id))
 
-    return write_counted(df, write)
+    return write_counted(df.hint("rebalance", *partition_by) if partition_by else df, write)
 
 
-# ---------------------------------------------------------------------------------------------
-# Versioned current-state tables
-# ---------------------------------------------------------------------------------------------
+def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    """The newest committed version of a versioned table, or None when it has none."""
+    folder = latest_version(spark, root)
+    if folder is None:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(folder)
 
-VERSION_PREFIX = "run="
 
+def replace_table(df: DataFrame, root: str, run_id: str, partition_by: list[str] | None = None) -> int:
+    """Replace all rows and the schema of a table as readers see it (earlier partitions go
+    too): a new version that ``read_latest`` returns from now on."""
+    return write_version(df, root, run_id, partition_by)
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest run folder of a versioned table, or None when it has none."""
-    runs = [n for n in list_subfolders(spark, root) if n.startswith(VERSION_PREFIX)]
-    return f"{root.rstrip('/')}/{max(runs)}" if runs else None
 
+def write_daily_partition(df: DataFrame, path: str, run_id: str, date_col: str = "date_ref_carga") -> int:
+    """Write each load date present in ``df`` as that date's partition. A rerun of a date writes
+    a newer run folder inside the date, which replaces the earlier one for
+    ``read_daily_partitions``; other dates are untouched and nothing is deleted.
 
-def next_version(root: str, run_id: str) -> str:
-    """Folder for the version written by run ``run_id`` (ids must sort in run order)."""
-    return f"{root.rstrip('/')}/{VERSION_PREFIX}{run_id}"
+    Rows are rebalanced by date before the write: adaptive execution packs small dates into
+    few files and splits a large date over several tasks."""
+    rows = df.withColumn(RUN_COL, F.lit(run_id)).hint("rebalance", date_col)
+    return write_counted(rows, lambda d: d.write.mode("append").partitionBy(date_col, RUN_COL).parquet(path))
+
+
+def daily_partition_runs(spark: SparkSession, path: str, date_col: str = "date_ref_carga") -> dict[str, str]:
+    """Newest run of each date partition, from folder names alone (one listing call)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{date_col}=*/{RUN_COL}=*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    latest: dict[str, str] = {}
+    for status in fs.globStatus(pattern) or []:
+        run = status.getPath().getName()[len(RUN_COL) + 1:]
+        date = status.getPath().getParent().getName()[len(date_col) + 1:]
+        if run > latest.get(date, ""):
+            latest[date] = run
+    return latest
+
+
+def read_daily_partitions(spark: SparkSession, path: str, schema, date_col: str = "date_ref_carga",
+                          dates: list[str] | None = None) -> DataFrame:
+    """Rows of each date's newest run (optionally only ``dates``, as ``yyyy-MM-dd`` text).
+
+    The (date, run) pairs become a partition filter, so older runs and other dates are never
+    read."""
+    from pyspark.sql import types as T
+
+    latest = daily_partition_runs(spark, path, date_col)
+    if dates is not None:
+        latest = {d: r for d, r in latest.items() if d in set(dates)}
+    full = T.StructType(list(schema.fields) + [T.StructField(RUN_COL, T.StringType(), True)])
+    if not latest:
+        return spark.createDataFrame([], schema)
+    keep = None
+    for date, run in latest.items():
+        cond = (F.col(date_col).cast("string") == F.lit(date)) & (F.col(RUN_COL) == F.lit(run))
+        keep = cond if keep is None else keep | cond
+    return spark.read.schema(full).parquet(path).where(keep).drop(RUN_COL)

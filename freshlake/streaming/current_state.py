@@ -9,13 +9,15 @@ next to the previous one.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from freshlake.operators.snapshots import flatten_entities
 from freshlake.operators.upsert import upsert
-from freshlake.session import list_subfolders
+from freshlake.session import list_subfolders, path_exists
 from freshlake.specs import FeedSpec
 
 VERSION_PREFIX = "batch="
@@ -33,21 +35,27 @@ def current_state_updates(spec: FeedSpec, envelopes: DataFrame) -> DataFrame:
 
 
 def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{VERSION_PREFIX}{batch_id:012d}"
+    """A new folder for one attempt at batch ``batch_id``; a replayed batch gets another one."""
+    return f"{root.rstrip('/')}/{VERSION_PREFIX}{batch_id:012d}.{time.time_ns():020d}"
 
 
 def latest_state_folder(spark, root: str, before: int | None = None) -> str | None:
-    """Newest batch folder of the state table (only those before batch ``before``)."""
-    names = [n for n in list_subfolders(spark, root) if n.startswith(VERSION_PREFIX)]
-    if before is not None:
-        names = [n for n in names if int(n[len(VERSION_PREFIX):]) < before]
-    return f"{root.rstrip('/')}/{max(names)}" if names else None
+    """Newest committed batch folder of the state table (only batches before ``before``)."""
+    names = sorted((n for n in list_subfolders(spark, root) if n.startswith(VERSION_PREFIX)), reverse=True)
+    for name in names:
+        if before is not None and int(name[len(VERSION_PREFIX):].split(".")[0]) >= before:
+            continue
+        folder = f"{root.rstrip('/')}/{name}"
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            return folder
+    return None
 
 
 def stream_current_state(spec: FeedSpec, envelopes: DataFrame, table_root: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Start the stream that keeps ``table_root`` current. A replayed batch rewrites its own
-    folder from the same previous version, so it is idempotent."""
+    """Start the stream that keeps ``table_root`` current. Each batch writes a new folder from
+    the newest committed folder of an earlier batch, so a replayed batch gives the same table
+    and nothing is overwritten."""
     updates = current_state_updates(spec, envelopes)
     schema = spec.current_schema()
 
@@ -56,7 +64,7 @@ def stream_current_state(spec: FeedSpec, envelopes: DataFrame, table_root: str,
         previous = latest_state_folder(spark, table_root, before=batch_id)
         target = spark.read.schema(schema).parquet(previous) if previous else None
         merged = upsert(target, changed, [spec.key]).select(*spec.current_columns)
-        merged.write.mode("overwrite").parquet(batch_folder(table_root, batch_id))
+        merged.write.mode("errorifexists").parquet(batch_folder(table_root, batch_id))
 
     writer = updates.writeStream.outputMode("update").foreachBatch(upsert_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

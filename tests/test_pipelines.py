@@ -10,8 +10,8 @@ from freshlake.operators.landing import write_json_chunks
 from freshlake.plans import directory
 from freshlake.plans.pipelines import directory_pipeline, feed_pipeline
 from freshlake.session import read_input
-from freshlake.sources.sinks import latest_version
-from freshlake.specs import BIKE_STATUS, DIRECTORY_RAW_FIELDS
+from freshlake.sources.sinks import latest_version, read_daily_partitions
+from freshlake.specs import BIKE_STATUS, DIRECTORY_RAW_FIELDS, DIRECTORY_SCHEMA
 
 
 def bag(df):
@@ -27,7 +27,7 @@ def test_directory_pipeline_from_landed_json(spark, sf001, workdir):
     stamp = F.to_date(F.regexp_extract("source_file", "stamp=([0-9_]+)", 1), "yyyy_MM_dd")
     wh = os.path.join(workdir, "wh")
     directory_pipeline(spark, landing, wh, multi_line=False, load_date=stamp)
-    history = spark.read.parquet(os.path.join(wh, "silver", "brewery_daily"))
+    history = read_daily_partitions(spark, os.path.join(wh, "silver", "brewery_daily"), DIRECTORY_SCHEMA)
     expected = directory.directory_history(spark, sf001)
     assert bag(history.select(*expected.columns)) == bag(expected)
     current = spark.read.parquet(latest_version(spark, os.path.join(wh, "silver", "brewery")))

@@ -15,6 +15,10 @@ from freshlake.sources.sinks import (
     append_history,
     ingest_feed,
     ingest_feed_shared,
+    daily_partition_runs,
+    latest_version,
+    read_daily_partitions,
+    read_latest,
     replace_table,
     write_daily_partition,
 )
@@ -67,14 +71,22 @@ def test_history_daily_partition_and_replace(spark, workdir):
     assert append_history(spark, rows, hist) == 2
     assert append_history(spark, rows, hist) == 0
     daily = os.path.join(workdir, "d")
-    day = spark.createDataFrame([("a", dt.date(2024, 5, 6)), ("b", dt.date(2024, 5, 7))], "k string, date_ref_carga date")
-    write_daily_partition(day, daily)
-    write_daily_partition(day.where("k = 'a'"), daily)  # a rerun of one day replaces that day only
-    assert read_table(spark, daily).count() == 2
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("date_ref_carga", T.DateType())])
+    day = spark.createDataFrame([("a", dt.date(2024, 5, 6)), ("b", dt.date(2024, 5, 7))], schema)
+    write_daily_partition(day, daily, "001")
+    # A rerun of one day replaces that day only, and nothing is deleted.
+    write_daily_partition(spark.createDataFrame([("c", dt.date(2024, 5, 6))], schema), daily, "002")
+    got = sorted((r.k, r.date_ref_carga) for r in read_daily_partitions(spark, daily, schema).collect())
+    assert got == [("b", dt.date(2024, 5, 7)), ("c", dt.date(2024, 5, 6))]
+    assert daily_partition_runs(spark, daily) == {"2024-05-06": "002", "2024-05-07": "001"}
+    assert os.path.exists(os.path.join(daily, "date_ref_carga=2024-05-06", "load_run=001"))
     rep = os.path.join(workdir, "r")
-    replace_table(day, rep, ["date_ref_carga"])
-    replace_table(day.where("k = 'b'"), rep, ["date_ref_carga"])  # earlier partitions go too
-    assert [r.k for r in read_table(spark, rep).collect()] == ["b"]
+    replace_table(day, rep, "001", ["date_ref_carga"])
+    replace_table(day.where("k = 'b'"), rep, "002", ["date_ref_carga"])  # earlier partitions go too
+    assert [r.k for r in read_latest(spark, rep).collect()] == ["b"]
+    # An unfinished version (no commit marker) is never read.
+    os.makedirs(os.path.join(rep, "run=003"))
+    assert latest_version(spark, rep).endswith("run=002")
 
 
 def test_catalog_setup_leaves_existing_tables(spark, sf001, workdir):
