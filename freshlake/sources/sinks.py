@@ -1,8 +1,9 @@
 """Table sinks: bronze appends, history appends, daily partitions and whole-table replaces.
 
-Tables are plain Parquet folders addressed by path. A sink never overwrites a path that the plan
-it writes also reads; current-state tables get a new folder per run instead (see
-``versioned``).
+Tables are plain Parquet folders addressed by path. Sinks only add files: a replace writes a new
+run folder that readers take as the newest version, and a rerun of a daily partition writes a
+newer run folder inside that date. So no write deletes another run's files or writes over a path
+its own plan reads.
 """
 
 from __future__ import annotations
