@@ -32,6 +32,20 @@ def landed_stream(spark: SparkSession, path: str, schema: T.StructType, max_file
     return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
+def json_landing_stream(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of records from JSON landing files under ``path`` (nested folders included):
+    each file's path becomes ``source_file`` and its modification time ``landed_at``."""
+    reader = (spark.readStream.schema(schema).option("multiLine", multi_line)
+              .option("recursiveFileLookup", "true").option("latestFirst", "false"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.json(path).select(
+        "*", F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )
+
+
 def earliest_landing(batch: DataFrame, file_col: str = "source_file", order_col: str = "landed_at",
                      one_row_per_file: bool = False) -> DataFrame:
     """Rows of the earliest landing of each file in ``batch``; later landings are dropped.

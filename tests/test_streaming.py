@@ -65,3 +65,26 @@ def test_streaming_queries_match_batch(spark, sf001):
     raw = read_input(spark, sf001, "listing_landed")
     first = raw.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
     assert listing.count() == raw.join(first, ["source_file", "landed_at"], "left_semi").count()
+
+
+def test_json_landing_files_load_once(spark, workdir):
+    from freshlake.specs import DIRECTORY_RAW_SCHEMA
+    from freshlake.streaming.ingest import json_landing_stream
+
+    landing = os.path.join(workdir, "landing", "r1")
+    os.makedirs(landing)
+    # Made-up listing records in two landing files.
+    for n, ids in [(1, ["a", "b"]), (2, ["c"])]:
+        with open(os.path.join(landing, f"PART_{n}_AT_2024_05_06.json"), "w") as f:
+            f.write("[\n" + ",\n".join('{"id": "%s", "name": "x"}' % i for i in ids) + "\n]")
+    table, ckpt = os.path.join(workdir, "t"), os.path.join(workdir, "ckpt")
+    stream = json_landing_stream(spark, os.path.join(workdir, "landing"), DIRECTORY_RAW_SCHEMA)
+    ingest_new_files(stream, table, ckpt).awaitTermination()
+    assert sorted(r.id for r in spark.read.parquet(table).collect()) == ["a", "b", "c"]
+    with open(os.path.join(landing, "PART_3_AT_2024_05_07.json"), "w") as f:
+        f.write('[{"id": "d"}]')
+    stream = json_landing_stream(spark, os.path.join(workdir, "landing"), DIRECTORY_RAW_SCHEMA)
+    ingest_new_files(stream, table, ckpt).awaitTermination()
+    got = spark.read.parquet(table)
+    assert sorted(r.id for r in got.collect()) == ["a", "b", "c", "d"]
+    assert got.where(F.col("source_file").endswith("PART_3_AT_2024_05_07.json")).count() == 1
