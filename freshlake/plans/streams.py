@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from freshlake.functions.typed import epoch_to_timestamp
-from freshlake.session import read_input, scratch_path
+from freshlake.session import scratch_path
 from freshlake.specs import BIKE_STATUS, STATION_STATUS, FeedSpec
 from freshlake.streaming.current_state import latest_state_folder, stream_current_state
 from freshlake.streaming.ingest import ingest_new_files, landed_stream

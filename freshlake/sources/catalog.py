@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from freshlake.specs import AUDIT_SCHEMA, DIRECTORY_SCHEMA, FEEDS, FeedSpec
+from freshlake.specs import AUDIT_SCHEMA, DIRECTORY_SCHEMA, FEEDS
 
 
 @dataclass(frozen=True)
