@@ -34,7 +34,9 @@ from freshlake.operators.checks import CheckFailed
 from freshlake.operators.reports import category_report
 from freshlake.operators.upsert import upsert
 from freshlake.sources.audit import append_audit, audit_rows, now_utc
+from freshlake.sources.catalog import publish_partition, publish_version
 from freshlake.sources.sinks import (
+    RUN_COL,
     ENVELOPE_COLUMNS,
     bronze_rows,
     daily_partition_runs,
@@ -45,6 +47,7 @@ from freshlake.sources.sinks import (
     write_counted,
     write_daily_partition,
     write_version,
+    next_version,
 )
 from freshlake.session import checkpoint_root, path_exists
 from freshlake.specs import DIRECTORY_COLUMNS, DIRECTORY_SCHEMA, FeedSpec
@@ -52,9 +55,12 @@ from freshlake.specs import DIRECTORY_COLUMNS, DIRECTORY_SCHEMA, FeedSpec
 
 @dataclass
 class Warehouse:
-    """Paths of the job tables under one root folder."""
+    """Paths of the job tables under one root folder. With ``publish`` the jobs also point the
+    catalog entries made by ``sources.catalog.setup_tables`` (same names, same root) at each
+    newly committed version."""
 
     root: str
+    publish: bool = False
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
@@ -116,20 +122,28 @@ def run_directory_load(spark: SparkSession, landed: DataFrame, warehouse: Wareho
     batch_dates = sorted(date for date, run in runs.items() if run == run_id)
     batch = read_daily_partitions(spark, history_path, DIRECTORY_SCHEMA, d.LOAD_DATE, batch_dates)
     per_date = batch.groupBy(d.LOAD_DATE).agg(F.count(F.lit(1)).alias("rows_inserted"))
+    if warehouse.publish:
+        for date in batch_dates:
+            publish_partition(spark, "silver", "brewery_daily", {d.LOAD_DATE: date},
+                              f"{history_path}/{d.LOAD_DATE}={date}/{RUN_COL}={run_id}")
 
     current_root = warehouse.path("silver", "brewery")
     target = read_latest(spark, current_root, DIRECTORY_SCHEMA)
     merged = upsert(target, d.latest_per_id(batch), ["id"]).select(*DIRECTORY_COLUMNS)
     result.written["brewery"] = write_version(merged, current_root, run_id, [d.LOAD_DATE])
+    if warehouse.publish:
+        publish_version(spark, "silver", "brewery", next_version(current_root, run_id), partition_by=(d.LOAD_DATE,))
     current_done = now_utc()
 
     # The report reads only the newest date's partition.
     newest = max(runs)
     report_rows = read_daily_partitions(spark, history_path, DIRECTORY_SCHEMA, d.LOAD_DATE, [newest])
     report = category_report(report_rows, "country", "brewery_type", F.max(d.LOAD_DATE))
-    result.written["countries_brewery_type_num"] = replace_table(
-        report, warehouse.path("gold", "countries_brewery_type_num"), run_id, ["dat_ref_carga"]
-    )
+    report_root = warehouse.path("gold", "countries_brewery_type_num")
+    result.written["countries_brewery_type_num"] = replace_table(report, report_root, run_id, ["dat_ref_carga"])
+    if warehouse.publish:
+        publish_version(spark, "gold", "countries_brewery_type_num", next_version(report_root, run_id),
+                        schema=report.schema, partition_by=("dat_ref_carga",))
 
     append_audit(
         audit_rows(per_date, "silver", "brewery_daily", started, history_done).unionByName(
@@ -265,6 +279,10 @@ def refresh_feed(spark: SparkSession, spec: FeedSpec, landed: DataFrame, warehou
     source = s.current_state(spec, flat.select(*spec.current_columns))
     merged = upsert(target, source, [spec.key], spec.update_columns).select(*spec.current_columns)
     result.written[spec.current_table] = write_version(merged, current_root, run_id)
+    if warehouse.publish:
+        publish_version(spark, "gold", spec.current_table, next_version(current_root, run_id))
+        if shared_bronze:
+            publish_partition(spark, "bronze", "shared", {"type": spec.feed}, f"{bronze.path}/type={spec.feed}")
 
     per_run = fresh.groupBy("_run").agg(F.count(F.lit(1)).alias("rows_inserted"))
     append_audit(audit_rows(per_run, "silver", history_name or spec.history_table, started, history_done), warehouse.log)

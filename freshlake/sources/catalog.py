@@ -1,4 +1,15 @@
-"""Catalog setup: databases and empty typed tables, created only when absent."""
+"""Catalog setup and publishing.
+
+``setup_tables`` creates the databases and empty typed tables of the jobs when absent, at the
+jobs' own folders (``<warehouse>/<database>/<table>``), leaving existing ones alone. Tables are
+external: the catalog only points at files, so dropping or re-pointing an entry never deletes
+data.
+
+The jobs write versioned folders and then publish them, so catalog readers always see the newest
+committed version: a versioned table's location moves to its newest run folder (its partitions
+re-registered), a daily history's date partitions point at their newest run, and a partitioned
+append table registers new partitions.
+"""
 
 from __future__ import annotations
 
@@ -7,15 +18,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from freshlake.session import path_exists
 from freshlake.specs import AUDIT_SCHEMA, DIRECTORY_SCHEMA, FEEDS
 
 
 @dataclass(frozen=True)
 class TableDef:
+    """One table: ``kind`` is ``append`` (files only ever added), ``versioned`` (one run folder
+    per write) or ``daily`` (date partitions holding one run folder per write)."""
+
     database: str
     name: str
     schema: T.StructType
     partition_by: tuple[str, ...] = ()
+    kind: str = "append"
 
 
 def _quote(name: str) -> str:
@@ -26,17 +42,59 @@ def ensure_database(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name)} LOCATION '{location}'")
 
 
+def _create(spark: SparkSession, database: str, name: str, schema: T.StructType, partition_by, location: str) -> None:
+    cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_by)})" if partition_by else ""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {_quote(database)}.{_quote(name)} ({cols}) "
+        f"USING parquet{parts} LOCATION '{location}'"
+    )
+
+
 def ensure_table(spark: SparkSession, table: TableDef, location: str) -> bool:
     """Create an empty Parquet table at ``location`` unless one of that name exists; an existing
     table is left alone. Returns whether it created the table."""
     if spark.catalog.tableExists(table.name, table.database):
         return False
-    cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in table.schema.fields)
-    parts = f" PARTITIONED BY ({', '.join(_quote(c) for c in table.partition_by)})" if table.partition_by else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_quote(table.database)}.{_quote(table.name)} ({cols}) "
-        f"USING parquet{parts} LOCATION '{location}'"
-    )
+    _create(spark, table.database, table.name, table.schema, table.partition_by, location)
+    if table.partition_by and table.kind != "daily" and path_exists(spark, location):
+        spark.sql(f"ALTER TABLE {_quote(table.database)}.{_quote(table.name)} RECOVER PARTITIONS")
+    return True
+
+
+def _partition_spec(values: dict[str, str]) -> str:
+    return ", ".join(f"{_quote(k)} = '{v}'" for k, v in values.items())
+
+
+def publish_version(spark: SparkSession, database: str, name: str, folder: str,
+                    schema: T.StructType | None = None, partition_by: tuple[str, ...] = ()) -> bool:
+    """Point a registered table at a newly committed version folder; nothing when the table is
+    not in the catalog. With ``schema`` the entry is re-created with that schema (a report whose
+    columns follow the data); partitions are re-registered from the new folder."""
+    if not spark.catalog.tableExists(name, database):
+        return False
+    ident = f"{_quote(database)}.{_quote(name)}"
+    if schema is not None:
+        spark.sql(f"DROP TABLE {ident}")  # external: the entry goes, the files stay
+        _create(spark, database, name, schema, partition_by, folder)
+    else:
+        spark.sql(f"ALTER TABLE {ident} SET LOCATION '{folder}'")
+        for row in spark.sql(f"SHOW PARTITIONS {ident}").collect() if partition_by else []:
+            values = dict(part.split("=", 1) for part in row[0].split("/"))
+            spark.sql(f"ALTER TABLE {ident} DROP IF EXISTS PARTITION ({_partition_spec(values)})")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {ident} RECOVER PARTITIONS")
+    return True
+
+
+def publish_partition(spark: SparkSession, database: str, name: str, values: dict[str, str], folder: str) -> bool:
+    """Point one partition of a registered table at ``folder`` (adding it when new)."""
+    if not spark.catalog.tableExists(name, database):
+        return False
+    ident = f"{_quote(database)}.{_quote(name)}"
+    spec = _partition_spec(values)
+    spark.sql(f"ALTER TABLE {ident} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{folder}'")
+    spark.sql(f"ALTER TABLE {ident} PARTITION ({spec}) SET LOCATION '{folder}'")
     return True
 
 
@@ -69,8 +127,9 @@ def report_schema() -> T.StructType:
 
 
 def table_definitions(landed_schemas: dict[str, T.StructType]) -> list[TableDef]:
-    """Every table of the feed and directory jobs. ``landed_schemas`` maps each feed's landed
-    table name to its schema, which fixes the payload shape of its bronze table."""
+    """Every table of the feed and directory jobs, named as the jobs' folders are.
+    ``landed_schemas`` maps each feed's landed table name to its schema, which fixes the payload
+    shape of its bronze table."""
     defs: list[TableDef] = []
     shared_data: T.DataType | None = None
     for spec in FEEDS:
@@ -80,7 +139,7 @@ def table_definitions(landed_schemas: dict[str, T.StructType]) -> list[TableDef]
             data = landed["data"].dataType
             shared_data = data if shared_data is None else merge_struct(shared_data, data)
         defs.append(TableDef("silver", spec.history_table, spec.history_schema()))
-        defs.append(TableDef("gold", spec.current_table, spec.current_schema()))
+        defs.append(TableDef("gold", spec.current_table, spec.current_schema(), kind="versioned"))
     if shared_data is not None:
         shared = T.StructType([
             T.StructField("source_file", T.StringType(), True),
@@ -92,27 +151,38 @@ def table_definitions(landed_schemas: dict[str, T.StructType]) -> list[TableDef]
             T.StructField("last_updated_ts", T.TimestampType(), True),
             T.StructField("type", T.StringType(), True),
         ])
-        defs.append(TableDef("bronze", "divvy_bikes", shared, ("type",)))
+        defs.append(TableDef("bronze", "shared", shared, ("type",)))
     defs += [
-        TableDef("silver", "brewery_daily", DIRECTORY_SCHEMA, ("date_ref_carga",)),
-        TableDef("silver", "brewery", DIRECTORY_SCHEMA, ("date_ref_carga",)),
-        TableDef("gold", "countries_brewery_type_num", report_schema(), ("dat_ref_carga",)),
+        TableDef("silver", "brewery_daily", DIRECTORY_SCHEMA, ("date_ref_carga",), kind="daily"),
+        TableDef("silver", "brewery", DIRECTORY_SCHEMA, ("date_ref_carga",), kind="versioned"),
+        TableDef("gold", "countries_brewery_type_num", report_schema(), ("dat_ref_carga",), kind="versioned"),
         TableDef("silver", "log_table", AUDIT_SCHEMA),
     ]
     return defs
 
 
 def setup_tables(spark: SparkSession, root: str, definitions: list[TableDef]) -> DataFrame:
-    """Create the databases under ``root`` and each absent table at
-    ``<root>/<database>.db/<table>``. Returns one row per table: ``database``, ``table``,
-    ``location``, ``columns``, ``partition_by`` and ``created`` (false when it already existed)."""
+    """Create the databases under the warehouse ``root`` and each absent table at
+    ``<root>/<database>/<table>`` (a versioned table at its newest committed run folder, a
+    daily table with each date pointing at its newest run). Returns one row per table:
+    ``database``, ``table``, ``location``, ``columns``, ``partition_by``, ``kind`` and
+    ``created`` (false when it already existed)."""
+    from freshlake.sources.sinks import daily_partition_runs, latest_version, RUN_COL
+
     root = root.rstrip("/")
     for db in sorted({t.database for t in definitions}):
-        ensure_database(spark, db, f"{root}/{db}.db")
+        ensure_database(spark, db, f"{root}/{db}")
     rows = []
     for t in definitions:
-        location = f"{root}/{t.database}.db/{t.name}"
+        table_root = f"{root}/{t.database}/{t.name}"
+        location = (latest_version(spark, table_root) or table_root) if t.kind == "versioned" else table_root
         created = ensure_table(spark, t, location)
-        rows.append((t.database, t.name, location, len(t.schema.fields), ",".join(t.partition_by), created))
-    schema = "database string, table string, location string, columns int, partition_by string, created boolean"
+        if created and t.kind == "daily":
+            date_col = t.partition_by[0]
+            for date, run in daily_partition_runs(spark, table_root, date_col).items():
+                publish_partition(spark, t.database, t.name, {date_col: date},
+                                  f"{table_root}/{date_col}={date}/{RUN_COL}={run}")
+        rows.append((t.database, t.name, location, len(t.schema.fields), ",".join(t.partition_by), t.kind, created))
+    schema = ("database string, table string, location string, columns int, partition_by string, "
+              "kind string, created boolean")
     return spark.createDataFrame(rows, schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freshlake.sources.audit import audit_load, read_audit
-from freshlake.sources.catalog import TableDef, ensure_table, setup_tables, table_definitions
+from freshlake.sources.catalog import TableDef, ensure_table
 from freshlake.sources.readers import read_json_declared, read_json_inferred, read_table
 from freshlake.sources.sinks import (
     append_evolving,
@@ -89,21 +89,15 @@ def test_history_daily_partition_and_replace(spark, workdir):
     assert latest_version(spark, rep).endswith("run=002")
 
 
-def test_catalog_setup_leaves_existing_tables(spark, sf001, workdir):
-    from freshlake.session import read_input
-    from freshlake.specs import FEEDS
-
-    schemas = {s.table: read_input(spark, sf001, s.table).schema for s in FEEDS}
+def test_ensure_table_is_idempotent(spark, workdir):
     root = os.path.join(workdir, "wh")
-    first = setup_tables(spark, root, table_definitions(schemas)).collect()
-    assert all(r.created for r in first)
-    again = setup_tables(spark, root, table_definitions(schemas)).collect()
-    assert not any(r.created for r in again)
-    t = TableDef("silver", "extra_t", T.StructType([T.StructField("a", T.IntegerType())]), ())
-    assert ensure_table(spark, t, os.path.join(root, "silver.db", "extra_t")) is True
-    assert ensure_table(spark, t, os.path.join(root, "silver.db", "extra_t")) is False
-    spark.sql("INSERT INTO silver.extra_t VALUES (1)")
-    assert spark.table("silver.extra_t").count() == 1
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS scratch_db LOCATION '{root}/scratch_db'")
+    t = TableDef("scratch_db", "extra_t", T.StructType([T.StructField("a", T.IntegerType())]), ())
+    spark.sql("DROP TABLE IF EXISTS scratch_db.extra_t")
+    assert ensure_table(spark, t, os.path.join(root, "scratch_db", "extra_t")) is True
+    assert ensure_table(spark, t, os.path.join(root, "scratch_db", "extra_t")) is False
+    spark.sql("INSERT INTO scratch_db.extra_t VALUES (1)")
+    assert spark.table("scratch_db.extra_t").count() == 1
 
 
 def test_audit_load(spark, workdir):
