@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshlake.session import path_exists
 from freshlake.specs import AUDIT_SCHEMA
 
 
@@ -47,5 +48,7 @@ def append_audit(rows: DataFrame, log_path: str) -> None:
 
 
 def read_audit(spark: SparkSession, log_path: str) -> DataFrame:
-    """The run log (every append folder), typed even when nothing has been logged yet."""
+    """The run log (every append folder), typed and empty when nothing has been logged yet."""
+    if not path_exists(spark, log_path):
+        return spark.createDataFrame([], AUDIT_SCHEMA)
     return spark.read.schema(AUDIT_SCHEMA).option("recursiveFileLookup", "true").parquet(log_path)
