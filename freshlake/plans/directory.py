@@ -1,8 +1,9 @@
 """Named queries of the directory listing: cleansing, key findings, history, current state,
 country-by-type reports and upsert metrics.
 
-Each query computes the result of processing every landed load date in ascending order, in one
-Spark plan over all dates (the same result the daily job reaches date by date).
+History, current state and the latest report are the tables the load job writes when it catches
+up on every landed date in one run (the same tables the daily job reaches date by date); the
+other queries compute their result in one plan over all dates.
 """
 
 from __future__ import annotations
@@ -12,8 +13,11 @@ from pyspark.sql import functions as F
 
 from freshlake.operators import directory as d
 from freshlake.operators.metrics import upsert_metrics
-from freshlake.operators.reports import category_report
-from freshlake.session import read_input
+from freshlake.operators.reports import category_report, order_by_total
+from freshlake.plans.jobs import Warehouse, run_directory_load
+from freshlake.session import read_input, scratch_path
+from freshlake.sources.sinks import read_daily_partitions, read_latest
+from freshlake.specs import DIRECTORY_COLUMNS, DIRECTORY_SCHEMA
 
 LISTING = "listing_landed"
 
@@ -32,18 +36,45 @@ def duplicate_id_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return d.duplicate_ids(_listing(spark, tables_dir))
 
 
+def loaded_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
+    """Run the directory load over every landed record, as one catch-up run, into a new
+    warehouse folder: key check per date, history partitions, current-state upsert, report,
+    run log."""
+    warehouse = Warehouse(scratch_path(spark, "directory-load"))
+    run_directory_load(spark, _listing(spark, tables_dir), warehouse)
+    return warehouse
+
+
 def directory_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily history after all load dates: every accepted date's cleansed listing."""
-    return d.directory_history_rows(_listing(spark, tables_dir))
+    """The daily history after all load dates, as the load job writes it: every accepted
+    date's cleansed listing (``directory.directory_history_rows`` computes it without writing)."""
+    warehouse = loaded_warehouse(spark, tables_dir)
+    return read_daily_partitions(spark, warehouse.path("silver", "brewery_daily"), DIRECTORY_SCHEMA).select(
+        *DIRECTORY_COLUMNS)
 
 
 def directory_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current state after upserting every accepted load in date order."""
-    return d.latest_per_id(d.accepted_records(_listing(spark, tables_dir)))
+    """Current state after upserting every accepted load in date order, as the load job leaves
+    it (``directory.latest_per_id`` over ``accepted_records`` computes it without writing)."""
+    warehouse = loaded_warehouse(spark, tables_dir)
+    current = read_latest(spark, warehouse.path("silver", "brewery"), DIRECTORY_SCHEMA)
+    if current is None:
+        return spark.createDataFrame([], DIRECTORY_SCHEMA)
+    return current.select(*DIRECTORY_COLUMNS)
 
 
 def directory_type_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Country by type crosstab of the latest accepted load date."""
+    """Country by type crosstab of the latest accepted load date, as the load job replaces it."""
+    warehouse = loaded_warehouse(spark, tables_dir)
+    report = read_latest(spark, warehouse.path("gold", "countries_brewery_type_num"))
+    if report is None:
+        return type_report_rows(spark, tables_dir)
+    types = [c for c in report.columns if c not in ("country", "Total", "dat_ref_carga")]
+    return order_by_total(report.select("country", "Total", *types, F.col("dat_ref_carga").cast("date")))
+
+
+def type_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest accepted load's crosstab computed in one plan, without writing."""
     rows = d.latest_load_rows(d.accepted_records(_listing(spark, tables_dir)))
     return category_report(rows, "country", "brewery_type", F.max(d.LOAD_DATE))
 

@@ -1,8 +1,8 @@
 """Named queries of the polled feeds: history, current state, newest envelope, backfills,
 snapshot row checks and upsert metrics.
 
-History and current state are what replaying every landing in arrival order produces, computed
-in one plan over all landings.
+History and current state are the tables the refresh job writes when it catches up on every
+landing in one run; the job gives the same tables as refreshing landing by landing.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from freshlake.operators import snapshots as s
 from freshlake.operators.metrics import upsert_metrics
-from freshlake.session import read_input
+from freshlake.plans.jobs import Warehouse, refresh_feed
+from freshlake.session import path_exists, read_input, scratch_path
+from freshlake.sources.sinks import read_latest
 from freshlake.specs import BIKE_STATUS, FEEDS, PRICING_PLANS, STATION_INFORMATION, STATION_STATUS, VEHICLE_TYPES, FeedSpec
 
 
@@ -22,14 +24,30 @@ def _envelopes(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> DataFram
     return read_input(spark, tables_dir, spec.table)
 
 
+def refreshed_warehouse(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> Warehouse:
+    """Run the feed refresh over all landings of one feed, as one catch-up run, into a new
+    warehouse folder: bronze append, row check, history append, current-state upsert, run log."""
+    warehouse = Warehouse(scratch_path(spark, f"{spec.feed}-refresh"))
+    refresh_feed(spark, spec, _envelopes(spark, tables_dir, spec), warehouse)
+    return warehouse
+
+
 def feed_history_query(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> DataFrame:
-    """History of one feed: distinct flattened entities of every promoted envelope."""
-    return s.feed_history(spec, _envelopes(spark, tables_dir, spec))
+    """History of one feed as the refresh job writes it: distinct flattened entities of every
+    promoted envelope (``snapshots.feed_history`` computes the same table without writing)."""
+    warehouse = refreshed_warehouse(spark, tables_dir, spec)
+    path = warehouse.path("silver", spec.history_table)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], spec.history_schema())
+    return spark.read.schema(spec.history_schema()).parquet(path)
 
 
 def feed_current_query(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> DataFrame:
-    """Current state of one feed: each key's values at its newest promoted version."""
-    return s.feed_current(spec, _envelopes(spark, tables_dir, spec))
+    """Current state of one feed as the refresh job leaves it: each key's values at its newest
+    promoted version (``snapshots.feed_current`` computes the same table without writing)."""
+    warehouse = refreshed_warehouse(spark, tables_dir, spec)
+    current = read_latest(spark, warehouse.path("gold", spec.current_table), spec.current_schema())
+    return current if current is not None else spark.createDataFrame([], spec.current_schema())
 
 
 def bike_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from freshlake.functions.dates import load_date_from_path
-from freshlake.plans import directory, feeds
+from freshlake.operators import directory as d_ops
+from freshlake.operators import snapshots
+from freshlake.plans import directory
 from freshlake.plans.jobs import Warehouse, refresh_feed, refresh_feeds_shared, run_directory_load
 from freshlake.session import read_input
 from freshlake.sources.catalog import setup_tables, table_definitions
@@ -39,18 +41,20 @@ def test_catalog_follows_job_versions(spark, sf001, workdir):
     dates = sorted(r[0] for r in landed.select("_d").distinct().collect() if r[0] is not None)
     for i, batch in enumerate([dates[:7], dates[7:], dates[7:]]):
         run_directory_load(spark, landed.where(F.col("_d").isin(batch)).drop("_d"), wh, run_id=f"{i:03d}")
-    cols = directory.directory_history(spark, sf001).columns
-    assert bag(spark.table("silver.brewery_daily").select(*cols)) == bag(directory.directory_history(spark, sf001))
-    assert bag(spark.table("silver.brewery").select(*cols)) == bag(directory.directory_current(spark, sf001))
-    report = directory.directory_type_report(spark, sf001)
+    raw = read_input(spark, sf001, "listing_landed")
+    history = d_ops.directory_history_rows(raw)
+    cols = history.columns
+    assert bag(spark.table("silver.brewery_daily").select(*cols)) == bag(history)
+    assert bag(spark.table("silver.brewery").select(*cols)) == bag(d_ops.latest_per_id(d_ops.accepted_records(raw)))
+    report = directory.type_report_rows(spark, sf001)
     assert bag(spark.table("gold.countries_brewery_type_num").select(*report.columns)) == bag(report)
 
     bikes = read_input(spark, sf001, BIKE_STATUS.table)
     instants = sorted(r[0] for r in bikes.select("landed_at").distinct().collect())
     for i, t in enumerate(instants):
         refresh_feed(spark, BIKE_STATUS, bikes.where(F.col("landed_at") == t), wh, run_id=f"{i:03d}")
-    assert bag(spark.table("gold.divvy_bikes_status")) == bag(feeds.bike_status_current(spark, sf001))
-    assert bag(spark.table("silver.divvy_bikes_status")) == bag(feeds.bike_status_history(spark, sf001))
+    assert bag(spark.table("gold.divvy_bikes_status")) == bag(snapshots.feed_current(BIKE_STATUS, bikes))
+    assert bag(spark.table("silver.divvy_bikes_status")) == bag(snapshots.feed_history(BIKE_STATUS, bikes))
 
     refresh_feeds_shared(spark, {PRICING_PLANS.feed: read_input(spark, sf001, PRICING_PLANS.table)}, [PRICING_PLANS], wh)
     assert spark.table("bronze.shared").where(F.col("type") == PRICING_PLANS.feed).count() > 0

@@ -30,7 +30,7 @@ def test_vehicle_types_refresh_into_current(spark, sf001):
 
 def test_current_directory_from_cleansed(spark, sf001):
     got = current_directory(None, accepted_records(read_input(spark, sf001, "listing_landed")))
-    want = directory.directory_current(spark, sf001)
+    want = directory.directory_current(spark, sf001)  # the load job's current state
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 

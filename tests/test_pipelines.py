@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from freshlake.operators.landing import write_json_chunks
-from freshlake.plans import directory
+from freshlake.operators import directory as d_ops
 from freshlake.plans.pipelines import directory_pipeline, feed_pipeline
 from freshlake.session import read_input
 from freshlake.sources.sinks import latest_version, read_daily_partitions
@@ -28,10 +28,10 @@ def test_directory_pipeline_from_landed_json(spark, sf001, workdir):
     wh = os.path.join(workdir, "wh")
     directory_pipeline(spark, landing, wh, multi_line=False, load_date=stamp)
     history = read_daily_partitions(spark, os.path.join(wh, "silver", "brewery_daily"), DIRECTORY_SCHEMA)
-    expected = directory.directory_history(spark, sf001)
+    expected = d_ops.directory_history_rows(raw)
     assert bag(history.select(*expected.columns)) == bag(expected)
     current = spark.read.parquet(latest_version(spark, os.path.join(wh, "silver", "brewery")))
-    assert bag(current.select(*expected.columns)) == bag(directory.directory_current(spark, sf001))
+    assert bag(current.select(*expected.columns)) == bag(d_ops.latest_per_id(d_ops.accepted_records(raw)))
 
 
 def test_feed_pipeline_from_json_arrays(spark, workdir):
