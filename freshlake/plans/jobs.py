@@ -246,20 +246,23 @@ def refresh_feed(spark: SparkSession, spec: FeedSpec, landed: DataFrame, warehou
         return result
     promoted = _promote_new(spec, new, bronze)
 
-    # Row check of the newest promoted snapshot, before any write. The per-version sizes are
-    # one row per version of this run, so the newest is picked on the driver.
-    sizes = s.snapshot_sizes(spec, promoted).orderBy(F.col(v).desc()).limit(1).collect()
-    if not sizes or sizes[0]["entities"] < min_rows:
+    # Row check of the newest promoted snapshot, before any write: one aggregation over the
+    # per-version sizes gives the newest version with its entity count, and the oldest version.
+    check = s.snapshot_sizes(spec, promoted).agg(
+        F.max(F.struct(F.col(v), F.col("entities"))).alias("newest"), F.min(v).alias("oldest")
+    ).first()
+    if check["newest"] is None or check["newest"]["entities"] < min_rows:
         raise CheckFailed(f"{spec.feed}: newest snapshot has fewer than {min_rows} entities; nothing written")
-    oldest_version = promoted.agg(F.min(v)).first()[0]
-    newest_version = sizes[0][v]
+    oldest_version, newest_version = check["oldest"], check["newest"][v]
 
     result.written["bronze"] = bronze.append(new)
 
-    # Each history row not stored yet, with the first landing instant that promoted it.
+    # Each distinct flattened row of this run, with the first landing instant that promoted it;
+    # stored once, since history, current state and the run log all read it.
     cols = spec.history_columns
     flat = s.flatten_entities(spec, promoted, carry=("landed_at",))
-    firsts = flat.groupBy(*cols).agg(F.min("landed_at").alias("_run"))
+    firsts = flat.groupBy(*cols).agg(F.min("landed_at").alias("_run")).checkpoint()
+    run_rows = firsts
     if path_exists(spark, history_path):
         # A stored row can only equal a new one at the same version: read just this run's
         # version range (a filter pushed down to the Parquet row groups), not the whole history.
@@ -268,15 +271,16 @@ def refresh_feed(spark: SparkSession, spec: FeedSpec, landed: DataFrame, warehou
             .where(F.col(v).between(oldest_version, newest_version))
             .distinct()
         )
-        firsts = firsts.join(stored, null_safe_on(firsts, stored, cols), "left_anti")
-    fresh = firsts.checkpoint()
+        # Stored before the append: read after it, the anti-join would find nothing new.
+        firsts = firsts.join(stored, null_safe_on(firsts, stored, cols), "left_anti").checkpoint()
+    fresh = firsts
     result.written[spec.history_table] = write_counted(
         fresh.select(*cols), lambda df: df.write.mode("append").parquet(history_path)
     )
     history_done = now_utc()
 
     target = read_latest(spark, current_root, spec.current_schema())
-    source = s.current_state(spec, flat.select(*spec.current_columns))
+    source = s.current_state(spec, run_rows.select(*spec.current_columns))
     merged = upsert(target, source, [spec.key], spec.update_columns).select(*spec.current_columns)
     result.written[spec.current_table] = write_version(merged, current_root, run_id)
     if warehouse.publish:
