@@ -81,10 +81,13 @@ def rejected_dates(raw: DataFrame, load_date: Column | None = None) -> DataFrame
     return duplicate_ids(raw, load_date).select(LOAD_DATE).distinct()
 
 
-def accepted_records(raw: DataFrame, load_date: Column | None = None) -> DataFrame:
+def accepted_records(raw: DataFrame, load_date: Column | None = None, rejected: list | None = None) -> DataFrame:
     """Cleansed records of the load dates that pass the key check; records without a load date
-    are left out since they belong to no load."""
+    are left out since they belong to no load. ``rejected`` passes dates already found (a short
+    list, at most one entry per day) so the check is not computed again."""
     cleansed = cleanse_directory(raw, load_date).where(F.col(LOAD_DATE).isNotNull())
+    if rejected is not None:
+        return cleansed.where(~F.col(LOAD_DATE).isin(list(rejected))) if rejected else cleansed
     # One row per rejected date at most: small, so the planner broadcasts it when it is.
     return cleansed.join(rejected_dates(raw, load_date), LOAD_DATE, "left_anti")
 

@@ -108,7 +108,7 @@ def run_directory_load(spark: SparkSession, landed: DataFrame, warehouse: Wareho
 
     # Rejected dates are few (at most one per day), so they come to the driver as a list.
     result.rejected = sorted(r[0] for r in d.rejected_dates(landed, load_date).collect() if r[0] is not None)
-    accepted = d.accepted_records(landed, load_date).select(*DIRECTORY_COLUMNS)
+    accepted = d.accepted_records(landed, load_date, rejected=result.rejected).select(*DIRECTORY_COLUMNS)
     history_path = warehouse.path("silver", "brewery_daily")
     rows = write_daily_partition(accepted, history_path, run_id, d.LOAD_DATE)
     result.written["brewery_daily"] = rows
