@@ -44,6 +44,13 @@ def test_chunks_written_full_but_last(spark, workdir):
     assert layout == [("r", 1, 1000), ("r", 2, 1000), ("r", 3, 350), ("s", 1, 5)]
     chunks = assign_chunks(df, ["region", "d"]).groupBy("region", "chunk").count().collect()
     assert sorted((r.region, r["count"]) for r in chunks) == [("r", 350), ("r", 1000), ("r", 1000), ("s", 5)]
+    # A group cut into many hash slices still fills every chunk but its last.
+    sliced = assign_chunks(df, ["region", "d"], rows_per_slice=100).groupBy("region", "chunk").count().collect()
+    assert sorted((r.region, r["count"]) for r in sliced) == [("r", 350), ("r", 1000), ("r", 1000), ("s", 5)]
+    # The same input always gives the same placement.
+    a = assign_chunks(df, ["region", "d"], rows_per_slice=100).select("id", "chunk")
+    b = assign_chunks(df.repartition(3), ["region", "d"], rows_per_slice=100).select("id", "chunk")
+    assert a.exceptAll(b).count() == 0
     out = os.path.join(workdir, "landed")
     write_json_chunks(df, out, ["region", "d"])
     sizes = sorted(sum(1 for _ in open(f)) for f in glob.glob(os.path.join(out, "region=r", "*", "*.json")))
