@@ -66,7 +66,7 @@ def directory_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 def directory_type_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country by type crosstab of the latest accepted load date, as the load job replaces it."""
     warehouse = loaded_warehouse(spark, tables_dir)
-    report = read_latest(spark, warehouse.path("gold", "countries_brewery_type_num"))
+    report = read_latest(spark, warehouse.path("gold", "country_type_report"))
     if report is None:
         return type_report_rows(spark, tables_dir)
     types = [c for c in report.columns if c not in ("country", "Total", "dat_ref_carga")]

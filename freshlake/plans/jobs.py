@@ -11,7 +11,7 @@ catch-up) and a warehouse folder. Its table layout under the warehouse is::
     silver/log_table                  run log, one folder per append
     gold/<current table>/run=<id>     current state, one folder per run
     silver/brewery/run=<id>
-    gold/countries_brewery_type_num/run=<id>   report, one version per run
+    gold/country_type_report/run=<id>   report, one version per run
 
 No run deletes or overwrites what an earlier run wrote: readers take the newest committed
 version (``read_latest``, ``read_daily_partitions``), and an upsert never writes over the folder
@@ -139,10 +139,10 @@ def run_directory_load(spark: SparkSession, landed: DataFrame, warehouse: Wareho
     newest = max(runs)
     report_rows = read_daily_partitions(spark, history_path, DIRECTORY_SCHEMA, d.LOAD_DATE, [newest])
     report = category_report(report_rows, "country", "brewery_type", F.max(d.LOAD_DATE))
-    report_root = warehouse.path("gold", "countries_brewery_type_num")
-    result.written["countries_brewery_type_num"] = replace_table(report, report_root, run_id, ["dat_ref_carga"])
+    report_root = warehouse.path("gold", "country_type_report")
+    result.written["country_type_report"] = replace_table(report, report_root, run_id, ["dat_ref_carga"])
     if warehouse.publish:
-        publish_version(spark, "gold", "countries_brewery_type_num", next_version(report_root, run_id),
+        publish_version(spark, "gold", "country_type_report", next_version(report_root, run_id),
                         schema=report.schema, partition_by=("dat_ref_carga",))
 
     append_audit(
@@ -218,8 +218,7 @@ def _promote_new(spec: FeedSpec, new: DataFrame, bronze: _Bronze) -> DataFrame:
 
 
 def refresh_feed(spark: SparkSession, spec: FeedSpec, landed: DataFrame, warehouse: Warehouse,
-                 run_id: str | None = None, min_rows: int = 1, shared_bronze: bool = False,
-                 history_name: str | None = None) -> RunResult:
+                 run_id: str | None = None, min_rows: int = 1, shared_bronze: bool = False) -> RunResult:
     """Refresh one feed from newly landed envelopes.
 
     Steps: keep landings not yet in bronze; promote those no earlier landing outdates; fail the
@@ -228,8 +227,7 @@ def refresh_feed(spark: SparkSession, spec: FeedSpec, landed: DataFrame, warehou
     the history does not hold yet; upsert the current state on the feed key; append one audit
     row per landing instant that added history rows. A rerun over the same landings finds
     nothing new and changes no table. ``shared_bronze`` keeps the envelopes in the one bronze
-    table of all feeds, partitioned by ``type``. ``history_name`` names the history in the run
-    log (default: its table name).
+    table of all feeds, partitioned by ``type``.
     """
     checkpoint_root(spark)
     run_id = run_id or new_run_id()
@@ -289,7 +287,7 @@ def refresh_feed(spark: SparkSession, spec: FeedSpec, landed: DataFrame, warehou
             publish_partition(spark, "bronze", "shared", {"type": spec.feed}, f"{bronze.path}/type={spec.feed}")
 
     per_run = fresh.groupBy("_run").agg(F.count(F.lit(1)).alias("rows_inserted"))
-    append_audit(audit_rows(per_run, "silver", history_name or spec.history_table, started, history_done), warehouse.log)
+    append_audit(audit_rows(per_run, "silver", spec.history_table, started, history_done), warehouse.log)
     return result
 
 

@@ -155,7 +155,7 @@ def table_definitions(landed_schemas: dict[str, T.StructType]) -> list[TableDef]
     defs += [
         TableDef("silver", "brewery_daily", DIRECTORY_SCHEMA, ("date_ref_carga",), kind="daily"),
         TableDef("silver", "brewery", DIRECTORY_SCHEMA, ("date_ref_carga",), kind="versioned"),
-        TableDef("gold", "countries_brewery_type_num", report_schema(), ("dat_ref_carga",), kind="versioned"),
+        TableDef("gold", "country_type_report", report_schema(), ("dat_ref_carga",), kind="versioned"),
         TableDef("silver", "log_table", AUDIT_SCHEMA),
     ]
     return defs

@@ -108,8 +108,8 @@ BIKE_STATUS = FeedSpec(
         Field("is_disabled", kind="bool_flag"),
     ),
     epochs=(("last_updated_ts", "last_updated"),),
-    history_table="divvy_bikes_status",
-    current_table="divvy_bikes_status",
+    history_table="bike_status_history",
+    current_table="bike_status_current",
     current_has_timestamps=False,
 )
 
@@ -134,8 +134,8 @@ STATION_STATUS = FeedSpec(
         Field("last_reported", dtype="bigint"),
     ),
     epochs=(("last_updated_ts", "last_updated"), ("last_reported_ts", "last_reported")),
-    history_table="divvy_station_status",
-    current_table="divvy_station_status",
+    history_table="station_status_history",
+    current_table="station_status_current",
     current_has_timestamps=True,
 )
 
@@ -153,8 +153,8 @@ STATION_INFORMATION = FeedSpec(
         Field("rental_uris", kind="json"),
     ),
     epochs=(("last_updated_ts", "last_updated"),),
-    history_table="divvy_station_information",
-    current_table="divvy_station_information",
+    history_table="station_information_history",
+    current_table="station_information_current",
     current_has_timestamps=False,
 )
 
@@ -173,8 +173,8 @@ PRICING_PLANS = FeedSpec(
         Field("per_min_pricing", kind="json"),
     ),
     epochs=(),
-    history_table="divvy_system_pricing_plan",
-    current_table="divvy_system_pricing_plan",
+    history_table="pricing_plan_history",
+    current_table="pricing_plan_current",
     current_has_timestamps=False,
 )
 
@@ -189,8 +189,8 @@ VEHICLE_TYPES = FeedSpec(
         Field("propulsion_type"),
     ),
     epochs=(),
-    history_table="divvy_vehicle_types",
-    current_table="divvy_vehicle_types",
+    history_table="vehicle_type_history",
+    current_table="vehicle_type_current",
     current_has_timestamps=False,
 )
 

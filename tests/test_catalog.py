@@ -34,7 +34,7 @@ def test_catalog_follows_job_versions(spark, sf001, workdir):
     schemas = {s.table: read_input(spark, sf001, s.table).schema for s in FEEDS}
     created = setup_tables(spark, root, table_definitions(schemas)).collect()
     assert all(r.created for r in created)
-    assert spark.table("gold.divvy_bikes_status").count() == 0
+    assert spark.table("gold.bike_status_current").count() == 0
 
     wh = Warehouse(root, publish=True)
     landed = read_input(spark, sf001, "listing_landed").withColumn("_d", load_date_from_path("source_file"))
@@ -47,14 +47,14 @@ def test_catalog_follows_job_versions(spark, sf001, workdir):
     assert bag(spark.table("silver.brewery_daily").select(*cols)) == bag(history)
     assert bag(spark.table("silver.brewery").select(*cols)) == bag(d_ops.latest_per_id(d_ops.accepted_records(raw)))
     report = directory.type_report_rows(spark, sf001)
-    assert bag(spark.table("gold.countries_brewery_type_num").select(*report.columns)) == bag(report)
+    assert bag(spark.table("gold.country_type_report").select(*report.columns)) == bag(report)
 
     bikes = read_input(spark, sf001, BIKE_STATUS.table)
     instants = sorted(r[0] for r in bikes.select("landed_at").distinct().collect())
     for i, t in enumerate(instants):
         refresh_feed(spark, BIKE_STATUS, bikes.where(F.col("landed_at") == t), wh, run_id=f"{i:03d}")
-    assert bag(spark.table("gold.divvy_bikes_status")) == bag(snapshots.feed_current(BIKE_STATUS, bikes))
-    assert bag(spark.table("silver.divvy_bikes_status")) == bag(snapshots.feed_history(BIKE_STATUS, bikes))
+    assert bag(spark.table("gold.bike_status_current")) == bag(snapshots.feed_current(BIKE_STATUS, bikes))
+    assert bag(spark.table("silver.bike_status_history")) == bag(snapshots.feed_history(BIKE_STATUS, bikes))
 
     refresh_feeds_shared(spark, {PRICING_PLANS.feed: read_input(spark, sf001, PRICING_PLANS.table)}, [PRICING_PLANS], wh)
     assert spark.table("bronze.shared").where(F.col("type") == PRICING_PLANS.feed).count() > 0
