@@ -14,7 +14,15 @@ from pyspark.sql import types as T
 from freshlake.functions.typed import epoch_to_timestamp, flag_to_boolean, flag_to_long, nested_to_text
 from freshlake.operators.joins import join_small
 from freshlake.operators.running import running_aggregate
-from freshlake.specs import FeedSpec, Field
+from freshlake.specs import (
+    BIKE_STATUS,
+    PRICING_PLANS,
+    STATION_INFORMATION,
+    STATION_STATUS,
+    VEHICLE_TYPES,
+    FeedSpec,
+    Field,
+)
 
 LANDED_AT = "landed_at"
 
@@ -218,39 +226,29 @@ def empty_snapshots(spec: FeedSpec, envelopes: DataFrame, min_rows: int = 1) ->
 def flatten_bike_status(bronze: DataFrame) -> DataFrame:
     """Bikes: two ids, position, range, ``rental_uris`` as JSON text, two boolean flags, version
     and its timestamp."""
-    from freshlake.specs import BIKE_STATUS
-
     return flatten_entities(BIKE_STATUS, bronze)
 
 
 def flatten_station_information(bronze: DataFrame) -> DataFrame:
     """Station descriptions: id, name, short name, position, ``rental_uris`` as JSON text,
     version and its timestamp."""
-    from freshlake.specs import STATION_INFORMATION
-
     return flatten_entities(STATION_INFORMATION, bronze)
 
 
 def flatten_station_status(bronze: DataFrame) -> DataFrame:
     """Station status: id, seven counts, three flags as long, ``vehicle_types_available`` as
     JSON text, two epochs and their timestamps."""
-    from freshlake.specs import STATION_STATUS
-
     return flatten_entities(STATION_STATUS, bronze)
 
 
 def flatten_pricing_plans(bronze: DataFrame) -> DataFrame:
     """Pricing plans: id, name, description, currency, price, tax flag, ``per_min_pricing`` as
     JSON text and version; no timestamp column."""
-    from freshlake.specs import PRICING_PLANS
-
     return flatten_entities(PRICING_PLANS, bronze)
 
 
 def flatten_vehicle_types(bronze: DataFrame) -> DataFrame:
     """Vehicle types: id, form factor, propulsion and version; no timestamp column."""
-    from freshlake.specs import VEHICLE_TYPES
-
     return flatten_entities(VEHICLE_TYPES, bronze)
 
 
