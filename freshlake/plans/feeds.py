@@ -39,7 +39,7 @@ def feed_history_query(spark: SparkSession, tables_dir: str, spec: FeedSpec) ->
     path = warehouse.path("silver", spec.history_table)
     if not path_exists(spark, path):
         return spark.createDataFrame([], spec.history_schema())
-    return spark.read.schema(spec.history_schema()).parquet(path)
+    return spark.read.schema(spec.stored_history_schema()).parquet(path).select(*spec.history_columns)
 
 
 def feed_current_query(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> DataFrame:

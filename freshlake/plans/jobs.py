@@ -5,7 +5,7 @@ catch-up) and a warehouse folder. Its table layout under the warehouse is::
 
     bronze/<feed>                     landed envelopes, appended once per file
     bronze/shared                     all feeds in one table, partitioned by type
-    silver/<history table>            append-only history
+    silver/<history table>            append-only history, partitioned by snapshot_date
     silver/brewery_daily              directory history: date partitions, one run folder inside
                                       each; a rerun of a date adds a newer run folder
     silver/log_table                  run log, one folder per append
@@ -34,7 +34,7 @@ from freshlake.operators.checks import CheckFailed
 from freshlake.operators.reports import category_report
 from freshlake.operators.upsert import upsert
 from freshlake.sources.audit import append_audit, audit_rows, now_utc
-from freshlake.sources.catalog import publish_partition, publish_version
+from freshlake.sources.catalog import publish_partition, publish_version, refresh_partitions
 from freshlake.sources.sinks import (
     RUN_COL,
     ENVELOPE_COLUMNS,
@@ -50,7 +50,7 @@ from freshlake.sources.sinks import (
     next_version,
 )
 from freshlake.session import checkpoint_root, path_exists
-from freshlake.specs import DIRECTORY_COLUMNS, DIRECTORY_SCHEMA, FeedSpec
+from freshlake.specs import DIRECTORY_COLUMNS, DIRECTORY_SCHEMA, SNAPSHOT_DATE, FeedSpec
 
 
 @dataclass
@@ -77,6 +77,15 @@ class RunResult:
     rejected: list = field(default_factory=list)
 
 
+def snapshot_day(epoch: Column) -> Column:
+    """UTC calendar day of an epoch-seconds version (independent of the session time zone)."""
+    return F.date_from_unix_date(F.floor(epoch / F.lit(86400)).cast("int"))
+
+
+def utc_day(epoch: int) -> dt.date:
+    return dt.date(1970, 1, 1) + dt.timedelta(days=epoch // 86400)
+
+
 def new_run_id(now: dt.datetime | None = None) -> str:
     """Run ids sort in run order: UTC time to the microsecond."""
     return (now or now_utc()).strftime("%Y%m%dT%H%M%S%f")
@@ -262,19 +271,24 @@ def refresh_feed(spark: SparkSession, spec: FeedSpec, landed: DataFrame, warehou
     firsts = flat.groupBy(*cols).agg(F.min("landed_at").alias("_run")).checkpoint()
     run_rows = firsts
     if path_exists(spark, history_path):
-        # A stored row can only equal a new one at the same version: read just this run's
-        # version range (a filter pushed down to the Parquet row groups), not the whole history.
+        # A stored row can only equal a new one at the same version: read just the days of this
+        # run's versions (partition pruning) and its version range (row-group filter).
         stored = (
-            spark.read.parquet(history_path).select(*cols)
+            spark.read.schema(spec.stored_history_schema()).parquet(history_path)
+            .where(F.col(SNAPSHOT_DATE).between(utc_day(oldest_version), utc_day(newest_version)))
             .where(F.col(v).between(oldest_version, newest_version))
+            .select(*cols)
             .distinct()
         )
         # Stored before the append: read after it, the anti-join would find nothing new.
         firsts = firsts.join(stored, null_safe_on(firsts, stored, cols), "left_anti").checkpoint()
     fresh = firsts
     result.written[spec.history_table] = write_counted(
-        fresh.select(*cols), lambda df: df.write.mode("append").parquet(history_path)
+        fresh.select(*cols, snapshot_day(F.col(v)).alias(SNAPSHOT_DATE)).hint("rebalance", SNAPSHOT_DATE),
+        lambda df: df.write.mode("append").partitionBy(SNAPSHOT_DATE).parquet(history_path),
     )
+    if warehouse.publish:
+        refresh_partitions(spark, "silver", spec.history_table)
     history_done = now_utc()
 
     target = read_latest(spark, current_root, spec.current_schema())

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from freshlake.session import path_exists
-from freshlake.specs import AUDIT_SCHEMA, DIRECTORY_SCHEMA, FEEDS
+from freshlake.specs import AUDIT_SCHEMA, DIRECTORY_SCHEMA, FEEDS, SNAPSHOT_DATE
 
 
 @dataclass(frozen=True)
@@ -87,6 +87,14 @@ def publish_version(spark: SparkSession, database: str, name: str, folder: str,
     return True
 
 
+def refresh_partitions(spark: SparkSession, database: str, name: str) -> bool:
+    """Register partitions that appends added to a registered partitioned table."""
+    if not spark.catalog.tableExists(name, database):
+        return False
+    spark.sql(f"ALTER TABLE {_quote(database)}.{_quote(name)} RECOVER PARTITIONS")
+    return True
+
+
 def publish_partition(spark: SparkSession, database: str, name: str, values: dict[str, str], folder: str) -> bool:
     """Point one partition of a registered table at ``folder`` (adding it when new)."""
     if not spark.catalog.tableExists(name, database):
@@ -138,7 +146,7 @@ def table_definitions(landed_schemas: dict[str, T.StructType]) -> list[TableDef]
             defs.append(TableDef("bronze", spec.feed, bronze_schema(landed)))
             data = landed["data"].dataType
             shared_data = data if shared_data is None else merge_struct(shared_data, data)
-        defs.append(TableDef("silver", spec.history_table, spec.history_schema()))
+        defs.append(TableDef("silver", spec.history_table, spec.stored_history_schema(), (SNAPSHOT_DATE,)))
         defs.append(TableDef("gold", spec.current_table, spec.current_schema(), kind="versioned"))
     if shared_data is not None:
         shared = T.StructType([

@@ -11,6 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import types as T
 
 
+# Partition column of stored feed history: the UTC day of the snapshot version.
+SNAPSHOT_DATE = "snapshot_date"
+
+
 @dataclass(frozen=True)
 class Field:
     """One flattened entity field.
@@ -60,6 +64,10 @@ class FeedSpec:
     def history_schema(self) -> T.StructType:
         return _schema(self, self.history_columns)
 
+    def stored_history_schema(self) -> T.StructType:
+        """The history as stored by the refresh job: partitioned by ``snapshot_date``."""
+        return T.StructType(list(self.history_schema().fields) + [T.StructField(SNAPSHOT_DATE, T.DateType(), True)])
+
     def current_schema(self) -> T.StructType:
         return _schema(self, self.current_columns)
 

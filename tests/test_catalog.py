@@ -54,7 +54,8 @@ def test_catalog_follows_job_versions(spark, sf001, workdir):
     for i, t in enumerate(instants):
         refresh_feed(spark, BIKE_STATUS, bikes.where(F.col("landed_at") == t), wh, run_id=f"{i:03d}")
     assert bag(spark.table("gold.bike_status_current")) == bag(snapshots.feed_current(BIKE_STATUS, bikes))
-    assert bag(spark.table("silver.bike_status_history")) == bag(snapshots.feed_history(BIKE_STATUS, bikes))
+    assert bag(spark.table("silver.bike_status_history").select(*BIKE_STATUS.history_columns)) == bag(
+        snapshots.feed_history(BIKE_STATUS, bikes))
 
     refresh_feeds_shared(spark, {PRICING_PLANS.feed: read_input(spark, sf001, PRICING_PLANS.table)}, [PRICING_PLANS], wh)
     assert spark.table("bronze.shared").where(F.col("type") == PRICING_PLANS.feed).count() > 0

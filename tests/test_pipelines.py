@@ -50,7 +50,7 @@ def test_feed_pipeline_from_json_arrays(spark, workdir):
         os.utime(path, (mtime, mtime))
     wh = os.path.join(workdir, "wh")
     feed_pipeline(spark, landing, wh, BIKE_STATUS)
-    hist = spark.read.parquet(os.path.join(wh, "silver", BIKE_STATUS.history_table))
+    hist = spark.read.parquet(os.path.join(wh, "silver", BIKE_STATUS.history_table)).select(*BIKE_STATUS.history_columns)
     assert sorted((r.bike_id, r.last_updated) for r in hist.collect()) == [("a", 100), ("b", 100), ("b", 200), ("c", 200)]
     cur = spark.read.parquet(latest_version(spark, os.path.join(wh, "gold", BIKE_STATUS.current_table)))
     assert sorted((r.bike_id, r.last_updated, r.is_reserved) for r in cur.collect()) == [
