@@ -168,3 +168,15 @@ SELECT l.date_ref_carga,
 FROM loads l LEFT JOIN ids s ON s.date_ref_carga = l.date_ref_carga
 GROUP BY l.date_ref_carga
 """
+
+LISTING_TYPE_CHANGES_SQL = f"""
+WITH accepted AS ({ACCEPTED_LISTING_SQL}),
+prev AS (
+  SELECT id, date_ref_carga, lag(date_ref_carga) OVER w AS previous_date,
+         lag(brewery_type) OVER w AS old_type, brewery_type AS new_type,
+         lag(name) OVER w AS old_name, name AS new_name
+  FROM accepted WHERE id IS NOT NULL
+  WINDOW w AS (PARTITION BY id ORDER BY date_ref_carga))
+SELECT * FROM prev
+WHERE previous_date IS NOT NULL AND (old_type IS DISTINCT FROM new_type OR old_name IS DISTINCT FROM new_name)
+"""

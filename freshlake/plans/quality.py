@@ -5,9 +5,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from freshlake.operators import directory as d
+
 from freshlake.operators import snapshots as s
 from freshlake.operators.joins import join_small
 from freshlake.session import read_input
@@ -67,6 +69,55 @@ def unknown_vehicle_type_findings(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+def station_information_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Renames and moves: per station, each promoted version whose name or position differs from
+    the station's previous promoted version. ``station_id``, ``last_updated``,
+    ``previous_updated``, then old and new ``name``, ``lat`` and ``lon``.
+
+    The comparison runs in a window per station over its versions (one row per version, so a
+    station's window grows with the number of snapshots, not with the data volume)."""
+    spec = STATION_INFORMATION
+    flat = s.flatten_entities(spec, s.promote(read_input(spark, tables_dir, spec.table)), with_timestamps=False)
+    # One row per station and version (identical repeats collapse; the greatest row wins ties).
+    per_version = flat.where(F.col("station_id").isNotNull()).groupBy("station_id", "last_updated").agg(
+        F.max(F.struct("name", "lat", "lon")).alias("r")
+    )
+    w = Window.partitionBy("station_id").orderBy("last_updated")
+    prev = per_version.select(
+        "station_id", "last_updated", F.lag("last_updated").over(w).alias("previous_updated"),
+        F.lag("r").over(w).alias("p"), "r",
+    )
+    changed = F.col("previous_updated").isNotNull() & (
+        ~F.col("p.name").eqNullSafe(F.col("r.name"))
+        | ~F.col("p.lat").eqNullSafe(F.col("r.lat"))
+        | ~F.col("p.lon").eqNullSafe(F.col("r.lon"))
+    )
+    return prev.where(changed).select(
+        "station_id", "last_updated", "previous_updated",
+        F.col("p.name").alias("old_name"), F.col("r.name").alias("new_name"),
+        F.col("p.lat").alias("old_lat"), F.col("r.lat").alias("new_lat"),
+        F.col("p.lon").alias("old_lon"), F.col("r.lon").alias("new_lon"),
+    )
+
+
+def listing_type_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listing id, accepted load dates where its cleansed type or name differs from the
+    previous accepted date holding the id: ``id``, ``date_ref_carga``, ``previous_date``, old
+    and new ``brewery_type`` and ``name``. Accepted dates hold each id once, so an id's window
+    has one row per load date."""
+    rows = d.accepted_records(read_input(spark, tables_dir, "listing_landed")).where(F.col("id").isNotNull())
+    w = Window.partitionBy("id").orderBy(d.LOAD_DATE)
+    prev = rows.select(
+        "id", d.LOAD_DATE, F.lag(d.LOAD_DATE).over(w).alias("previous_date"),
+        F.lag("brewery_type").over(w).alias("old_type"), F.col("brewery_type").alias("new_type"),
+        F.lag("name").over(w).alias("old_name"), F.col("name").alias("new_name"),
+    )
+    changed = F.col("previous_date").isNotNull() & (
+        ~F.col("old_type").eqNullSafe(F.col("new_type")) | ~F.col("old_name").eqNullSafe(F.col("new_name"))
+    )
+    return prev.where(changed)
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the landed tables registered as views), used by the tests.
 # ---------------------------------------------------------------------------------------------
@@ -110,3 +161,23 @@ WHERE vehicle_type_id IS NOT NULL
   AND vehicle_type_id NOT IN (SELECT vehicle_type_id FROM ({_promoted_keys_sql('vehicle_type_feed', 'vehicle_types', 'vehicle_type_id')}))
 GROUP BY vehicle_type_id
 """
+
+
+STATION_INFORMATION_CHANGES_SQL = """
+WITH flat AS (
+  SELECT e.station_id AS station_id, e.name AS name, e.lat AS lat, e.lon AS lon, last_updated FROM (
+    SELECT unnest(data.stations) AS e, last_updated FROM (
+      SELECT *, max(last_updated) OVER (ORDER BY landed_at RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _mx
+      FROM station_info_feed) WHERE last_updated IS NOT NULL AND last_updated >= _mx)),
+per_version AS (
+  SELECT station_id, last_updated, max((name, lat, lon)) AS r FROM flat WHERE station_id IS NOT NULL
+  GROUP BY station_id, last_updated),
+prev AS (
+  SELECT station_id, last_updated, lag(last_updated) OVER w AS previous_updated, lag(r) OVER w AS p, r
+  FROM per_version WINDOW w AS (PARTITION BY station_id ORDER BY last_updated))
+SELECT station_id, last_updated, previous_updated, p[1] AS old_name, r[1] AS new_name,
+       p[2] AS old_lat, r[2] AS new_lat, p[3] AS old_lon, r[3] AS new_lon
+FROM prev
+WHERE previous_updated IS NOT NULL
+  AND (p[1] IS DISTINCT FROM r[1] OR p[2] IS DISTINCT FROM r[2] OR p[3] IS DISTINCT FROM r[3])
+"""
