@@ -39,6 +39,8 @@ from freshlake.sources.sinks import (
     RUN_COL,
     ENVELOPE_COLUMNS,
     bronze_rows,
+    new_landings,
+    read_bronze,
     daily_partition_runs,
     null_safe_on,
     read_daily_partitions,
@@ -178,29 +180,11 @@ class _Bronze:
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        if self.shared:
-            table = self.spark.read.option("mergeSchema", "true").parquet(self.path)
-            return s.select_feed(table, self.spec.feed).drop("type")
-        return self.spark.read.parquet(self.path)
+    def read(self) -> DataFrame | None:
+        return read_bronze(self.spark, self.path, self.spec.feed if self.shared else None)
 
     def new_landings(self, landed: DataFrame) -> DataFrame:
-        """Landed rows whose (file, landing instant) is not stored yet; copies collapse.
-
-        Only stored rows inside the batch's landing-time range can match, so the bronze scan
-        is limited to that range (pushed down to the Parquet row groups)."""
-        fresh = landed.dropDuplicates(["source_file", "landed_at"])
-        if not self.exists():
-            return fresh
-        lo, hi = landed.agg(F.min("landed_at"), F.max("landed_at")).first()
-        if lo is None:
-            return fresh
-        stored = (
-            self.read().select("source_file", "landed_at")
-            .where(F.col("landed_at").between(F.lit(lo), F.lit(hi)))
-            .distinct()
-        )
-        return fresh.join(stored, ["source_file", "landed_at"], "left_anti")
+        return new_landings(landed, self.read())
 
     def append(self, new: DataFrame) -> int:
         rows = bronze_rows(new)
@@ -211,18 +195,27 @@ class _Bronze:
 
 
 def _promote_new(spec: FeedSpec, new: DataFrame, bronze: _Bronze) -> DataFrame:
-    """Promoted rows among ``new`` envelopes, judged against everything already in bronze."""
+    """Promoted rows among ``new`` envelopes, judged against everything already in bronze.
+
+    Stored envelopes landed before the batch's first landing instant only matter through their
+    greatest version, one scalar; the few stored envelopes landed inside the batch's range join
+    the batch in the running maximum. So a run never regroups the whole bronze history."""
     v = spec.version_col
-    marked = new.withColumn("_new", F.lit(True))
-    meta = marked.select("landed_at", v)
-    if bronze.exists():
-        meta = bronze.read().select("landed_at", v).unionByName(meta)
+    meta = new.select("landed_at", v)
+    floor_version = None
+    stored = bronze.read()
+    if stored is not None:
+        lo = new.agg(F.min("landed_at")).first()[0]
+        floor_version = stored.where(F.col("landed_at") <= F.lit(lo)).agg(F.max(v)).first()[0]
+        meta = stored.where(F.col("landed_at") > F.lit(lo)).select("landed_at", v).unionByName(meta)
     marks = s.running_max(meta, "landed_at", v, "_max_seen")
+    if floor_version is not None:
+        marks = marks.withColumn("_max_seen", F.greatest(F.col("_max_seen"), F.lit(floor_version)))
     return (
-        marked.where(F.col(v).isNotNull())
+        new.where(F.col(v).isNotNull())
         .join(marks, "landed_at")
         .where(F.col(v) >= F.col("_max_seen"))
-        .drop("_max_seen", "_new")
+        .drop("_max_seen")
     )
 
 
@@ -258,11 +251,15 @@ def refresh_feed(spark: SparkSession, spec: FeedSpec, landed: DataFrame, warehou
     check = s.snapshot_sizes(spec, promoted).agg(
         F.max(F.struct(F.col(v), F.col("entities"))).alias("newest"), F.min(v).alias("oldest")
     ).first()
-    if check["newest"] is None or check["newest"]["entities"] < min_rows:
+    if check["newest"] is not None and check["newest"]["entities"] < min_rows:
         raise CheckFailed(f"{spec.feed}: newest snapshot has fewer than {min_rows} entities; nothing written")
-    oldest_version, newest_version = check["oldest"], check["newest"][v]
 
     result.written["bronze"] = bronze.append(new)
+    if check["newest"] is None:
+        # Every new landing is late: the newest snapshot is one already promoted, so history
+        # and current state stay as they are.
+        return result
+    oldest_version, newest_version = check["oldest"], check["newest"][v]
 
     # Each distinct flattened row of this run, with the first landing instant that promoted it;
     # stored once, since history, current state and the run log all read it.

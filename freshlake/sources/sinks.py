@@ -38,31 +38,46 @@ def bronze_rows(landed: DataFrame, version_col: str = "last_updated") -> DataFra
     return landed.select(*cols, epoch_to_timestamp(F.col(version_col)).alias("last_updated_ts"))
 
 
-def new_landings(spark: SparkSession, landed: DataFrame, bronze_path: str, keys: tuple[str, ...] = ("source_file", "landed_at")) -> DataFrame:
-    """Landed rows whose file is not stored in bronze yet; copies of one landing collapse."""
-    fresh = landed.dropDuplicates(list(keys))
-    if not path_exists(spark, bronze_path):
+def new_landings(landed: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Landed rows whose (file, landing instant) is not in ``stored`` bronze yet; copies of one
+    landing collapse.
+
+    Only stored rows inside the batch's landing-time range can match, so the stored scan is
+    limited to that range (a filter pushed down to the Parquet row groups); the range is one
+    small aggregate of the batch."""
+    keys = ["source_file", "landed_at"]
+    fresh = landed.dropDuplicates(keys)
+    if stored is None:
+        return fresh
+    lo, hi = landed.agg(F.min("landed_at"), F.max("landed_at")).first()
+    if lo is None:
         return fresh
-    stored = spark.read.parquet(bronze_path).select(*keys).distinct()
-    return fresh.join(stored, list(keys), "left_anti")
+    seen = stored.select(*keys).where(F.col("landed_at").between(F.lit(lo), F.lit(hi))).distinct()
+    return fresh.join(seen, keys, "left_anti")
+
+
+def read_bronze(spark: SparkSession, bronze_path: str, feed: str | None = None) -> DataFrame | None:
+    """A feed's stored bronze rows, or None before the first load. With ``feed`` the path is the
+    shared table of all feeds: read with ``mergeSchema`` (payload shapes differ) and filtered to
+    that feed's partition."""
+    if not path_exists(spark, bronze_path):
+        return None
+    if feed is None:
+        return spark.read.parquet(bronze_path)
+    shared = spark.read.option("mergeSchema", "true").parquet(bronze_path)
+    return shared.where(F.col("type") == F.lit(feed)).drop("type")
 
 
 def ingest_feed(spark: SparkSession, landed: DataFrame, bronze_path: str) -> int:
     """Append a feed's newly landed envelopes to its bronze table; files already stored are
     skipped, so a rerun adds nothing. Returns the rows appended."""
-    rows = bronze_rows(new_landings(spark, landed, bronze_path))
+    rows = bronze_rows(new_landings(landed, read_bronze(spark, bronze_path)))
     return write_counted(rows, lambda d: d.write.mode("append").parquet(bronze_path))
 
 
 def ingest_feed_shared(spark: SparkSession, landed: DataFrame, feed: str, bronze_path: str) -> int:
-    """As ``ingest_feed``, into one bronze table for all feeds, partitioned by ``type``.
-
-    Feeds differ in payload shape, so the table is read with ``mergeSchema``.
-    """
-    rows = bronze_rows(landed).withColumn("type", F.lit(feed)).dropDuplicates(["source_file", "landed_at"])
-    if path_exists(spark, bronze_path):
-        stored = spark.read.option("mergeSchema", "true").parquet(bronze_path).where(F.col("type") == feed)
-        rows = rows.join(stored.select("source_file", "landed_at").distinct(), ["source_file", "landed_at"], "left_anti")
+    """As ``ingest_feed``, into one bronze table for all feeds, partitioned by ``type``."""
+    rows = bronze_rows(new_landings(landed, read_bronze(spark, bronze_path, feed))).withColumn("type", F.lit(feed))
     return write_counted(rows, lambda d: d.write.mode("append").partitionBy("type").parquet(bronze_path))
 
 
