@@ -25,3 +25,12 @@ def apply_retention(files: DataFrame, as_of: dt.date, days: int = 7, path_col: s
     """Split files into (kept, expired) by ``retention_flags``."""
     flagged = retention_flags(files, as_of, days, path_col)
     return flagged.where(~F.col("expired")), flagged.where(F.col("expired"))
+
+
+def split_by_date(df: DataFrame, date_col: str, as_of: dt.date, days: int = 7) -> tuple[DataFrame, DataFrame]:
+    """Split a table with a date column into (kept, expired) rows: expired when dated on or
+    before ``as_of - days``, undated rows kept. On a table partitioned by ``date_col`` both
+    filters are partition filters, so no data file is opened to decide."""
+    cutoff = F.lit(as_of - dt.timedelta(days=days))
+    expired = F.col(date_col) <= cutoff
+    return df.where(F.col(date_col).isNull() | ~expired), df.where(expired)

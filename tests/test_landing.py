@@ -89,3 +89,16 @@ def test_retention(spark):
     kept, expired = apply_retention(files, dt.date(2024, 2, 10), 7)
     assert [r.source_file for r in expired.collect()] == ["a/BKP_2024_02_03"]
     assert sorted(r.source_file for r in kept.collect()) == ["2024_01_01/x.json", "a/BKP_2024_02_04", "a/junk"]
+
+
+def test_retention_on_date_partitions_prunes(spark, workdir):
+    from freshlake.operators.retention import split_by_date
+
+    path = os.path.join(workdir, "landed")
+    rows = [(1, dt.date(2024, 2, 3)), (2, dt.date(2024, 2, 4)), (3, None)]
+    spark.createDataFrame(rows, "n int, d date").write.partitionBy("d").parquet(path)
+    kept, expired = split_by_date(spark.read.parquet(path), "d", dt.date(2024, 2, 10), 7)
+    assert [r.n for r in expired.collect()] == [1]
+    assert sorted(r.n for r in kept.collect()) == [2, 3]
+    plan = expired._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(d" in plan
