@@ -99,7 +99,8 @@ def new_run_id(now: dt.datetime | None = None) -> str:
 
 
 def run_directory_load(spark: SparkSession, landed: DataFrame, warehouse: Warehouse,
-                       run_id: str | None = None, load_date: Column | None = None) -> RunResult:
+                       run_id: str | None = None, load_date: Column | None = None,
+                       fail_on_rejected: bool = False) -> RunResult:
     """Load the landed listing records of one or more load dates.
 
     Steps: cleanse; reject each load date whose records repeat an id (two null ids included)
@@ -107,7 +108,9 @@ def run_directory_load(spark: SparkSession, landed: DataFrame, warehouse: Wareho
     (replacing an earlier write of that date); write the current state on the first load and
     upsert it on later ones; replace the country report with the latest history date; append
     one audit row per accepted date and table. ``load_date`` says where a record's load date
-    comes from (default: the ``_AT_yyyy_MM_dd`` stamp in ``source_file``).
+    comes from (default: the ``_AT_yyyy_MM_dd`` stamp in ``source_file``). With
+    ``fail_on_rejected`` a rejected date fails the whole run before anything is written (a daily
+    run); otherwise rejected dates are skipped and listed in the result (a catch-up run).
 
     Several dates in one run give the same tables as running them one by one in date order:
     the history partitions are independent, and one upsert of each id's latest row equals the
@@ -119,6 +122,8 @@ def run_directory_load(spark: SparkSession, landed: DataFrame, warehouse: Wareho
 
     # Rejected dates are few (at most one per day), so they come to the driver as a list.
     result.rejected = sorted(r[0] for r in d.rejected_dates(landed, load_date).collect() if r[0] is not None)
+    if fail_on_rejected and result.rejected:
+        raise CheckFailed(f"load dates with a repeated id, nothing written: {result.rejected}")
     accepted = d.accepted_records(landed, load_date, rejected=result.rejected).select(*DIRECTORY_COLUMNS)
     history_path = warehouse.path("silver", "brewery_daily")
     rows = write_daily_partition(accepted, history_path, run_id, d.LOAD_DATE)
