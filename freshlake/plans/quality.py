@@ -118,6 +118,27 @@ def listing_type_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prev.where(changed)
 
 
+def station_occupancy_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and UTC day of the snapshot version: how many promoted status snapshots hold
+    it, and the minimum, mean and maximum bikes and docks available. One aggregation with
+    partial aggregation before the shuffle."""
+    spec = STATION_STATUS
+    flat = s.flatten_entities(spec, s.promote(read_input(spark, tables_dir, spec.table)), with_timestamps=False)
+    day = F.date_from_unix_date(F.floor(F.col("last_updated") / F.lit(86400)).cast("int")).alias("day")
+    rows = flat.where(F.col("station_id").isNotNull()).select(
+        "station_id", day, "last_updated", "num_bikes_available", "num_docks_available"
+    ).distinct()
+    return rows.groupBy("station_id", "day").agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.min("num_bikes_available").alias("min_bikes"),
+        F.avg("num_bikes_available").alias("mean_bikes"),
+        F.max("num_bikes_available").alias("max_bikes"),
+        F.min("num_docks_available").alias("min_docks"),
+        F.avg("num_docks_available").alias("mean_docks"),
+        F.max("num_docks_available").alias("max_docks"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the landed tables registered as views), used by the tests.
 # ---------------------------------------------------------------------------------------------
@@ -181,3 +202,16 @@ FROM prev
 WHERE previous_updated IS NOT NULL
   AND (p[1] IS DISTINCT FROM r[1] OR p[2] IS DISTINCT FROM r[2] OR p[3] IS DISTINCT FROM r[3])
 """
+
+STATION_OCCUPANCY_DAILY_SQL = """
+WITH rows AS (
+  SELECT DISTINCT e.station_id AS station_id, CAST(make_timestamp(last_updated * 1000000) AS DATE) AS day, last_updated,
+         e.num_bikes_available AS b, e.num_docks_available AS k
+  FROM (SELECT unnest(data.stations) AS e, last_updated FROM (
+      SELECT *, max(last_updated) OVER (ORDER BY landed_at RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _mx
+      FROM station_status_feed) WHERE last_updated IS NOT NULL AND last_updated >= _mx)
+  WHERE e.station_id IS NOT NULL)
+SELECT station_id, day, count(*) AS snapshots, min(b) AS min_bikes, avg(b) AS mean_bikes, max(b) AS max_bikes,
+       min(k) AS min_docks, avg(k) AS mean_docks, max(k) AS max_docks
+FROM rows GROUP BY station_id, day
+"""
