@@ -139,6 +139,25 @@ def station_occupancy_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def station_report_lag_findings(spark: SparkSession, tables_dir: str, max_lag_seconds: int = 86400) -> DataFrame:
+    """Station status rows of promoted snapshots whose ``last_reported`` is missing, later than
+    the feed version, or more than ``max_lag_seconds`` behind it (such as a dead clock near
+    1970): ``station_id``, ``last_updated``, ``last_reported``, ``lag_seconds`` and ``issue``
+    (``missing``, ``future`` or ``stale``)."""
+    spec = STATION_STATUS
+    flat = s.flatten_entities(spec, s.promote(read_input(spark, tables_dir, spec.table)), with_timestamps=False)
+    rows = flat.where(F.col("station_id").isNotNull()).select("station_id", "last_updated", "last_reported").distinct()
+    lag = F.col("last_updated") - F.col("last_reported")
+    issue = (
+        F.when(F.col("last_reported").isNull(), F.lit("missing"))
+        .when(lag < 0, F.lit("future"))
+        .when(lag > F.lit(max_lag_seconds), F.lit("stale"))
+    )
+    return rows.select("station_id", "last_updated", "last_reported", lag.alias("lag_seconds"), issue.alias("issue")).where(
+        F.col("issue").isNotNull()
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the landed tables registered as views), used by the tests.
 # ---------------------------------------------------------------------------------------------
@@ -215,3 +234,18 @@ SELECT station_id, day, count(*) AS snapshots, min(b) AS min_bikes, avg(b) AS me
        min(k) AS min_docks, avg(k) AS mean_docks, max(k) AS max_docks
 FROM rows GROUP BY station_id, day
 """
+
+STATION_REPORT_LAG_FINDINGS_SQL = """
+WITH rows AS (
+  SELECT DISTINCT e.station_id AS station_id, last_updated, e.last_reported AS last_reported
+  FROM (SELECT unnest(data.stations) AS e, last_updated FROM (
+      SELECT *, max(last_updated) OVER (ORDER BY landed_at RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _mx
+      FROM station_status_feed) WHERE last_updated IS NOT NULL AND last_updated >= _mx)
+  WHERE e.station_id IS NOT NULL)
+SELECT station_id, last_updated, last_reported, last_updated - last_reported AS lag_seconds,
+       CASE WHEN last_reported IS NULL THEN 'missing'
+            WHEN last_updated - last_reported < 0 THEN 'future'
+            WHEN last_updated - last_reported > 86400 THEN 'stale' END AS issue
+FROM rows
+WHERE last_reported IS NULL OR last_updated - last_reported < 0 OR last_updated - last_reported > 86400
+"""
