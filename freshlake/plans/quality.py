@@ -158,6 +158,37 @@ def station_report_lag_findings(spark: SparkSession, tables_dir: str, max_lag_se
     )
 
 
+def bike_dwell_times(spark: SparkSession, tables_dir: str, decimals: int = 3) -> DataFrame:
+    """Spells where a bike stayed at one position: runs of its consecutive promoted snapshots
+    (consecutive among the snapshots holding it) with the same ``lat`` and ``lon`` rounded to
+    ``decimals`` places (3 is about 110 m, which absorbs GPS jitter), at least two snapshots
+    long. ``bike_id``, ``lat``, ``lon`` (rounded), ``first_seen``, ``last_seen``, ``snapshots``
+    and ``seconds`` (last minus first version). Rows without a position are left out.
+
+    Gaps and islands: a window per bike marks where the position changes and a running count of
+    the marks numbers the spells; then one aggregation per spell. A bike's window holds one row
+    per snapshot, so it grows with time, not with the data volume."""
+    spec = BIKE_STATUS
+    flat = s.flatten_entities(spec, s.promote(read_input(spark, tables_dir, spec.table)), with_timestamps=False)
+    known = flat.where(F.col("bike_id").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+        "bike_id", "last_updated", F.round("lat", decimals).alias("lat"), F.round("lon", decimals).alias("lon"))
+    # One position per bike and version (the greatest, if a version holds two).
+    per_version = known.groupBy("bike_id", "last_updated").agg(F.max(F.struct("lat", "lon")).alias("p"))
+    w = Window.partitionBy("bike_id").orderBy("last_updated")
+    moved = F.coalesce(~F.lag("p").over(w).eqNullSafe(F.col("p")), F.lit(True)).cast("int")
+    spells = per_version.withColumn("_moved", moved).withColumn(
+        "_spell", F.sum("_moved").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    out = spells.groupBy("bike_id", "_spell").agg(
+        F.first("p").alias("p"), F.min("last_updated").alias("first_seen"),
+        F.max("last_updated").alias("last_seen"), F.count(F.lit(1)).alias("snapshots"),
+    )
+    return out.where(F.col("snapshots") >= 2).select(
+        "bike_id", F.col("p.lat").alias("lat"), F.col("p.lon").alias("lon"), "first_seen", "last_seen", "snapshots",
+        (F.col("last_seen") - F.col("first_seen")).alias("seconds"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the landed tables registered as views), used by the tests.
 # ---------------------------------------------------------------------------------------------
@@ -249,3 +280,23 @@ SELECT station_id, last_updated, last_reported, last_updated - last_reported AS
 FROM rows
 WHERE last_reported IS NULL OR last_updated - last_reported < 0 OR last_updated - last_reported > 86400
 """
+
+BIKE_DWELL_TIMES_SQL = """
+WITH rows AS (
+  SELECT e.bike_id AS bike_id, last_updated, round(e.lat, 3) AS lat, round(e.lon, 3) AS lon
+  FROM (SELECT unnest(data.bikes) AS e, last_updated FROM (
+      SELECT *, max(last_updated) OVER (ORDER BY landed_at RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _mx
+      FROM bike_feed) WHERE last_updated IS NOT NULL AND last_updated >= _mx)
+  WHERE e.bike_id IS NOT NULL AND e.lat IS NOT NULL AND e.lon IS NOT NULL),
+per_version AS (
+  SELECT bike_id, last_updated, max((lat, lon)) AS p FROM rows GROUP BY bike_id, last_updated),
+marked AS (
+  SELECT *, CASE WHEN lag(p) OVER w IS NOT DISTINCT FROM p THEN 0 ELSE 1 END AS moved
+  FROM per_version WINDOW w AS (PARTITION BY bike_id ORDER BY last_updated)),
+spelled AS (
+  SELECT *, sum(moved) OVER (PARTITION BY bike_id ORDER BY last_updated ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS spell
+  FROM marked)
+SELECT bike_id, any_value(p)[1] AS lat, any_value(p)[2] AS lon, min(last_updated) AS first_seen,
+       max(last_updated) AS last_seen, count(*) AS snapshots, max(last_updated) - min(last_updated) AS seconds
+FROM spelled GROUP BY bike_id, spell HAVING count(*) >= 2
+"""

@@ -27,3 +27,19 @@ def test_late_envelopes_across_days(spark):
                          .otherwise(F.col("landed_at")))
     got = [(r.source_file, r.seconds_behind) for r in late_envelopes(BIKE_STATUS, env).collect()]
     assert got == [("f2", 100)]
+
+
+def test_bike_dwell_spells(spark, workdir):
+    import os
+
+    from freshlake.plans.quality import bike_dwell_times
+
+    # Made-up polls: bike a stays, moves, comes back; bike b never stays twice.
+    polls = [(0, 100, [bike("a", lat=45.0001), bike("b", lat=40.0)], "f1"),
+             (20, 200, [bike("a", lat=45.0002), bike("b", lat=41.0)], "f2"),
+             (40, 300, [bike("a", lat=46.0)], "f3"),
+             (60, 400, [bike("a", lat=45.0), bike("b", lat=41.0)], "f4")]
+    folder = os.path.join(workdir, "tables")
+    bike_envelopes(spark, polls).write.parquet(os.path.join(folder, "bike_feed.parquet"))
+    got = [(r.bike_id, r.first_seen, r.last_seen, r.snapshots, r.seconds) for r in bike_dwell_times(spark, folder).collect()]
+    assert sorted(got) == [("a", 100, 200, 2, 100), ("b", 200, 400, 2, 200)]
