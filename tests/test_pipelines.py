@@ -57,3 +57,27 @@ def test_feed_pipeline_from_json_arrays(spark, workdir):
         ("a", 100, False), ("b", 200, False), ("c", 200, False)]
     # A second run over the same files changes nothing.
     assert feed_pipeline(spark, landing, wh, BIKE_STATUS).written == {}
+
+
+def test_shared_feed_pipeline_from_json_arrays(spark, workdir):
+    from freshlake.plans.pipelines import shared_feed_pipeline
+    from freshlake.specs import VEHICLE_TYPES
+
+    landings = {}
+    # Made-up catalogue polls for two feeds, each landed as one-line JSON arrays.
+    for feed, array, rows in [("vehicle_types", "vehicle_types", [{"vehicle_type_id": "1", "form_factor": "bicycle"}]),
+                              ("free_bike_status", "bikes", [{"bike_id": "a", "lat": 45.0, "is_reserved": "1"}])]:
+        folder = os.path.join(workdir, feed)
+        os.makedirs(folder)
+        path = os.path.join(folder, "extracted_at_2024_05_06T06_00.json")
+        with open(path, "w") as f:
+            json.dump([{"last_updated": 100, "ttl": 60, "version": "2.3", "data": {array: rows}}], f)
+        landings[feed] = folder
+    wh = os.path.join(workdir, "wh")
+    shared_feed_pipeline(spark, landings, wh, [BIKE_STATUS, VEHICLE_TYPES])
+    shared = spark.read.option("mergeSchema", "true").parquet(os.path.join(wh, "bronze", "shared"))
+    assert sorted(r.type for r in shared.select("type").collect()) == ["free_bike_status", "vehicle_types"]
+    cur = spark.read.parquet(latest_version(spark, os.path.join(wh, "gold", VEHICLE_TYPES.current_table)))
+    assert [(r.vehicle_type_id, r.form_factor, r.propulsion_type) for r in cur.collect()] == [("1", "bicycle", None)]
+    bikes = spark.read.parquet(latest_version(spark, os.path.join(wh, "gold", BIKE_STATUS.current_table)))
+    assert [(r.bike_id, r.is_reserved) for r in bikes.collect()] == [("a", True)]
