@@ -162,7 +162,7 @@ def document_spans(spark, tables_dir: str) -> DataFrame:
     """Personal data in every document of the ``documents`` table: counts of each kind of the first
     group, a digest of their spans, and all spans."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    counts = lambda s: [F.size(F.filter(s["base"], lambda x, k=k: x["kind"] == k.name)).cast("long").alias(f"n_{k.name}") for k in KINDS]
+    count = lambda spans, kind: F.size(F.filter(spans, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
     row = let(find_spans(F.col("text")), lambda s: F.struct(
-        *counts(s), F.sha2(write_spans(s["base"]), 256).alias("base_sha256"), write_spans(F.concat(s["base"], s["more"])).alias("spans")))
+        *[count(s["base"], k.name) for k in KINDS], F.sha2(write_spans(s["base"]), 256).alias("base_sha256"), write_spans(F.concat(s["base"], s["more"])).alias("spans")))
     return docs.select("doc_id", row.alias("found")).select("doc_id", "found.*")

@@ -1,3 +1,4 @@
+import hashlib
 import re
 
 import pytest
@@ -58,6 +59,14 @@ def test_base_spans_equal_plain_regular_expressions(found):
         assert found[i].base == slow_base(text), (text or "")[:60]
 
 
+def test_digests_of_documents(spark, tmp_path):
+    spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    for r in pd.document_spans(spark, str(tmp_path)).collect():
+        want = slow_base(TEXTS[r.doc_id])
+        assert r.base_sha256 == hashlib.sha256(want.encode()).hexdigest() and r.spans.startswith(want)
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [want.count(k + ":") for k in ("email", "ip", "card", "phone")]
+
+
 def test_checksums_and_context_confirm_further_kinds(spark):
     rows = [
         ("pay to DE89 3704 0044 0532 0130 00 today", "iban:7:34"),
