@@ -8,8 +8,8 @@ score is the dot product of both, passed through the logistic function.
 Words are runs of letters and digits, A to Z lower-cased; runs of one other character (such as "!!" or
 "***") are marks, and a word equal to the one before it is seen as a repetition, whatever the word.
 
-Training reads a bounded sample: the ``MAX_TRAINING_ROWS`` labelled documents with the smallest
-hashes, in that order. Every document is scored, whole.
+Training reads a bounded sample: the documents of the ``MAX_TRAINING_ROWS`` labels with the smallest
+hashes of their ids, in that order. Every document is scored, whole.
 
 Defined results: null, empty and blank texts are scored by the bias alone. Labels that are null or
 belong to no document are left out, and so are documents without an id. Repeated rows get the same
@@ -78,13 +78,15 @@ def _train_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.RecordBatch.from_arrays([pa.array([train(rows).astype(np.float32).tobytes()], pa.binary())], ["weights"])
 
 
-def fit(labelled: DataFrame) -> np.ndarray:
-    """Weights from rows with ``doc_id``, ``text`` and ``label`` (0 or 1). One task learns, from at most
-    ``MAX_TRAINING_ROWS`` rows, as every update builds on the one before."""
+def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Weights from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label`` 0 or 1). One task
+    learns, as every update builds on the one before."""
     order = [F.xxhash64("doc_id"), F.col("doc_id"), F.col("label")]
-    known = labelled.where("doc_id IS NOT NULL AND label IS NOT NULL")
-    sample = known.select("doc_id", "label", F.col("text").cast("binary").alias("text")).orderBy(*order).limit(MAX_TRAINING_ROWS)
-    learned = sample.coalesce(1).sortWithinPartitions(*order).mapInArrow(_train_sorted, "weights binary").collect()
+    known = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").select("doc_id", "label").distinct()
+    chosen = known.orderBy(*order).limit(MAX_TRAINING_ROWS)
+    # The sample's size is bounded, so the texts needn't move to meet it.
+    sample = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", F.col("text").cast("binary").alias("text"))
+    learned = sample.repartition(1).sortWithinPartitions(*order).mapInArrow(_train_sorted, "weights binary").collect()
     return np.frombuffer(learned[0].weights, np.float32) if learned else np.zeros(PLACES + 1, np.float32)
 
 
@@ -113,6 +115,6 @@ def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     held_out = lambda i: F.coalesce(F.crc32(i.cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    weights = fit(docs.join(labels.where(~held_out(F.col("doc_id"))), "doc_id"))
+    weights = fit(docs, labels.where(~held_out(F.col("doc_id"))))
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score(spark, F.col("text"), weights).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))

@@ -43,7 +43,6 @@ def test_held_out_documents_are_told_apart(spark, tmp_path):
 
 
 def test_no_labels_give_even_scores(spark):
-    rows = spark.createDataFrame([], "doc_id long, text string, label int")
-    weights = qc.fit(rows)
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    weights = qc.fit(docs, spark.createDataFrame([], "doc_id long, label int"))
     assert docs.select(qc.score(spark, docs.text, weights)).first()[0] == 0.5
