@@ -34,8 +34,11 @@ def normalize_title(c: ColumnOrName) -> Column:
 
 
 def parse_decimal_comma(c: ColumnOrName) -> Column:
-    """Turn every comma into a point and parse as double; unparsable or blank text gives null."""
-    return F.translate(_col(c), ",", ".").try_cast("double")
+    """Turn every comma into a point and parse as double. Only plain numbers and NaN count; other or
+    blank text gives null."""
+    text = F.translate(_col(c), ",", ".")
+    plain = text.rlike(r"^\s*(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)\s*$")
+    return F.when(plain, text.try_cast("double"))
 
 
 def reset_out_of_range(c: ColumnOrName, lo: float, hi: float, fill: float = 0.0) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from freshlake.operators.directory import latest_per_id
+from freshlake.operators.directory import LOAD_DATE, latest_per_id
 from freshlake.operators.snapshots import current_state, latest_snapshot
 from freshlake.operators.upsert import upsert
 from freshlake.specs import BIKE_STATUS, PRICING_PLANS, STATION_INFORMATION, STATION_STATUS, VEHICLE_TYPES, FeedSpec
@@ -14,7 +14,7 @@ def refresh_current(spec: FeedSpec, target: DataFrame | None, history: DataFrame
     """Upsert the history's newest snapshot (all rows at its greatest version, deduplicated
     after projection) into ``target`` on the feed key; ``target=None`` on the first load."""
     newest = latest_snapshot(history.select(*spec.current_columns), spec.version_col)
-    return upsert(target, current_state(spec, newest), [spec.key], spec.update_columns).select(*spec.current_columns)
+    return upsert(target, current_state(spec, newest), [spec.key], spec.update_columns, version=spec.version_col).select(*spec.current_columns)
 
 
 def current_bike_status(target: DataFrame | None, history: DataFrame) -> DataFrame:
@@ -45,4 +45,4 @@ def current_vehicle_types(target: DataFrame | None, history: DataFrame) -> DataF
 def current_directory(target: DataFrame | None, cleansed: DataFrame) -> DataFrame:
     """Directory current state: plain write when the table is absent, else an upsert on ``id``
     overwriting the other 13 columns, the load date included (it means "last seen")."""
-    return upsert(target, latest_per_id(cleansed), ["id"])
+    return upsert(target, latest_per_id(cleansed), ["id"], version=LOAD_DATE)

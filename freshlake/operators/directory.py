@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshlake.functions.dates import load_date_from_path
@@ -114,3 +114,20 @@ def latest_load_rows(records: DataFrame) -> DataFrame:
     """Rows of the latest load date present in ``records`` (a one-row maximum, broadcast)."""
     top = records.agg(F.max(LOAD_DATE).alias(LOAD_DATE))
     return records.join(F.broadcast(top), LOAD_DATE, "left_semi")
+
+
+def validity_periods(history: DataFrame) -> DataFrame:
+    """The daily history as periods: one row per id and longest run of successive load dates with equal
+    values; ``valid_from`` is its first date and ``valid_to`` the first load date after it, null while
+    it lasts. Load dates are those present in ``history``, of whatever id.
+
+    An id's window holds one row per load date."""
+    cols = [c for c in DIRECTORY_COLUMNS if c not in ("id", LOAD_DATE)]
+    in_order = Window.orderBy(LOAD_DATE)  # one row per load date
+    dates = history.select(LOAD_DATE).distinct().select(LOAD_DATE, F.row_number().over(in_order).alias("nth"), F.lead(LOAD_DATE).over(in_order).alias("next_date"))
+    rows = history.where("id IS NOT NULL").join(dates, LOAD_DATE).select("id", LOAD_DATE, "nth", "next_date", F.struct(*cols).alias("values"))
+    by_date = Window.partitionBy("id").orderBy(LOAD_DATE)
+    same = (F.lag("nth").over(by_date) == F.col("nth") - 1) & F.lag("values").over(by_date).eqNullSafe(F.col("values"))
+    rows = rows.withColumn("begins", F.when(same, 0).otherwise(1)).withColumn("period", F.sum("begins").over(by_date))
+    periods = rows.groupBy("id", "period").agg(F.first("values").alias("values"), F.min(LOAD_DATE).alias("valid_from"), F.max_by("next_date", LOAD_DATE).alias("valid_to"))
+    return periods.select("id", "values.*", "valid_from", "valid_to")

@@ -1,22 +1,17 @@
-"""Join helpers that choose a broadcast only behind a measured size."""
+"""Joins with a side that is usually small."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Row limit under which a side is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+from freshlake.session import stored
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` to a side that is usually small.
+def join_stored(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``big`` to a derived side that is usually much smaller.
 
-    The small side's rows are counted first (one cheap aggregate job). Under ``max_rows`` it is
-    broadcast, so the big side is not shuffled at all; above it the join falls back to a shuffle
-    join planned by Spark, and adaptive execution may still change it at run time.
+    The small side is stored first, so Spark knows its true size and chooses the join itself: it sends
+    a side under its broadcast limit to every task, and ``big`` is not shuffled; it shuffles both
+    otherwise.
     """
-    n = small.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    return big.join(stored(small, "join-side"), on, how)

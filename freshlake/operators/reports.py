@@ -7,25 +7,15 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Distinct categories above this many are refused (Spark's own pivot limit).
-MAX_CATEGORIES = 10_000
-
-
 def count_by(df: DataFrame, keys: list[str], name: str = "count") -> DataFrame:
     """Rows per group (rows, not distinct ids)."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def category_values(df: DataFrame, column: str, limit: int = MAX_CATEGORIES) -> list:
-    """Distinct values of ``column``, ascending with null last.
-
-    Only the distinct values reach the driver, and at most ``limit`` of them: beyond that the
-    crosstab would not be a usable table and the call fails.
-    """
-    rows = df.select(column).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct values in {column}")
-    values = [r[0] for r in rows]
+def category_values(df: DataFrame, column: str) -> list:
+    """Distinct values of ``column``, ascending with null last. They reach the driver, as each
+    becomes a column of the report."""
+    values = [r[0] for r in df.select(column).distinct().collect()]
     return sorted(v for v in values if v is not None) + ([None] if None in values else [])
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freshlake.functions.typed import epoch_to_timestamp, flag_to_boolean, flag_to_long, nested_to_text
-from freshlake.operators.joins import join_small
+from freshlake.operators.joins import join_stored
 from freshlake.operators.running import running_aggregate
 from freshlake.specs import (
     BIKE_STATUS,
@@ -54,7 +54,7 @@ def promote(envelopes: DataFrame, version_col: str = "last_updated", instant_col
     All columns of the promoted envelopes are kept.
     """
     marks = running_max(envelopes.select(instant_col, version_col), instant_col, version_col, "_max_seen")
-    joined = join_small(envelopes.where(F.col(version_col).isNotNull()), marks, instant_col)
+    joined = join_stored(envelopes.where(F.col(version_col).isNotNull()), marks, instant_col)
     return joined.where(F.col(version_col) >= F.col("_max_seen")).drop("_max_seen")
 
 

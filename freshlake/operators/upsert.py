@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshlake.operators.joins import DEFAULT_BROADCAST_ROWS
+from freshlake.session import stored
 
 
 def _any_null(keys: list[str]) -> Column:
@@ -22,7 +22,7 @@ def _any_null(keys: list[str]) -> Column:
 
 def upsert(target: DataFrame | None, source: DataFrame, keys: list[str],
            update_cols: list[str] | None = None, insert_cols: list[str] | None = None,
-           broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+           version: str | None = None, same_version_must_agree: bool = False) -> DataFrame:
     """Merge ``source`` into ``target`` on ``keys``; the result has the target's columns.
 
     ``target=None`` means the table does not exist yet: the source is written as is (still
@@ -30,9 +30,12 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: list[str],
     ``insert_cols`` to every target column; unlisted columns keep their value on update and are
     null on insert. Extra source columns are ignored.
 
-    An incremental run merges a small source into a large table. When the source has at most
-    ``broadcast_rows`` rows (counted first) it is broadcast: the target is streamed through a
-    left join and never shuffled. A larger source takes a shuffled full outer join.
+    With ``version`` a match overwrites only where the source's version is not older than the
+    target's, so loads may come in any order. ``same_version_must_agree`` makes it an error when
+    both sides hold different values for one key and version.
+
+    The source is stored once: it is read several times, and with its true size known Spark can send a
+    small one to every task and leave the target unshuffled.
     """
     if target is None:
         target = source.limit(0)
@@ -60,39 +63,28 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: list[str],
         *[F.col("_r").getField(c).alias(c) for c in payload],
         F.lit(True).alias("_in_s"),
     )
+    src_one = stored(src_one, "upsert-source")
 
     def inserted(rows: DataFrame) -> DataFrame:
         return rows.select(*[(F.col(c) if c in insert_cols and c in needed else F.lit(None)).cast(types[c]).alias(c)
                              for c in cols])
 
-    t = tgt_keyed.withColumn("_in_t", F.lit(True)).alias("t")
-    on = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys]
-    if src_keyed.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        s = F.broadcast(src_one).alias("s")
-        matched = F.col("s._in_s").isNotNull()
-        kept = t.join(s, on, "left_outer").select(*[
-            (F.col(f"t.{c}") if c in keys or c not in update_cols
-             else F.when(matched, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))).cast(types[c]).alias(c)
-            for c in cols
-        ])
-        # Source keys the target lacks, found against the matched keys (no more than the source).
-        matched_keys = tgt_keyed.select(*keys).join(F.broadcast(src_one.select(*keys)), keys, "left_semi")
-        merged = kept.unionByName(inserted(src_one.join(matched_keys, keys, "left_anti")))
-    else:
-        s = src_one.alias("s")
-        joined = t.join(s, on, "full_outer")
-        both = F.col("t._in_t").isNotNull() & F.col("s._in_s").isNotNull()
-        target_only = F.col("t._in_t").isNotNull() & F.col("s._in_s").isNull()
-
-        def pick(c: str) -> Column:
-            if c in keys:
-                return F.coalesce(F.col(f"t.{c}"), F.col(f"s.{c}"))
-            t_val = F.col(f"t.{c}")
-            on_match = F.col(f"s.{c}") if c in update_cols else t_val
-            on_insert = F.col(f"s.{c}") if c in insert_cols else F.lit(None)
-            return F.when(both, on_match).when(target_only, t_val).otherwise(on_insert)
-
-        merged = joined.select(*[pick(c).cast(types[c]).alias(c) for c in cols])
+    t, s = tgt_keyed.alias("t"), src_one.alias("s")
+    matched = F.col("s._in_s").isNotNull()
+    if version is not None:
+        newer = F.col(f"s.{version}") >= F.col(f"t.{version}")
+        matched = matched & F.coalesce(newer, F.col(f"t.{version}").isNull())
+        if same_version_must_agree:
+            differs = reduce(lambda a, b: a | b, [~F.col(f"t.{c}").eqNullSafe(F.col(f"s.{c}")) for c in update_cols], F.lit(False))
+            clash = F.raise_error(F.concat(F.lit(f"two different rows for one key on {keys} at version "), F.col(f"t.{version}").cast("string")))
+            matched = F.when(F.col("s._in_s").isNotNull() & (F.col(f"s.{version}") == F.col(f"t.{version}")) & differs, clash.cast("boolean")).otherwise(matched)
+    overwrite = F.when(matched, True).otherwise(False).alias("_overwrite")
+    joined = t.join(s, [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys], "left_outer").select(overwrite, F.struct("t.*").alias("t"), *[F.col(f"s.{c}").alias(f"_s_{c}") for c in update_cols])
+    kept = joined.select(*[
+        (F.when(F.col("_overwrite"), F.col(f"_s_{c}")).otherwise(F.col("t")[c]) if c in update_cols else F.col("t")[c]).cast(types[c]).alias(c)
+        for c in cols
+    ])
+    merged = kept.unionByName(inserted(src_one.join(tgt_keyed.select(*keys), keys, "left_anti")))
     return merged.unionByName(tgt_null).unionByName(inserted(src_null))
 
 

@@ -16,7 +16,7 @@ from freshlake.operators.metrics import upsert_metrics
 from freshlake.operators.reports import category_report, order_by_total
 from freshlake.plans.jobs import Warehouse, run_directory_load
 from freshlake.session import read_input, scratch_path
-from freshlake.sources.sinks import read_daily_partitions, read_latest
+from freshlake.sources.sinks import read_daily_partitions, read_latest, write_version
 from freshlake.specs import DIRECTORY_COLUMNS, DIRECTORY_SCHEMA
 
 LISTING = "listing_landed"
@@ -70,7 +70,21 @@ def directory_type_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     if report is None:
         return type_report_rows(spark, tables_dir)
     types = [c for c in report.columns if c not in ("country", "Total", "dat_ref_carga")]
-    return order_by_total(report.select("country", "Total", *types, F.col("dat_ref_carga").cast("date")))
+    return order_by_total(report.select("country", "Total", *map(quoted, types), F.col("dat_ref_carga").cast("date")))
+
+
+def quoted(name: str) -> str:
+    """A column name as it must be written where dots would mean nested fields."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def directory_validity_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods during which each listing stood unchanged, from the history that the load job wrote."""
+    warehouse = loaded_warehouse(spark, tables_dir)
+    history = read_daily_partitions(spark, warehouse.path("silver", "brewery_daily"), DIRECTORY_SCHEMA)
+    root = warehouse.path("silver", "brewery_periods")
+    write_version(d.validity_periods(history), root, "1")
+    return read_latest(spark, root)
 
 
 def type_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 snapshot row checks and upsert metrics.
 
 History and current state are the tables the refresh job writes when it catches up on every
-landing in one run; the job gives the same tables as refreshing landing by landing.
+landing in one run. Refreshing landing by landing, in the order they landed, gives the same tables.
 """
 
 from __future__ import annotations
@@ -100,10 +100,35 @@ def vehicle_type_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_current_query(spark, tables_dir, VEHICLE_TYPES)
 
 
+def newest_envelope_entities(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> DataFrame:
+    """Flattened entities of a feed's single newest envelope."""
+    env = s.newest_envelope(_envelopes(spark, tables_dir, spec))
+    return s.flatten_entities(spec, env).select(*spec.history_columns).distinct()
+
+
 def bike_newest_envelope_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flattened bikes of the single newest envelope, as the per-feed refresh promotes it."""
-    env = s.newest_envelope(_envelopes(spark, tables_dir, BIKE_STATUS))
-    return s.flatten_entities(BIKE_STATUS, env).select(*BIKE_STATUS.history_columns).distinct()
+    """Bikes of the newest bike envelope."""
+    return newest_envelope_entities(spark, tables_dir, BIKE_STATUS)
+
+
+def station_status_newest_envelope_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations of the newest status envelope."""
+    return newest_envelope_entities(spark, tables_dir, STATION_STATUS)
+
+
+def station_information_newest_envelope_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations of the newest description envelope."""
+    return newest_envelope_entities(spark, tables_dir, STATION_INFORMATION)
+
+
+def pricing_plan_newest_envelope_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plans of the newest pricing envelope."""
+    return newest_envelope_entities(spark, tables_dir, PRICING_PLANS)
+
+
+def vehicle_type_newest_envelope_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Types of the newest vehicle type envelope."""
+    return newest_envelope_entities(spark, tables_dir, VEHICLE_TYPES)
 
 
 def bike_status_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ catch-up) and a warehouse folder. Its table layout under the warehouse is::
     silver/brewery_daily              directory history: date partitions, one run folder inside
                                       each; a rerun of a date adds a newer run folder
     silver/log_table                  run log, one folder per append
+    silver/runs/<history table>       which feed runs began and ended
     gold/<current table>/run=<id>     current state, one folder per run
     silver/brewery/run=<id>
     gold/country_type_report/run=<id>   report, one version per run
@@ -39,7 +40,8 @@ from freshlake.sources.sinks import (
     RUN_COL,
     ENVELOPE_COLUMNS,
     bronze_rows,
-    new_landings,
+    landing_keys,
+    landings_of,
     read_bronze,
     daily_partition_runs,
     null_safe_on,
@@ -48,10 +50,11 @@ from freshlake.sources.sinks import (
     replace_table,
     write_counted,
     write_daily_partition,
+    unstored_keys,
     write_version,
     next_version,
 )
-from freshlake.session import checkpoint_root, path_exists
+from freshlake.session import list_subfolders, make_folder, path_exists, stored
 from freshlake.specs import DIRECTORY_COLUMNS, DIRECTORY_SCHEMA, SNAPSHOT_DATE, FeedSpec
 
 
@@ -145,7 +148,11 @@ def run_directory_load(spark: SparkSession, landed: DataFrame, warehouse: Wareho
 
     current_root = warehouse.path("silver", "brewery")
     target = read_latest(spark, current_root, DIRECTORY_SCHEMA)
-    merged = upsert(target, d.latest_per_id(batch), ["id"]).select(*DIRECTORY_COLUMNS)
+    if target is not None:
+        # Records without an id match nothing, so a rerun of their date replaces them as a whole.
+        loaded_again = F.col("id").isNull() & F.col(d.LOAD_DATE).cast("string").isin(batch_dates)
+        target = target.where(~loaded_again)
+    merged = upsert(target, d.latest_per_id(batch), ["id"], version=d.LOAD_DATE).select(*DIRECTORY_COLUMNS)
     result.written["brewery"] = write_version(merged, current_root, run_id, [d.LOAD_DATE])
     if warehouse.publish:
         publish_version(spark, "silver", "brewery", next_version(current_root, run_id), partition_by=(d.LOAD_DATE,))
@@ -176,115 +183,138 @@ def run_directory_load(spark: SparkSession, landed: DataFrame, warehouse: Wareho
 
 
 class _Bronze:
-    """A feed's bronze table: its own folder, or its partition of the shared table."""
+    """A feed's bronze table: its own folder, or its partition of the shared table. Each row says which
+    run stored it (``load_run``) and whether it was ``promoted`` when it landed."""
 
     def __init__(self, spark: SparkSession, warehouse: Warehouse, spec: FeedSpec, shared: bool):
-        self.spark, self.spec, self.shared = spark, spec, shared
+        self.spark, self.feed = spark, spec.feed if shared else None
         self.path = warehouse.path("bronze", "shared" if shared else spec.feed)
 
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
-
     def read(self) -> DataFrame | None:
-        return read_bronze(self.spark, self.path, self.spec.feed if self.shared else None)
+        return read_bronze(self.spark, self.path, self.feed)
+
+    def append(self, landings: DataFrame, run_id: str) -> int:
+        rows = bronze_rows(landings, carry=("promoted",)).withColumn(RUN_COL, F.lit(run_id))
+        path = self.path if self.feed is None else f"{self.path}/type={self.feed}"
+        return write_counted(rows, lambda df: df.write.mode("append").parquet(path))
+
+
+class _Runs:
+    """Marks of a feed's runs: a folder for each run that began to write, and one for each that ended
+    well. What the runs without the second stored in bronze is taken up by the next run."""
 
-    def new_landings(self, landed: DataFrame) -> DataFrame:
-        return new_landings(landed, self.read())
+    def __init__(self, spark: SparkSession, warehouse: Warehouse, spec: FeedSpec):
+        self.spark, self.root = spark, warehouse.path("silver", "runs", spec.history_table)
 
-    def append(self, new: DataFrame) -> int:
-        rows = bronze_rows(new)
-        if self.shared:
-            rows = rows.withColumn("type", F.lit(self.spec.feed))
-            return write_counted(rows, lambda df: df.write.mode("append").partitionBy("type").parquet(self.path))
-        return write_counted(rows, lambda df: df.write.mode("append").parquet(self.path))
+    def unfinished(self) -> list[str]:
+        done = set(list_subfolders(self.spark, f"{self.root}/done"))
+        return [r for r in list_subfolders(self.spark, f"{self.root}/begun") if r not in done]
 
+    def begin(self, run_id: str) -> None:
+        make_folder(self.spark, f"{self.root}/begun/{run_id}")
 
-def _promote_new(spec: FeedSpec, new: DataFrame, bronze: _Bronze) -> DataFrame:
-    """Promoted rows among ``new`` envelopes, judged against everything already in bronze.
+    def finish(self, run_ids: list[str]) -> None:
+        for run_id in run_ids:
+            make_folder(self.spark, f"{self.root}/done/{run_id}")
 
-    Stored envelopes landed before the batch's first landing instant only matter through their
-    greatest version, one scalar; the few stored envelopes landed inside the batch's range join
-    the batch in the running maximum. So a run never regroups the whole bronze history."""
+
+def _judge_landings(spec: FeedSpec, keys: DataFrame, bronze: DataFrame | None) -> DataFrame:
+    """``keys`` (with version and ``entities`` of each landing) plus ``promoted``: whether no envelope
+    landed by then, in this batch or before, has a greater version.
+
+    Stored envelopes landed before the batch's first instant only matter through their greatest
+    version, one scalar; those landed inside the batch's range join the batch in the running
+    maximum. So a run never regroups the whole bronze history."""
     v = spec.version_col
-    meta = new.select("landed_at", v)
-    floor_version = None
-    stored = bronze.read()
-    if stored is not None:
-        lo = new.agg(F.min("landed_at")).first()[0]
-        floor_version = stored.where(F.col("landed_at") <= F.lit(lo)).agg(F.max(v)).first()[0]
-        meta = stored.where(F.col("landed_at") > F.lit(lo)).select("landed_at", v).unionByName(meta)
-    marks = s.running_max(meta, "landed_at", v, "_max_seen")
-    if floor_version is not None:
-        marks = marks.withColumn("_max_seen", F.greatest(F.col("_max_seen"), F.lit(floor_version)))
-    return (
-        new.where(F.col(v).isNotNull())
-        .join(marks, "landed_at")
-        .where(F.col(v) >= F.col("_max_seen"))
-        .drop("_max_seen")
-    )
+    seen, earlier = keys.select("landed_at", v), None
+    if bronze is not None:
+        lo = keys.agg(F.min("landed_at")).first()[0]
+        earlier = bronze.where(F.col("landed_at") <= F.lit(lo)).agg(F.max(v)).first()[0]
+        seen = bronze.where(F.col("landed_at") > F.lit(lo)).select("landed_at", v).unionByName(seen)
+    marks = s.running_max(seen, "landed_at", v, "_greatest")
+    greatest = F.greatest("_greatest", F.lit(earlier)) if earlier is not None else F.col("_greatest")
+    promoted = F.coalesce(F.col(v) >= greatest, F.lit(False)).alias("promoted")
+    return keys.join(marks, "landed_at").select(*keys.columns, promoted)
 
 
 def refresh_feed(spark: SparkSession, spec: FeedSpec, landed: DataFrame, warehouse: Warehouse,
                  run_id: str | None = None, min_rows: int = 1, shared_bronze: bool = False) -> RunResult:
     """Refresh one feed from newly landed envelopes.
 
-    Steps: keep landings not yet in bronze; promote those no earlier landing outdates; fail the
-    run, writing nothing, when the newest promoted snapshot holds fewer than ``min_rows``
-    entities; append the new envelopes to bronze with ``last_updated_ts``; append flattened rows
-    the history does not hold yet; upsert the current state on the feed key; append one audit
-    row per landing instant that added history rows. A rerun over the same landings finds
-    nothing new and changes no table. ``shared_bronze`` keeps the envelopes in the one bronze
-    table of all feeds, partitioned by ``type``.
+    Steps: keep landings not yet in bronze; promote those no earlier landing outdates; reject each
+    poll (landing instant) whose newest snapshot holds fewer than ``min_rows`` entities, and fail,
+    writing nothing, when the run holds only such polls; append the other envelopes to bronze
+    with ``last_updated_ts``; append flattened rows the history does not hold yet; upsert the
+    current state on the feed key, never replacing a newer version; append one audit row per
+    landing instant that added history rows.
+
+    A run that stops halfway is made up for by the next one, which takes up what it had stored. A
+    rerun over the same landings changes no table. ``shared_bronze`` keeps the envelopes in the one
+    bronze table of all feeds, partitioned by ``type``.
     """
-    checkpoint_root(spark)
     run_id = run_id or new_run_id()
     result = RunResult(run_id)
     started = now_utc()
     v = spec.version_col
-    bronze = _Bronze(spark, warehouse, spec, shared_bronze)
-    history_path = warehouse.path("silver", spec.history_table)
-    current_root = warehouse.path("gold", spec.current_table)
-
-    # Landings not stored yet; the lineage is cut here since every later step reads them.
-    new = bronze.new_landings(landed.select(*ENVELOPE_COLUMNS)).checkpoint()
-    if new.isEmpty():
-        return result
-    promoted = _promote_new(spec, new, bronze)
-
-    # Row check of the newest promoted snapshot, before any write: one aggregation over the
-    # per-version sizes gives the newest version with its entity count, and the oldest version.
-    check = s.snapshot_sizes(spec, promoted).agg(
-        F.max(F.struct(F.col(v), F.col("entities"))).alias("newest"), F.min(v).alias("oldest")
-    ).first()
-    if check["newest"] is not None and check["newest"]["entities"] < min_rows:
-        raise CheckFailed(f"{spec.feed}: newest snapshot has fewer than {min_rows} entities; nothing written")
-
-    result.written["bronze"] = bronze.append(new)
-    if check["newest"] is None:
-        # Every new landing is late: the newest snapshot is one already promoted, so history
-        # and current state stay as they are.
+    bronze, runs = _Bronze(spark, warehouse, spec, shared_bronze), _Runs(spark, warehouse, spec)
+    landed = landed.select(*ENVELOPE_COLUMNS)
+
+    # One small row per landing decides everything up to the bronze append.
+    held = bronze.read()
+    facts = [F.max(v).alias(v), F.max(s.entity_count(spec)).alias("entities")]
+    everything = stored(landing_keys(landed, *facts), "landings")
+    keys = stored(unstored_keys(everything, held), "new-landings")
+    if not keys.isEmpty():
+        keys = stored(_judge_landings(spec, keys, held), "judged-landings")
+        polls = keys.where("promoted").groupBy("landed_at").agg(F.sum("entities").alias("entities"))
+        counts = polls.agg(F.count("*"), F.count(F.when(F.col("entities") < min_rows, 1))).first()
+        if counts[1]:
+            if counts[0] == counts[1] and everything.count() == keys.count():
+                raise CheckFailed(f"{spec.feed}: newest snapshot has fewer than {min_rows} entities; nothing written")
+            empty = polls.where(F.col("entities") < min_rows).select("landed_at")
+            result.rejected = sorted(r[0] for r in empty.collect())  # one instant per rejected poll
+            keys = stored(keys.join(empty, "landed_at", "left_anti"), "accepted-landings")
+    if not keys.isEmpty():
+        runs.begin(run_id)
+        result.written["bronze"] = bronze.append(landings_of(landed, keys.drop(v, "entities")), run_id)
+
+    pending = runs.unfinished()
+    if not pending:
         return result
-    oldest_version, newest_version = check["oldest"], check["newest"][v]
+    held = bronze.read()
+    if held is not None:
+        _write_promoted(spark, spec, held.where(F.col(RUN_COL).isin(pending) & F.col("promoted")), warehouse, result, started)
+        if warehouse.publish and shared_bronze:
+            publish_partition(spark, "bronze", "shared", {"type": spec.feed}, f"{bronze.path}/type={spec.feed}")
+    runs.finish(pending)
+    return result
+
+
+def _write_promoted(spark: SparkSession, spec: FeedSpec, promoted: DataFrame, warehouse: Warehouse, result: RunResult,
+                    started: dt.datetime) -> None:
+    """History, current state and run log from promoted bronze envelopes."""
+    v, cols = spec.version_col, spec.history_columns
+    history_path, current_root = warehouse.path("silver", spec.history_table), warehouse.path("gold", spec.current_table)
 
     # Each distinct flattened row of this run, with the first landing instant that promoted it;
     # stored once, since history, current state and the run log all read it.
-    cols = spec.history_columns
     flat = s.flatten_entities(spec, promoted, carry=("landed_at",))
-    firsts = flat.groupBy(*cols).agg(F.min("landed_at").alias("_run")).checkpoint()
-    run_rows = firsts
+    rows = stored(flat.groupBy(*cols).agg(F.min("landed_at").alias("_run")), "flat-rows")
+    oldest, newest = rows.agg(F.min(v), F.max(v)).first()
+    if newest is None:
+        return  # every landing was late: the newest snapshot is one already promoted
+    fresh = rows
     if path_exists(spark, history_path):
         # A stored row can only equal a new one at the same version: read just the days of this
         # run's versions (partition pruning) and its version range (row-group filter).
-        stored = (
+        held = (
             spark.read.schema(spec.stored_history_schema()).parquet(history_path)
-            .where(F.col(SNAPSHOT_DATE).between(utc_day(oldest_version), utc_day(newest_version)))
-            .where(F.col(v).between(oldest_version, newest_version))
+            .where(F.col(SNAPSHOT_DATE).between(utc_day(oldest), utc_day(newest)))
+            .where(F.col(v).between(oldest, newest))
             .select(*cols)
-            .distinct()
         )
         # Stored before the append: read after it, the anti-join would find nothing new.
-        firsts = firsts.join(stored, null_safe_on(firsts, stored, cols), "left_anti").checkpoint()
-    fresh = firsts
+        fresh = stored(rows.join(held, null_safe_on(rows, held, cols), "left_anti"), "new-history")
     result.written[spec.history_table] = write_counted(
         fresh.select(*cols, snapshot_day(F.col(v)).alias(SNAPSHOT_DATE)).hint("rebalance", SNAPSHOT_DATE),
         lambda df: df.write.mode("append").partitionBy(SNAPSHOT_DATE).parquet(history_path),
@@ -294,17 +324,15 @@ def refresh_feed(spark: SparkSession, spec: FeedSpec, landed: DataFrame, warehou
     history_done = now_utc()
 
     target = read_latest(spark, current_root, spec.current_schema())
-    source = s.current_state(spec, run_rows.select(*spec.current_columns))
-    merged = upsert(target, source, [spec.key], spec.update_columns).select(*spec.current_columns)
-    result.written[spec.current_table] = write_version(merged, current_root, run_id)
+    source = s.current_state(spec, rows.select(*spec.current_columns))
+    merged = upsert(target, source, [spec.key], spec.update_columns, version=v, same_version_must_agree=True)
+    result.written[spec.current_table] = write_version(merged.select(*spec.current_columns), current_root, result.run_id)
     if warehouse.publish:
-        publish_version(spark, "gold", spec.current_table, next_version(current_root, run_id))
-        if shared_bronze:
-            publish_partition(spark, "bronze", "shared", {"type": spec.feed}, f"{bronze.path}/type={spec.feed}")
+        publish_version(spark, "gold", spec.current_table, next_version(current_root, result.run_id))
 
     per_run = fresh.groupBy("_run").agg(F.count(F.lit(1)).alias("rows_inserted"))
-    append_audit(audit_rows(per_run, "silver", spec.history_table, started, history_done), warehouse.log)
-    return result
+    table = spec.history_table.removesuffix("_history")
+    append_audit(audit_rows(per_run, "silver", table, started, history_done), warehouse.log)
 
 
 def refresh_feeds_shared(spark: SparkSession, landings: dict[str, DataFrame], specs: list[FeedSpec],

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from freshlake.operators import directory as d
 
 from freshlake.operators import snapshots as s
-from freshlake.operators.joins import join_small
+from freshlake.operators.joins import join_stored
 from freshlake.session import read_input
 from freshlake.specs import BIKE_STATUS, FEEDS, STATION_INFORMATION, STATION_STATUS, VEHICLE_TYPES, FeedSpec
 
@@ -22,7 +22,7 @@ def late_envelopes(spec: FeedSpec, envelopes: DataFrame) -> DataFrame:
     greatest version landed at or before them) and ``seconds_behind``."""
     v = spec.version_col
     marks = s.running_max(envelopes.select("landed_at", v), "landed_at", v, "newest_seen")
-    rows = join_small(envelopes.where(F.col(v).isNotNull()).select("source_file", "landed_at", v), marks, "landed_at")
+    rows = join_stored(envelopes.where(F.col(v).isNotNull()).select("source_file", "landed_at", v), marks, "landed_at")
     return rows.where(F.col(v) < F.col("newest_seen")).select(
         F.lit(spec.feed).alias("feed"), "source_file", "landed_at", F.col(v).alias("last_updated"), "newest_seen",
         (F.col("newest_seen") - F.col(v)).alias("seconds_behind"),
@@ -63,10 +63,11 @@ def unknown_vehicle_type_findings(spark: SparkSession, tables_dir: str) -> DataF
         s.promote(read_input(spark, tables_dir, BIKE_STATUS.table)), "data.bikes", [F.col("last_updated")]
     ).select(F.col("e.vehicle_type_id").alias("vehicle_type_id"), F.col("e.bike_id").alias("bike_id"), "last_updated")
     catalogue = _keys_by_version(spark, tables_dir, VEHICLE_TYPES).select("vehicle_type_id").distinct()
-    unknown = bikes.where(F.col("vehicle_type_id").isNotNull()).join(catalogue, "vehicle_type_id", "left_anti")
-    return unknown.groupBy("vehicle_type_id").agg(
+    # A handful of types covers all bikes, so each is counted before it meets the catalogue.
+    used = bikes.where(F.col("vehicle_type_id").isNotNull()).groupBy("vehicle_type_id").agg(
         F.countDistinct("bike_id").alias("bikes"), F.countDistinct("last_updated").alias("snapshots")
     )
+    return used.join(catalogue, "vehicle_type_id", "left_anti")
 
 
 def station_information_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,7 +130,7 @@ def station_occupancy_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
         "station_id", day, "last_updated", "num_bikes_available", "num_docks_available"
     ).distinct()
     return rows.groupBy("station_id", "day").agg(
-        F.count(F.lit(1)).alias("snapshots"),
+        F.countDistinct("last_updated").alias("snapshots"),
         F.min("num_bikes_available").alias("min_bikes"),
         F.avg("num_bikes_available").alias("mean_bikes"),
         F.max("num_bikes_available").alias("max_bikes"),

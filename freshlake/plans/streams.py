@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from freshlake.functions.typed import epoch_to_timestamp
-from freshlake.session import path_exists, scratch_path
+from freshlake.session import scratch_path
 from freshlake.specs import BIKE_STATUS, STATION_STATUS, FeedSpec
 from freshlake.streaming.current_state import latest_state_folder, stream_current_state
-from freshlake.streaming.ingest import ingest_new_files, landed_stream
+from freshlake.streaming.ingest import ingest_new_files, landed_stream, read_ingested
 
 
 def _table_path(tables_dir: str, name: str) -> str:
@@ -48,9 +48,7 @@ def run_ingest_stream(spark: SparkSession, source_path: str, work: str, one_row_
                              one_row_per_file=one_row_per_file, transform=transform)
     query.awaitTermination()
     out_schema = transform(spark.createDataFrame([], schema)).schema if transform else schema
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], out_schema)  # nothing had landed
-    return spark.read.schema(out_schema).parquet(table)
+    return read_ingested(spark, table, out_schema)
 
 
 def _bronze_shape(rows: DataFrame) -> DataFrame:

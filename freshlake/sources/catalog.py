@@ -120,9 +120,17 @@ def merge_struct(a: T.DataType, b: T.DataType) -> T.DataType:
     return a
 
 
+#: What a feed refresh adds to an envelope.
+BRONZE_FIELDS = [
+    T.StructField("last_updated_ts", T.TimestampType(), True),
+    T.StructField("promoted", T.BooleanType(), True),
+    T.StructField("load_run", T.StringType(), True),
+]
+
+
 def bronze_schema(landed: T.StructType) -> T.StructType:
-    """A feed's bronze schema: its landed envelope plus ``last_updated_ts``."""
-    return T.StructType(list(landed.fields) + [T.StructField("last_updated_ts", T.TimestampType(), True)])
+    """A feed's bronze schema: its landed envelope plus the columns that the refresh adds."""
+    return T.StructType(list(landed.fields) + BRONZE_FIELDS)
 
 
 def report_schema() -> T.StructType:
@@ -156,7 +164,7 @@ def table_definitions(landed_schemas: dict[str, T.StructType]) -> list[TableDef]
             T.StructField("last_updated", T.LongType(), True),
             T.StructField("ttl", T.LongType(), True),
             T.StructField("version", T.StringType(), True),
-            T.StructField("last_updated_ts", T.TimestampType(), True),
+            *BRONZE_FIELDS,
             T.StructField("type", T.StringType(), True),
         ])
         defs.append(TableDef("bronze", "shared", shared, ("type",)))

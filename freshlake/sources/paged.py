@@ -51,7 +51,9 @@ def records_of(status: int, body, page) -> list:
     if isinstance(body, list):
         return body
     if isinstance(body, dict):
-        return body.get("data", body.get("records", []))
+        found = body.get("data", body.get("records"))
+        if isinstance(found, list):
+            return found
     raise RuntimeError(f"page {page}: reply body is neither an object nor an array")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from freshlake.functions.typed import epoch_to_timestamp
-from freshlake.session import list_subfolders, path_exists
+from freshlake.session import list_subfolders, path_exists, stored
 
 ENVELOPE_COLUMNS = ("source_file", "landed_at", "data", "last_updated", "ttl", "version")
 
@@ -32,40 +32,56 @@ def write_counted(df: DataFrame, write) -> int:
     return int(obs.get["rows"])
 
 
-def bronze_rows(landed: DataFrame, version_col: str = "last_updated") -> DataFrame:
-    """Landed envelopes as bronze rows: the envelope fields plus ``last_updated_ts``."""
+def bronze_rows(landed: DataFrame, version_col: str = "last_updated", carry: tuple[str, ...] = ()) -> DataFrame:
+    """Landed envelopes as bronze rows: the envelope fields, ``last_updated_ts`` and ``carry``."""
     cols = [c for c in ENVELOPE_COLUMNS if c in landed.columns]
-    return landed.select(*cols, epoch_to_timestamp(F.col(version_col)).alias("last_updated_ts"))
+    return landed.select(*cols, epoch_to_timestamp(F.col(version_col)).alias("last_updated_ts"), *carry)
 
 
-def new_landings(landed: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Landed rows whose (file, landing instant) is not in ``stored`` bronze yet; copies of one
-    landing collapse.
+LANDING_KEYS = ["source_file", "landed_at"]
 
-    Only stored rows inside the batch's landing-time range can match, so the stored scan is
-    limited to that range (a filter pushed down to the Parquet row groups); the range is one
-    small aggregate of the batch."""
-    keys = ["source_file", "landed_at"]
-    fresh = landed.dropDuplicates(keys)
-    if stored is None:
-        return fresh
-    lo, hi = landed.agg(F.min("landed_at"), F.max("landed_at")).first()
+
+def landing_keys(landed: DataFrame, *facts: Column) -> DataFrame:
+    """One row per landing (file and instant): how many ``copies`` it has, and ``facts``, aggregates
+    over them. Only the columns named are read, so payloads stay where they are."""
+    return landed.groupBy(*LANDING_KEYS).agg(F.count(F.lit(1)).alias("copies"), *facts)
+
+
+def unstored_keys(keys: DataFrame, bronze: DataFrame | None) -> DataFrame:
+    """``keys`` of landings that ``bronze`` does not hold yet. Only stored rows inside the batch's
+    landing-time range can match, so the stored scan is limited to that range."""
+    if bronze is None:
+        return keys
+    lo, hi = keys.agg(F.min("landed_at"), F.max("landed_at")).first()
     if lo is None:
-        return fresh
-    seen = stored.select(*keys).where(F.col("landed_at").between(F.lit(lo), F.lit(hi))).distinct()
-    return fresh.join(seen, keys, "left_anti")
+        return keys
+    seen = bronze.select(*LANDING_KEYS).where(F.col("landed_at").between(F.lit(lo), F.lit(hi))).distinct()
+    return keys.join(seen, LANDING_KEYS, "left_anti")
+
+
+def landings_of(landed: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``landed`` that ``keys`` (stored, from ``landing_keys``) lists, each landing once, with
+    the other columns of ``keys``. Payloads are compared or moved only for landings with copies."""
+    facts = keys.drop("copies")
+    once = landed.join(facts.join(keys.where("copies > 1").select(*LANDING_KEYS), LANDING_KEYS, "left_anti"), LANDING_KEYS)
+    if keys.where("copies > 1").isEmpty():
+        return landed.join(facts, LANDING_KEYS)
+    repeated = landed.join(keys.where("copies > 1").drop("copies"), LANDING_KEYS)
+    return once.unionByName(repeated.dropDuplicates(LANDING_KEYS))
+
+
+def new_landings(landed: DataFrame, bronze: DataFrame | None) -> DataFrame:
+    """Landed rows whose (file, landing instant) is not in ``bronze`` yet; copies of one landing
+    collapse."""
+    keys = stored(unstored_keys(landing_keys(landed), bronze), "landing-keys")
+    return landings_of(landed, keys).select(*landed.columns)
 
 
 def read_bronze(spark: SparkSession, bronze_path: str, feed: str | None = None) -> DataFrame | None:
     """A feed's stored bronze rows, or None before the first load. With ``feed`` the path is the
-    shared table of all feeds: read with ``mergeSchema`` (payload shapes differ) and filtered to
-    that feed's partition."""
-    if not path_exists(spark, bronze_path):
-        return None
-    if feed is None:
-        return spark.read.parquet(bronze_path)
-    shared = spark.read.option("mergeSchema", "true").parquet(bronze_path)
-    return shared.where(F.col("type") == F.lit(feed)).drop("type")
+    shared table of all feeds, of which only that feed's partition is read, under its own schema."""
+    path = bronze_path if feed is None else f"{bronze_path.rstrip('/')}/type={feed}"
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def ingest_feed(spark: SparkSession, landed: DataFrame, bronze_path: str) -> int:
@@ -99,8 +115,8 @@ def rows_not_stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFram
     fresh = rows.distinct()
     if not path_exists(spark, path):
         return fresh
-    stored = spark.read.parquet(path).select(*rows.columns)
-    return fresh.join(stored, null_safe_on(fresh, stored, rows.columns), "left_anti")
+    held = spark.read.parquet(path).select(*rows.columns)
+    return fresh.join(held, null_safe_on(fresh, held, rows.columns), "left_anti")
 
 
 def append_history(spark: SparkSession, rows: DataFrame, path: str, mode: str = "new") -> int:
@@ -210,8 +226,6 @@ def read_daily_partitions(spark: SparkSession, path: str, schema, date_col: str
     full = T.StructType(list(schema.fields) + [T.StructField(RUN_COL, T.StringType(), True)])
     if not latest:
         return spark.createDataFrame([], schema)
-    keep = None
-    for date, run in latest.items():
-        cond = (F.col(date_col).cast("string") == F.lit(date)) & (F.col(RUN_COL) == F.lit(run))
-        keep = cond if keep is None else keep | cond
+    pair = F.concat_ws("/", F.col(date_col).cast("string"), F.col(RUN_COL))
+    keep = pair.isin([f"{date}/{run}" for date, run in latest.items()])
     return spark.read.schema(full).parquet(path).where(keep).drop(RUN_COL)

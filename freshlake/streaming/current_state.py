@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from freshlake.operators.snapshots import flatten_entities
 from freshlake.operators.upsert import upsert
-from freshlake.session import list_subfolders, path_exists
+from freshlake.session import list_subfolders, path_exists, stored
 from freshlake.specs import FeedSpec
 
 VERSION_PREFIX = "batch="
@@ -61,6 +61,7 @@ def stream_current_state(spec: FeedSpec, envelopes: DataFrame, table_root: str,
 
     def upsert_batch(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
+        changed = stored(changed, "stream-changes")  # the upsert reads it several times
         previous = latest_state_folder(spark, table_root, before=batch_id)
         target = spark.read.schema(schema).parquet(previous) if previous else None
         merged = upsert(target, changed, [spec.key]).select(*spec.current_columns)

@@ -1,8 +1,10 @@
 """Incremental loads from a landing area: each landing file ingested exactly once.
 
 The file source's checkpoint records which files were read, so a second run reads nothing new.
-Each micro-batch keeps, per ``source_file``, its earliest landing and appends it unless the table
-already holds that file; a batch replayed after a failure therefore adds nothing twice.
+Each micro-batch keeps, per ``source_file``, its earliest landing and leaves it out only if the table
+holds that file from an earlier landing, so a landing whose rows come in several batches is loaded
+whole. Every batch has a folder of its own, and one that was committed is not written again: a batch
+replayed after a failure adds nothing twice.
 """
 
 from __future__ import annotations
@@ -12,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from freshlake.session import path_exists
+from freshlake.session import path_exists, stored
+
+BATCH_COL = "load_batch"
 
 
 def landed_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -61,19 +65,38 @@ def ingest_new_files(stream: DataFrame, table_path: str, checkpoint: str, file_c
                      available_now: bool = True) -> StreamingQuery:
     """Append each landing file's rows to ``table_path`` once.
 
-    ``transform`` shapes the kept rows before the append (for example adding
+    Read the table back with ``read_ingested``. ``transform`` shapes the kept rows before the append (for example adding
     ``last_updated_ts``). With ``available_now`` the query processes what has landed and stops.
     """
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = earliest_landing(batch, file_col, order_col, one_row_per_file)
+        folder = f"{table_path.rstrip('/')}/{BATCH_COL}={batch_id}"
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            return
+        rows = stored(earliest_landing(batch, file_col, order_col, one_row_per_file), "stream-batch")
         if path_exists(spark, table_path):
-            stored = spark.read.parquet(table_path).select(file_col).distinct()
-            rows = rows.join(stored, file_col, "left_anti")
+            first, last = rows.agg(F.min(file_col), F.max(file_col)).first()
+            held = spark.read.parquet(table_path).where(F.col(file_col).between(F.lit(first), F.lit(last)))
+            held = held.groupBy(file_col).agg(F.min(order_col).alias("_held"))
+            # Of a file that counts as one row, a second row is a copy even from the same instant.
+            earlier = F.col("_held") <= F.col(order_col) if one_row_per_file else F.col("_held") < F.col(order_col)
+            rows = rows.join(held, file_col, "left").where(~F.coalesce(earlier, F.lit(False))).drop("_held")
         if transform is not None:
             rows = transform(rows)
-        rows.write.mode("append").parquet(table_path)
+        rows.write.mode("append").parquet(folder)
 
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_ingested(spark: SparkSession, table_path: str, schema: T.StructType, file_col: str = "source_file",
+                  order_col: str = "landed_at") -> DataFrame:
+    """The ingested rows: of each file those of its earliest landing, should that have been read after a
+    later one. Empty before the first load."""
+    if not path_exists(spark, table_path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(table_path).select(*schema.names)
+    firsts = rows.groupBy(file_col).agg(F.min(order_col).alias("_first"), F.max(order_col).alias("_last")).where("_first < _last")
+    late = firsts.select(F.col(file_col).alias("_file"), "_first")
+    return rows.join(late, (F.col(file_col) == F.col("_file")) & (F.col(order_col) > F.col("_first")), "left_anti")

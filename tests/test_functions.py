@@ -85,3 +85,23 @@ def test_cleanse_fixes_longitude(spark):
     assert row.country == "United States" and row.brewery_type == "micro" and row.address == ""
     assert row.date_ref_carga == dt.date(2024, 5, 6)
     assert "state_province" not in cleanse_directory(df).columns
+
+
+def test_only_plain_numbers_parse(spark):
+    from freshlake.functions.text import parse_decimal_comma
+
+    texts = ["41,5", " -7.25 ", "1e3", ".5", "NaN", "41,5d", "0x1p3", "Infinity", "1,2,3", "", None]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").coalesce(1).select(parse_decimal_comma("t")).collect()]
+    assert got[:4] == [41.5, -7.25, 1000.0, 0.5] and got[4] != got[4] and got[5:] == [None] * 6
+
+
+def test_shaping_helpers(spark):
+    from freshlake.functions.dates import fill_zero
+    from freshlake.functions.typed import typed_field
+    from freshlake.operators.directory import shape_columns
+
+    df = spark.createDataFrame([("7", None, "x"), ("seven", 2, "y")], "a string, n int, b string")
+    assert [r[0] for r in df.select(typed_field("a", "int")).collect()] == [7, None]
+    assert [r.n for r in fill_zero(df, ["n"]).collect()] == [0, 2]
+    shaped = shape_columns(df, keep=["a", "n"], drop=["n"], rename={"a": "z"}, constants={"k": 1})
+    assert [tuple(r) for r in shaped.collect()] == [("7", 1), ("seven", 1)] and shaped.columns == ["z", "k"]

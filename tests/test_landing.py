@@ -59,6 +59,13 @@ def test_chunks_written_full_but_last(spark, workdir):
     assert sorted((r.records, r.files) for r in file_count_profile(written).collect()) == [(5, 1), (350, 1), (1000, 2)]
 
 
+def test_a_record_repeated_many_times_still_fills_every_chunk(spark):
+    df = spark.range(25_000).selectExpr("'r' AS region", "if(id < 24000, 0, id) AS id", "map('k', if(id < 24000, 0, id)) AS m")
+    chunks = assign_chunks(df, ["region"], rows_per_slice=300).cache()
+    assert sorted(r["count"] for r in chunks.groupBy("chunk").count().collect()) == [1000] * 25
+    assert chunks.where("id = 0 AND m['k'] = 0").count() == 24_000 and chunks.select("id").distinct().count() == 1001
+
+
 def test_reconcile(spark):
     landed = spark.range(2350)
     assert reconcile_counts(landed, 2350).first().matches is True

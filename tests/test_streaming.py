@@ -1,6 +1,8 @@
 """Streams: results equal the batch definition, also across a stop and restart."""
 
+import datetime as dt
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -88,3 +90,20 @@ def test_json_landing_files_load_once(spark, workdir):
     got = spark.read.parquet(table)
     assert sorted(r.id for r in got.collect()) == ["a", "b", "c", "d"]
     assert got.where(F.col("source_file").endswith("PART_3_AT_2024_05_07.json")).count() == 1
+
+
+def test_a_landing_split_over_batches_loads_whole_and_a_replay_adds_nothing(spark, workdir):
+    from freshlake.streaming.ingest import read_ingested
+
+    # Made-up listing: one landing in two files read by two batches, then the same file landed later.
+    schema = "id string, source_file string, landed_at timestamp"
+    at = lambda h: dt.datetime(2024, 5, 6, h, tzinfo=dt.timezone.utc)
+    landing, table = os.path.join(workdir, "landing"), os.path.join(workdir, "t")
+    for n, rows in enumerate([[("a", "f", at(8))], [("b", "f", at(8))], [("a", "f", at(9)), ("b", "f", at(9)), ("c", "g", at(9))]]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(landing, f"p{n}"))
+        time.sleep(1.1)  # files are taken by modification time
+    typed = spark.read.parquet(os.path.join(landing, "p0")).schema
+    for checkpoint in ("c1", "c2"):  # the second run replays all batches
+        stream = landed_stream(spark, landing, typed, max_files_per_trigger=1)
+        ingest_new_files(stream, table, os.path.join(workdir, checkpoint)).awaitTermination()
+        assert sorted(r.id for r in read_ingested(spark, table, typed).collect()) == ["a", "b", "c"]

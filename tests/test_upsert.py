@@ -66,12 +66,21 @@ def test_matches_dictionary_model_and_is_idempotent(spark, target, source):
     assert sorted(map(tuple, twice.collect()), key=str) == sorted(map(tuple, once), key=str)
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1_000])
-def test_both_join_paths_agree(spark, broadcast_rows):
+def test_null_keys_and_unlisted_columns_together(spark):
     t = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y"), (None, 9, "n")], "k string, v bigint, w string")
     s = spark.createDataFrame([("b", 3, "q"), ("c", None, "r"), (None, 7, "m")], "k string, v bigint, w string")
-    out = upsert(t, s, ["k"], update_cols=["v"], broadcast_rows=broadcast_rows)
+    out = upsert(t, s, ["k"], update_cols=["v"])
     assert sorted(map(tuple, out.collect()), key=str) == sorted(
         [("a", 1, "x"), ("b", 3, "y"), ("c", None, "r"), (None, 9, "n"), (None, 7, "m")], key=str)
-    with pytest.raises(Exception, match="several source rows"):
-        upsert(t, s.unionByName(s), ["k"], broadcast_rows=broadcast_rows).collect()
+
+
+def test_older_versions_never_overwrite(spark):
+    schema = "k string, v bigint, w string"
+    t = spark.createDataFrame([("a", 5, "x"), ("b", 5, "y"), ("c", None, "z"), ("d", 5, "same")], schema)
+    s = spark.createDataFrame([("a", 4, "old"), ("b", 6, "new"), ("c", 1, "first"), ("d", 5, "same")], schema)
+    out = upsert(t, s, ["k"], version="v", same_version_must_agree=True)
+    assert sorted(map(tuple, out.collect())) == [("a", 5, "x"), ("b", 6, "new"), ("c", 1, "first"), ("d", 5, "same")]
+    other = spark.createDataFrame([("d", 5, "other")], schema)
+    assert ("d", 5, "other") in [tuple(r) for r in upsert(t, other, ["k"], version="v").collect()]
+    with pytest.raises(Exception, match="two different rows"):
+        upsert(t, other, ["k"], version="v", same_version_must_agree=True).collect()
