@@ -41,7 +41,7 @@ def _first_run_counts(sf, spec, table_sql_name):
 
 def test_feed_load_audit_counts(spark, sf):
     audit = runs.feed_load_audit(spark, sf).collect()
-    got = {spec.history_table: Counter(r.rows_inserted for r in audit if r.table == spec.history_table) for spec in FEEDS}
+    got = {spec.history_table: Counter(r.rows_inserted for r in audit if r.table == spec.history_table.removesuffix("_history")) for spec in FEEDS}
     names = {"bike_status_history": "bike", "station_status_history": "station_status",
              "station_information_history": "station_information", "pricing_plan_history": "pricing",
              "vehicle_type_history": "vehicle"}
