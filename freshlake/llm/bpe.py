@@ -20,19 +20,25 @@ import hashlib
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 #: Fragments whose tokens a worker keeps; about 80 MB.
 KEPT_FRAGMENTS = 250_000
 
+#: Token ids that a worker hands over at once, or those of one text.
+TOKENS_AT_ONCE = 500_000
+
 #: Steps for which splitting into words takes one regular expression in texts of printable Latin-1
 #: characters; other texts and other tokenizers go through the library's own steps.
 _LOWER_CASE = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
@@ -130,13 +136,23 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """All rows and columns of ``docs`` with a column ``token_ids`` (array of int) for ``text``; a
     column of that name is replaced."""
     sent, name = _read(docs.sparkSession, tokenizer_file)
+    kept = [c for c in docs.columns if c != "token_ids"]
 
-    @F.pandas_udf("array<int>")
-    def ids(raw: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(sent.value, name)
-        return pd.Series([np.array(encoder.encode(x)[1].split(), np.int32) for x in raw])
-
-    return docs.withColumn("token_ids", ids(F.col("text").cast("binary")))
+        for batch in batches:
+            ids, start, tokens = [], 0, 0
+            for row, text in enumerate(batch.column("text"), 1):
+                ids.append(np.array(encoder.encode((text.as_py() or "").encode())[1].split(), np.int32))
+                tokens += len(ids[-1])
+                if row == len(batch) or tokens > TOKENS_AT_ONCE:
+                    ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
+                    column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+                    yield pa.RecordBatch.from_arrays([*batch.slice(start, len(ids)).select(kept).columns, column], [*kept, "token_ids"])
+                    ids, start, tokens = [], row, 0
+
+    schema = StructType([*docs.select(*kept).schema.fields, StructField("token_ids", ArrayType(IntegerType()))])
+    return docs.select(*kept).mapInArrow(encode, schema)
 
 
 def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
