@@ -1,16 +1,17 @@
 """Scoring texts with an n-gram language model held in a log-frequency Bloom filter.
 
-Words and word pairs of the training texts are counted, and those that make up at least one part in
-``1 / LEAST_SHARE`` of the corpus go into the model: at most that many of each length can exist, so the
-model's size has a fixed bound however large the corpus is, and the rule is the same at every size.
-Counts are quantised to powers of two. An n-gram of level q is put into one Bloom filter q times,
-as (n-gram, 1) to (n-gram, q); a worker reads a count back by probing (n-gram, 1), (n-gram, 2) and so on
+All words and word pairs of the training texts are counted and go into the model, however rare they
+are, so the model grows with the corpus. It is split by n-gram hash into shards of bounded size, and no
+worker ever needs more than one of them: texts are gathered into chunks, each chunk asks every shard
+about its distinct n-grams that belong there, and the answers come back to the chunk.
+
+Counts are quantised to powers of two. An n-gram of level q is put into its shard's Bloom filter q times,
+as (n-gram, 1) to (n-gram, q); a count is read back by probing (n-gram, 1), (n-gram, 2) and so on
 until one is absent. A pair's probability is interpolated with that of its second word, and that
 with an even share for words the model doesn't hold.
 
-Beside the model's score, every text gets an exact add-one unigram score. Exact counts of frequent
-words are sent to the workers under the same bound; the few other words of each text are looked up
-with a join.
+Beside the model's score, every text gets an exact add-one unigram score. The shards return the exact
+counts of words for it.
 
 Tokens are words with A to Z lower-cased, and one end mark per text. They are told apart by 64-bit
 hash. Null, empty and blank texts consist of the end mark. Repeated rows are scored, and counted in
@@ -31,8 +32,6 @@ from xxhash import xxh64_intdigest
 from freshlake.llm.text import lowered_words
 from freshlake.session import stored
 
-LEAST_SHARE = 2.0**-22
-
 #: Weight of the pair model against the word model, and of the word model against even shares.
 PAIR_WEIGHT = 0.4
 WORD_WEIGHT = 0.95
@@ -41,12 +40,12 @@ WORD_WEIGHT = 0.95
 BITS_PER_ENTRY = 12
 PROBES = 5
 
+#: Tokens of a chunk of texts, and tokens of all texts for each shard; they bound a worker's memory.
+CHUNK_TOKENS, SHARD_TOKENS = 500_000, 1_000_000
+
 _SEED = 42
 _END = xxh64_intdigest(b"", _SEED)  # no word is empty
 
-#: Words handled together when counting and when scoring; bounds a worker's memory.
-_COUNTED_AT_ONCE, _SCORED_AT_ONCE = 1_000_000, 100_000
-
 
 def _mix(x: np.ndarray) -> np.ndarray:
     """Scrambles 64-bit numbers (the finaliser of the SplitMix64 generator)."""
@@ -87,20 +86,59 @@ def _in_parts(column: pa.Array, words: int) -> Iterator[list[bytes | None]]:
         yield part
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of words (length 1) and pairs (length 2)."""
+def _packed(numbers: np.ndarray, kind: type) -> bytes:
+    """Numbers as all their first bytes, then all second bytes and so on; small ones compress well."""
+    return numbers.astype(kind).view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def _unpacked(raw: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+_CHUNK = "trained array<boolean>, sizes array<long>, words binary, tokens binary"
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks of texts: hashes of the distinct words, and each token's place among them."""
     for batch in batches:
-        for texts in _in_parts(batch.column(0), _COUNTED_AT_ONCE):
+        start = 0
+        for texts in _in_parts(batch.column("text"), CHUNK_TOKENS):
             tokens, sizes = _tokens(texts)
-            for length, grams in ((1, tokens), (2, _pairs(tokens, sizes))):
-                gram, n = np.unique(grams, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(gram), length, np.int8)), pa.array(gram.view(np.int64)), pa.array(n)], ["length", "gram", "n"])
+            words, at = np.unique(tokens, return_inverse=True)
+            lists = [batch.column("document").slice(start, len(texts)), batch.column("trained").slice(start, len(texts)), pa.array(sizes)]
+            columns = [pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), x) for x in lists]
+            columns += [pa.array([x], pa.binary()) for x in (words.tobytes(), _packed(at, np.uint32))]
+            start += len(texts)
+            yield pa.RecordBatch.from_arrays(columns, ["documents", "trained", "sizes", "words", "tokens"])
+
+
+def _chunk_tokens(words: bytes, tokens: bytes) -> np.ndarray:
+    return np.frombuffer(words, np.uint64)[_unpacked(tokens, np.uint32)]
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
-    """Rows (length, gram, n) for all words and pairs of ``text``."""
-    partial = texts.select(F.col("text").cast("binary")).mapInArrow(_count_grams, "length byte, gram long, n long")
-    return partial.groupBy("length", "gram").agg(F.sum("n").alias("n"))
+_QUESTIONS = "shard long, chunk long, length byte, grams binary, n binary"
+
+
+def _ask(shards: int):
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The distinct words (length 1) and pairs (length 2) of each chunk by shard, in order of their
+        hashes, with their counts in training texts. A shard holds one range of hashes."""
+        for batch in batches:
+            for i in range(batch.num_rows):
+                chunk, trained, sizes, words, tokens = (batch.column(c)[i] for c in ("chunk", "trained", "sizes", "words", "tokens"))
+                tokens, sizes = _chunk_tokens(words.as_py(), tokens.as_py()), sizes.values.to_numpy()
+                counted = np.repeat(trained.values.to_numpy(zero_copy_only=False), sizes)
+                for length, grams in ((1, tokens), (2, _pairs(tokens, sizes))):
+                    gram, at = np.unique(grams, return_inverse=True)
+                    n = np.bincount(at, counted)
+                    shard, first = np.unique((gram >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), return_index=True)
+                    parts = list(zip(first, [*first[1:], len(gram)], strict=True))
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(shard.astype(np.int64)), pa.array([chunk.as_py()] * len(shard), pa.int64()), pa.array([length] * len(shard), pa.int8()),
+                        pa.array([gram[a:b].tobytes() for a, b in parts], pa.binary()), pa.array([_packed(n[a:b], np.uint32) for a, b in parts], pa.binary()),
+                    ], ["shard", "chunk", "length", "grams", "n"])
+
+    return ask
 
 
 def _places(grams: np.ndarray, level: int, bits: int) -> np.ndarray:
@@ -110,130 +148,127 @@ def _places(grams: np.ndarray, level: int, bits: int) -> np.ndarray:
     return np.stack([(a + np.uint64(i) * step) & np.uint64(bits - 1) for i in range(PROBES)])
 
 
-def _levels(n: np.ndarray, least: float) -> np.ndarray:
-    return np.floor(np.log2(n / least)).astype(int) + 1
+@dataclass
+class Filter:
+    """Log-frequency Bloom filter over the n-grams of one shard."""
 
+    words: np.ndarray  #: the filter's bits, 64 in each
 
-def _fill(bits: int, least: float):
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The filter's 64-bit words that this partition's n-grams set."""
+    @classmethod
+    def of(cls, grams: np.ndarray, n: np.ndarray) -> Filter:
+        """Holds each of ``grams`` with its count, which is 1 or more."""
+        levels = np.frexp(n)[1]  # 1 for 1, 2 for 2 and 3, 3 for 4 to 7
+        bits = 1 << max(10, (BITS_PER_ENTRY * int(levels.sum()) - 1).bit_length())
         words = np.zeros(bits // 64, np.uint64)
-        for batch in batches:
-            grams = batch.column("gram").to_numpy(zero_copy_only=False).view(np.uint64)
-            levels = _levels(batch.column("n").to_numpy(zero_copy_only=False), least)
-            for level in range(1, int(levels.max(initial=0)) + 1):
-                places = _places(grams[levels >= level], level, bits).ravel()
-                np.bitwise_or.at(words, places >> np.uint64(6), np.uint64(1) << (places & np.uint64(63)))
-        used = np.flatnonzero(words)
-        for part in np.array_split(used, len(used) // 100_000 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(words[part].view(np.int64))], ["word", "bits"])
-
-    return fill
-
-
-@dataclass
-class Model:
-    """What workers need for scoring; all parts are bounded by ``LEAST_SHARE``."""
-
-    filter: np.ndarray
-    least: float  #: count at which level 1 begins
-    n_tokens: int
-    n_words: int
-    known: np.ndarray  #: hashes of frequent words, sorted, and their exact counts
-    counts: np.ndarray
-
-    def estimate(self, grams: np.ndarray) -> np.ndarray:
-        """Counts of n-grams as the filter holds them: the middle of their level, or 0."""
-        level, asked, bits = np.zeros(len(grams)), np.arange(len(grams)), 64 * len(self.filter)
+        for level in range(1, int(levels.max(initial=0)) + 1):
+            places = _places(grams[levels >= level], level, bits).ravel()
+            np.bitwise_or.at(words, places >> np.uint64(6), np.uint64(1) << (places & np.uint64(63)))
+        return cls(words)
+
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """Levels of n-grams as the filter holds them; 0 for absent ones."""
+        level, asked, bits = np.zeros(len(grams), np.uint8), np.arange(len(grams)), 64 * len(self.words)
         probe = 0
         while len(asked):
             probe += 1
             places = _places(grams[asked], probe, bits)
-            present = np.all(self.filter[places >> np.uint64(6)] >> (places & np.uint64(63)) & np.uint64(1), axis=0)
+            present = np.all(self.words[places >> np.uint64(6)] >> (places & np.uint64(63)) & np.uint64(1), axis=0)
             asked = asked[present]
             level[asked] = probe
-        return np.where(level > 0, self.least * 1.4 * 2.0 ** (level - 1), 0.0)
-
-    def log_probabilities(self, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        distinct, at = np.unique(tokens, return_inverse=True)
-        words = self.estimate(distinct)[at]
-        before = np.roll(words, 1)
-        before[np.cumsum(sizes) - sizes] = self.estimate(np.array([_END], np.uint64))[0]
-        pairs = np.minimum(self.estimate(_pairs(tokens, sizes)), np.minimum(words, before))
-        word = WORD_WEIGHT * np.minimum(words / max(self.n_tokens, 1), 1) + (1 - WORD_WEIGHT) / (self.n_words + 1)
-        follows = np.divide(pairs, before, out=np.zeros(len(pairs)), where=before > 0)
-        return np.log10(PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * word)
-
-    def exact_counts(self, tokens: np.ndarray) -> np.ndarray:
-        """Counts of frequent words; 0 for all others."""
-        if not len(self.known):
-            return np.zeros(len(tokens), np.int64)
-        at = np.minimum(np.searchsorted(self.known, tokens), len(self.known) - 1)
-        return np.where(self.known[at] == tokens, self.counts[at], 0)
-
-
-def fit(counts: DataFrame) -> Model:
-    """Builds the model from ``count_grams``. What comes to the driver is bounded by ``LEAST_SHARE``."""
-    total = counts.where("length = 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(1.0, total[0] * LEAST_SHARE)
-    frequent = counts.where(F.col("n") >= least)
-    entries = frequent.agg(F.sum(F.floor(F.log2(F.col("n") / least)) + 1)).first()[0] or 0
-    bits = 1 << max(16, (BITS_PER_ENTRY * int(entries) - 1).bit_length())
-    set_bits = frequent.select("gram", "n").repartition(8).mapInArrow(_fill(bits, least), "word long, bits long")
-    filled = set_bits.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    words = np.zeros(bits // 64, np.uint64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
-    exact = frequent.where("length = 1").select("gram", "n").toArrow()
-    known, n = exact["gram"].to_numpy().view(np.uint64), exact["n"].to_numpy()
-    order = np.argsort(known)
-    return Model(words, least, int(total[0]), int(total[1]), known[order], n[order])
-
-
-_SCORES = "n_tokens long, score double, n_frequent long, frequent_sum double, rare array<long>"
-
-
-def _score(sent):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model: Model = sent.value
-        for batch in batches:
-            start = 0
-            for texts in _in_parts(batch.column("text"), _SCORED_AT_ONCE):
-                tokens, sizes = _tokens(texts)
-                first = np.cumsum(sizes) - sizes
-                exact = model.exact_counts(tokens)
-                rare = exact == 0
-                ends = np.concatenate([[0], np.cumsum(np.add.reduceat(rare.astype(np.int64), first))])
-                columns = [
-                    batch.column("document").slice(start, len(texts)),
-                    batch.column("row").slice(start, len(texts)),
-                    pa.array(sizes),
-                    pa.array(np.add.reduceat(model.log_probabilities(tokens, sizes), first)),
-                    pa.array(np.add.reduceat((~rare).astype(np.int64), first)),
-                    pa.array(np.add.reduceat(np.log10(exact + 1.0), first)),
-                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(tokens[rare].view(np.int64))),
-                ]
-                start += len(texts)
-                yield pa.RecordBatch.from_arrays(columns, ["document", "row", "n_tokens", "score", "n_frequent", "frequent_sum", "rare"])
+        return level
+
+
+def estimated(levels: np.ndarray) -> np.ndarray:
+    """Counts for levels: the middle of each, or 0."""
+    return np.where(levels > 0, 1.4 * 2.0 ** (levels.astype(float) - 1), 0.0)
+
+
+_ANSWERS = "shard long, chunk long, length byte, levels binary, counts binary, new_words long"
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """Builds one shard from the counts of all chunks and answers each chunk: levels of its n-grams, and
+    exact counts of its words. ``new_words`` adds up to the number of different training words."""
+    pieces = [np.frombuffer(x, np.uint64) for x in asked["grams"].to_pylist()]
+    n = np.concatenate([_unpacked(x, np.uint32) for x in asked["n"].to_pylist()])
+    distinct, at = np.unique(np.concatenate(pieces), return_inverse=True)
+    total = np.bincount(at, n)
+    known = total > 0
+    levels = Filter.of(distinct[known], total[known]).levels(distinct)
+    is_word, levels_out, counts_out, new_words, start = np.zeros(len(distinct), bool), [], [], np.zeros(len(pieces), np.int64), 0
+    for length, piece in zip(asked["length"].to_pylist(), pieces, strict=True):
+        own = at[start : start + len(piece)]
+        start += len(piece)
+        levels_out.append(levels[own].tobytes())
+        counts_out.append(_packed(total[own], np.uint64) if length == 1 else b"")
+        if length == 1:
+            is_word[own] = True
+    new_words[0] = np.count_nonzero(is_word & known)
+    return pa.table({
+        "shard": asked["shard"], "chunk": asked["chunk"], "length": asked["length"],
+        "levels": pa.array(levels_out, pa.binary()), "counts": pa.array(counts_out, pa.binary()), "new_words": pa.array(new_words)})
+
+
+def log_probabilities(tokens: np.ndarray, sizes: np.ndarray, word_levels: np.ndarray, pair_levels: np.ndarray, n_tokens: int, n_words: int) -> np.ndarray:
+    """The model's log10 probability of each token, from the levels of the distinct words and pairs in
+    order of their hashes."""
+    distinct, at = np.unique(tokens, return_inverse=True)
+    held = estimated(word_levels)
+    words = held[at]
+    before = np.roll(words, 1)
+    before[np.cumsum(sizes) - sizes] = held[np.searchsorted(distinct, np.uint64(_END))]
+    pairs = estimated(pair_levels)[np.unique(_pairs(tokens, sizes), return_inverse=True)[1]]
+    pairs = np.minimum(pairs, np.minimum(words, before))
+    word = WORD_WEIGHT * np.minimum(words / max(n_tokens, 1), 1) + (1 - WORD_WEIGHT) / (n_words + 1)
+    follows = np.divide(pairs, before, out=np.zeros(len(pairs)), where=before > 0)
+    return np.log10(PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * word)
+
+
+def _score(n_tokens: int, n_words: int):
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        """Scores of a chunk's texts from what the shards answered."""
+        row = chunk.combine_chunks().to_batches()[0]
+        sizes = row.column("sizes")[0].values.to_numpy()
+        tokens = _chunk_tokens(row.column("words")[0].as_py(), row.column("tokens")[0].as_py())
+        answers = answers.sort_by("shard")
+        length, levels = answers["length"].to_pylist(), answers["levels"].to_pylist()
+        word_levels, pair_levels = (np.frombuffer(b"".join(x for k, x in zip(length, levels, strict=True) if k == wanted), np.uint8) for wanted in (1, 2))
+        counts = np.concatenate([_unpacked(x, np.uint64) for x in answers["counts"].to_pylist()])
+        exact = counts[_unpacked(row.column("tokens")[0].as_py(), np.uint32)]
+        first = np.cumsum(sizes) - sizes
+        base = np.log10(exact + 1.0) - np.log10(n_tokens + n_words + 1)
+        return pa.table({
+            "document": row.column("documents")[0].values,
+            "n_tokens": pa.array(sizes),
+            "n_known": pa.array(np.add.reduceat((exact > 0).astype(np.int64), first)),
+            "train_tokens": pa.array(np.full(len(sizes), n_tokens)),
+            "base_score": pa.array(np.add.reduceat(base, first)),
+            "score": pa.array(np.add.reduceat(log_probabilities(tokens, sizes, word_levels, pair_levels, n_tokens, n_words), first))})
 
     return score
 
 
-def score_texts(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
-    """Scores the ``text`` of every row: ``n_tokens``, ``n_known`` (tokens met in training),
-    ``base_score`` (exact, add-one unigrams) and ``score`` (the model's), both log10. The other
+def score_texts(docs: DataFrame, trained: Column) -> DataFrame:
+    """Scores the ``text`` of every row with a model of the rows for which ``trained`` is true:
+    ``n_tokens``, ``n_known`` (tokens met in training), ``train_tokens`` (all tokens of the training
+    texts), ``base_score`` (exact, add-one unigrams) and ``score`` (the model's), both log10. The other
     columns come back inside the struct ``document``."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)
     others = F.struct(*[F.col(c) for c in docs.columns if c != "text"])
-    rows = docs.select(others.alias("document"), F.monotonically_increasing_id().alias("row"), F.col("text").cast("binary").alias("text"))
-    schema = f"document {rows.schema['document'].dataType.simpleString()}, row long, {_SCORES}"
-    scored = stored(rows.mapInArrow(_score(sent), schema), "scored-texts")  # row numbers are fixed from here on
-    seldom = counts.where((F.col("length") == 1) & (F.col("n") < model.least)).select("gram", "n")
-    rare = scored.select("row", F.explode("rare").alias("gram")).join(seldom, "gram")
-    rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_sum"))
-    known = F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))
-    even = float(np.log10(model.n_tokens + model.n_words + 1))
-    base = F.col("frequent_sum") + F.coalesce("rare_sum", F.lit(0.0)) - F.col("n_tokens") * F.lit(even)
-    return scored.join(rare, "row", "left").select("document", "n_tokens", known.alias("n_known"), base.alias("base_score"), "score")
+    rows = docs.select(others.alias("document"), trained.alias("trained"), F.col("text").cast("binary").alias("text"))
+    document = rows.schema["document"].dataType.simpleString()
+    chunks = rows.mapInArrow(_gather, f"documents array<{document}>, {_CHUNK}")
+    chunks = stored(chunks.withColumn("chunk", F.monotonically_increasing_id()), "text-chunks")  # chunk numbers are fixed from here on
+
+    total = lambda sizes: F.coalesce(F.sum(F.aggregate(sizes, F.lit(0).cast("long"), lambda a, x: a + x)), F.lit(0))
+    counted = F.transform(F.arrays_zip("trained", "sizes"), lambda x: F.when(x["trained"], x["sizes"]).otherwise(F.lit(0).cast("long")))
+    n_all, n_tokens = chunks.agg(total(F.col("sizes")), total(counted)).first()
+    asked = chunks.drop("documents").mapInArrow(_ask(n_all // SHARD_TOKENS + 1), _QUESTIONS)
+    answers = stored(asked.groupBy("shard").applyInArrow(_answer, _ANSWERS), "gram-answers")
+    n_words = answers.agg(F.coalesce(F.sum("new_words"), F.lit(0))).first()[0]
+
+    schema = f"document {document}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    both = chunks.groupBy("chunk").cogroup(answers.drop("new_words").groupBy("chunk"))
+    return both.applyInArrow(_score(n_tokens, n_words), schema)
 
 
 #: Documents are dealt into folds by a checksum of their id; one fold is left out of training.
@@ -247,7 +282,5 @@ def is_held_out(doc_id: Column) -> Column:
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model scores of every document of the ``documents`` table, held-out ones included."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", is_held_out(F.col("doc_id")).alias("held_out"))
-    counts = stored(count_grams(docs.where("NOT held_out")), "gram-counts")
-    model = fit(counts)
-    scored = score_texts(docs, counts, model).select("document.*", "n_tokens", "n_known", "base_score", "score")
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    scored = score_texts(docs, ~F.col("held_out"))
+    return scored.select("document.doc_id", "document.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -3,7 +3,9 @@ import random
 from collections import Counter
 from zlib import crc32
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from freshlake.llm import ngram_scores as ns
 
@@ -56,20 +58,34 @@ def test_base_scores_equal_plain_counts(spark, scored):
     assert all(r.score < 0 for r in rows)
 
 
-def test_rare_words_are_looked_up_exactly(spark, scored, monkeypatch):
-    monkeypatch.setattr(ns, "LEAST_SHARE", 1 / 500)  # now most words are too rare for the model
-    check_base(spark, scored)
-
-
-def test_filter_returns_the_level_of_each_count(spark):
-    rows = [(1, 10 * i + 1, 1 + i % 40) for i in range(2000)]
-    counts = spark.createDataFrame(rows, "length byte, gram long, n long")
-    model = ns.fit(counts)
-    import numpy as np
-    got = model.estimate(np.array([r[1] for r in rows], np.uint64))
-    want = np.array([1.4 * 2 ** math.floor(math.log2(r[2])) for r in rows])
+def test_scores_do_not_depend_on_shards_and_chunks(spark, scored, monkeypatch):
+    key = lambda r: (str(r.doc_id), r.n_tokens, round(r.base_score, 6))
+    whole = sorted(check_base(spark, scored), key=key)
+    monkeypatch.setattr(ns, "SHARD_TOKENS", 500)
+    monkeypatch.setattr(ns, "BITS_PER_ENTRY", 60)  # hardly any absent n-gram seems present
+    many = sorted(check_base(spark, scored), key=key)
+    assert sum(abs(a.score - b.score) < 1e-9 for a, b in zip(whole, many, strict=True)) > 0.5 * len(whole)
+    assert sum(r.score for r in many) == pytest.approx(sum(r.score for r in whole), rel=0.01)
+
+
+def test_rare_words_and_pairs_count_in_a_large_corpus(spark, tmp_path):
+    """Nine million training tokens, and two words that occur once in them."""
+    held = [i for i in range(1000) if crc32(str(i).encode()) % 7 == 2]
+    trained = [i for i in range(1000) if i not in held]
+    texts = spark.createDataFrame([(i,) for i in trained[1:91]], "doc_id long").withColumn("text", F.repeat(F.lit("often "), 100_000))
+    few = [(trained[0], "seldom met"), (held[0], "seldom met"), (held[1], "met seldom"), (held[2], "never seen")]
+    texts.union(spark.createDataFrame(few, "doc_id long, text string")).write.parquet(str(tmp_path / "documents.parquet"))
+    score = {r.doc_id: r.score for r in ns.document_scores(spark, str(tmp_path)).where("held_out").collect()}
+    assert score[held[0]] > score[held[1]] + 1 > score[held[2]] + 1
+
+
+def test_filter_returns_the_level_of_each_count():
+    grams, n = np.arange(1, 20_001, 10, dtype=np.uint64), 1 + np.arange(2000) % 40
+    held = ns.Filter.of(grams, n)
+    got = ns.estimated(held.levels(grams))
+    want = np.array([1.4 * 2 ** math.floor(math.log2(x)) for x in n])
     assert (got >= want - 1e-9).all() and (got != want).mean() < 0.03
-    assert (model.estimate(np.arange(10**6, 10**6 + 5000, dtype=np.uint64) * np.uint64(10)) > 0).mean() < 0.03
+    assert (held.levels(np.arange(10**6, 10**6 + 5000, dtype=np.uint64) * np.uint64(10)) > 0).mean() < 0.03
 
 
 def test_empty_table(spark, tmp_path):
