@@ -15,6 +15,10 @@ never overlap. Null and empty texts have no spans; repeated rows give the same s
 The patterns are written so that no text takes quadratic time: a run of word characters or digits
 is tried from its first character only, and repeated groups are possessive, which also keeps the
 matcher's stack flat.
+
+Bank accounts and short cards may be followed, or cards also preceded, by further capitals or digits: a
+bank code, an expiry date. Their patterns look ahead over the longest span that could begin at a place, and
+the checksum tells which of its possible ends is right.
 """
 
 from __future__ import annotations
@@ -38,6 +42,7 @@ class Kind:
     hint: str  #: what a text must contain for the pattern to have a chance
     score: float  #: of a confirmed span without context words
     context: str = ""  #: pattern of words that raise the score by CONTEXT_BONUS
+    looks_ahead: bool = False  #: the pattern's first group, not its match, holds the span and one character more
 
 
 CONTEXT_BONUS = 0.4
@@ -51,11 +56,19 @@ KINDS = (
 )
 
 MORE_KINDS = (
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+\b", "", 0.9, r"(?i)\b(?:iban|account|bank|konto|compte|cuenta)\b"),
-    Kind("short_card", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,}+", "", 0.5, r"(?i)\b(?:card|credit|debit|visa|amex|karte|carte|tarjeta)\b"),
+    Kind("iban", r"(?s)\b(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+.?))[A-Z]", "", 0.9, r"(?i)\b(?:iban|account|bank|konto|compte|cuenta)\b", True),
+    Kind("short_card", r"(?s)(?<![0-9])(?=([0-9](?:[ -]?[0-9]){12,14}+.?))[0-9]", "", 0.5, r"(?i)\b(?:card|credit|debit|visa|amex|karte|carte|tarjeta)\b", True),
     Kind("local_phone", r"(?<![0-9+])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])", "", 0.5, r"(?i)\b(?:phone|tel|call|mobile|fax|telefon|téléphone|teléfono)\b"),
 )
 
+#: Countries by the length of their bank accounts (IBAN). Accounts of others may have any length.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
 
 def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
@@ -83,12 +96,36 @@ def _is_valid(kind: str, match: Column) -> Column:
     if kind == "card":
         return F.length(digits).between(16, 19) & _luhn(digits)
     if kind == "short_card":
-        return F.length(digits).between(13, 15) & _luhn(digits)
+        return _luhn(digits)
     if kind == "phone":
         return F.length(digits).between(8, 15)
     return _mod97(match) if kind == "iban" else F.lit(True)
 
 
+def _confirmed(kind: str, ahead: Column) -> Column:
+    """The longest valid span that ``ahead`` begins with and that ends with a word or number; empty if none does."""
+    if kind == "iban":
+        country = F.substr(ahead, F.lit(1), F.lit(2))
+        fixed = {n: country.isin(names.split()) for n, names in IBAN_COUNTRIES.items()}
+        other = ~country.isin(" ".join(IBAN_COUNTRIES.values()).split())
+        ends = [(rf"^[A-Z0-9](?: ?[A-Z0-9]){{{n - 1}}}\b", fixed.get(n, F.lit(False)) | other) for n in range(34, 14, -1)]
+    else:
+        ends = [(rf"^[0-9](?:[ -]?[0-9]){{{n - 1}}}(?![0-9])", F.lit(True)) for n in (15, 14, 13)]
+    possible = F.array(*[F.when(fits, F.regexp_extract(ahead, pattern, 0)).otherwise("") for pattern, fits in ends])
+    return F.coalesce(F.get(F.filter(possible, lambda m: (m != "") & _is_valid(kind, m)), F.lit(0)), F.lit(""))
+
+
+def _without_overlaps(matches: Column) -> Column:
+    """Matches in order of their start, without those that begin inside one before."""
+    none = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<match:string,start:int>>").alias("kept"))
+
+    def step(a: Column, m: Column) -> Column:
+        longer = F.struct((m["start"] + F.length(m["match"])).alias("end"), F.array_append(a["kept"], m).alias("kept"))
+        return F.when(m["start"] < a["end"], a).otherwise(longer)
+
+    return F.aggregate(matches, none, step)["kept"]
+
+
 _SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 
@@ -103,10 +140,15 @@ def _spans(text: Column, kind: Kind) -> Column:
         start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
         step = lambda a, x: F.struct((a["at"] + x["gap"] + F.coalesce(x["n"], F.lit(0))).alias("at"), F.array_append(a["starts"], a["at"] + x["gap"]).alias("starts"))
         starts = F.aggregate(lengths, start, step)["starts"]
-        return F.zip_with(both["found"], F.slice(starts, F.lit(1), F.size(both["found"])), lambda m, s: F.struct(m.alias("match"), s.alias("start")))
-
-    matched = F.struct(F.split(text, kind.pattern).alias("between"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("found"))
-    valid = F.filter(let(matched, place), lambda m: _is_valid(kind.name, m["match"]))
+        return F.zip_with(both["shown"], F.slice(starts, F.lit(1), F.size(both["found"])), lambda m, s: F.struct(m.alias("match"), s.alias("start")))
+
+    matches = lambda group: F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(group))
+    matched = let(F.struct(F.split(text, kind.pattern).alias("between"), matches(0).alias("found"), matches(int(kind.looks_ahead)).alias("shown")), place)
+    if kind.looks_ahead:
+        confirmed = F.transform(matched, lambda m: F.struct(_confirmed(kind.name, m["match"]).alias("match"), m["start"].alias("start")))
+        valid = _without_overlaps(F.filter(confirmed, lambda m: m["match"] != ""))
+    else:
+        valid = F.filter(matched, lambda m: _is_valid(kind.name, m["match"]))
 
     def scored(m: Column) -> Column:
         end = m["start"] + F.length(m["match"])

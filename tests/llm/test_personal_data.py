@@ -81,6 +81,24 @@ def test_checksums_and_context_confirm_further_kinds(spark):
     assert [r.s for r in got] == [want for _, want in rows]
 
 
+def test_accounts_and_cards_end_before_further_capitals_and_digits(spark):
+    # Well-known example numbers; none belongs to anyone.
+    rows = [
+        ("DE89370400440532013000 Please pay", "[IBAN] Please pay"),
+        ("DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", "[IBAN] BIC COBADEFFXXX"),
+        ("GB82 WEST 1234 5698 7654 32 DE89370400440532013000 2024", "[IBAN] [IBAN] 2024"),
+        ("DE89370400440532013000Please", "DE89370400440532013000Please"),
+        ("DE89370400440532013000please", "DE89370400440532013000please"),
+        ("card 378282246310005 12/26", "card [SHORT_CARD] 12/26"),
+        ("card 3782 822463 10005 12/26", "card [SHORT_CARD] 12/26"),
+        ("card 4222222222222 12/26", "card [SHORT_CARD] 12/26"),
+        ("amex 12 378282246310005 371449635398431", "amex 12 [SHORT_CARD] [SHORT_CARD]"),
+        ("1 2 3 " * 5_000, "1 2 3 " * 5_000),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "i long, text string")
+    assert [r.text for r in pd.mask_documents(docs).orderBy("i").collect()] == [want for _, want in rows]
+
+
 def test_masking_keeps_rows_columns_and_clean_texts(spark):
     rows = [(1, "mail a@b.com or +1 (309) 555-7741.", 3), (1, "mail a@b.com or +1 (309) 555-7741.", 3), (2, "nothing here", 4), (None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans int")
