@@ -12,8 +12,9 @@ distinct vectors, not over documents, and all sums are exact, so reruns agree.
 
 Defined results: a null or blank text has no words and fails the word-count rule. Null languages
 and sources form groups of their own. Groups with fewer than ``min_rows`` documents are pooled, first
-within their language, then altogether; a pool that is still too small rejects nothing. Repeated
-rows are judged one by one.
+within their language, then altogether; if that pool is still too small, its documents are judged by an
+estimate over all documents. Only where there are fewer than ``min_rows`` in all does none apply.
+Repeated rows are judged one by one.
 """
 
 from __future__ import annotations
@@ -107,7 +108,7 @@ def _vector(stats: Column) -> list[Column]:
 
 
 def _groups(counts: DataFrame, min_rows: int) -> DataFrame:
-    """Which estimate each (lang, source) uses: its own, its language's pool, the common pool or none.
+    """Which estimate each (lang, source) uses: its own, its language's pool, or the common one.
     ``counts`` has one row per (lang, source)."""
     large = F.col("n") >= min_rows
     pooled = counts.withColumn("in_lang", F.sum(F.when(large, 0).otherwise(F.col("n"))).over(Window.partitionBy("lang", large)))
@@ -156,6 +157,11 @@ def fit_peers(stats: DataFrame, min_rows: int = 50, steps: int = 3) -> DataFrame
     groups = _groups(cells.groupBy("lang", "source").agg(F.sum("n").alias("n")), min_rows)
     same = lambda a, b: a["lang"].eqNullSafe(b["lang"]) & a["source"].eqNullSafe(b["source"])
     merged = cells.alias("a").join(groups.alias("b"), same(_of("a"), _of("b"))).groupBy("peers", *FEATURES).agg(F.sum("n").alias("n"))
+    rest = merged.where("peers.level = 0").agg(F.sum("n")).first()[0]
+    if rest and rest < min_rows:  # too few for an estimate of their own
+        common = F.struct(F.lit(0).alias("level"), *[F.lit(None).cast(cells.schema[x].dataType).alias(x) for x in ("lang", "source")])
+        everyone = cells.groupBy(*FEATURES).agg(F.sum("n").alias("n")).withColumn("peers", common)
+        merged = merged.where("peers.level > 0").unionByName(everyone)
     large = merged.groupBy("peers").agg(F.sum("n").alias("rows")).where(F.col("rows") >= min_rows).select("peers")
     cells = stored(merged.join(large, "peers"), "quality-peers")
 

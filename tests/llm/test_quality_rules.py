@@ -54,6 +54,14 @@ def test_outliers_go_and_clean_documents_stay(spark):
     assert qr.quality_verdicts(docs.limit(0)).count() == 0
 
 
+def test_outliers_of_rare_languages_go(spark):
+    """One language has two documents, one of them full of symbols."""
+    rare = [(700, " ".join(f"odd{i}##" for i in range(40)), "yy", "rare", 1), (701, " ".join(f"fair{i}" for i in range(40)), "yy", "rare", 1)]
+    docs = documents(spark)
+    got = {r.doc_id: r.kept for r in qr.quality_verdicts(docs.union(spark.createDataFrame(rare, docs.schema))).collect()}
+    assert not got[700] and got[701] and got[602]
+
+
 def test_estimate_equals_the_moments_of_the_core(spark):
     rng = random.Random(2)
     rows = [("g", *[rng.randint(0, 90) for _ in qr.FEATURES], rng.randint(1, 3)) for _ in range(300)]
