@@ -53,8 +53,12 @@ def _sketches(width: int):
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches):
             sets = [shingle_set(raw.as_py(), width) for raw in part.column("raw")]
+            full = np.array([len(s) > 0 for s in sets])
             codes = pa.array([xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary())
-            keys = pa.array([band_keys(sketch(s, BANDS * BAND_VALUES), BANDS) if len(s) else None for s in sets], pa.list_(pa.int64()))
+            keys = np.zeros((len(sets), BANDS), np.int64)
+            if full.any():
+                keys[full] = band_keys(np.array([sketch(s, BANDS * BAND_VALUES) for s in sets if len(s)]), BANDS)
+            keys = pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), BANDS).cast(pa.list_(pa.int64()))
             columns = [*part.drop_columns(["raw"]).columns, pa.array([len(s) for s in sets], pa.int64()), codes, keys]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "n_shingles", "code", "keys"])
 

@@ -16,6 +16,7 @@ from xxhash import xxh3_64_intdigest
 from freshlake.llm.text import lowered_words
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # 2^64 divided by the golden ratio
+_FACTORS = np.arange(1, 65, dtype=np.uint64) * _STEP | np.uint64(1)  # for hashes of several numbers in order
 _LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
 _EMPTY = np.uint64(2**64 - 1)
@@ -42,8 +43,9 @@ def shingle_set(raw: bytes | None, width: int) -> np.ndarray:
     runs = len(found) - width + 1
     out = np.full(runs, width, np.uint64)
     for k in range(width):
-        out = mix(out * _STEP + hashes[k : k + runs])
-    return np.unique(out)
+        out += hashes[k : k + runs] * _FACTORS[k]
+    out = np.sort(mix(out))
+    return out[np.concatenate([[True], out[1:] != out[:-1]])]
 
 
 def sketch(elements: np.ndarray, size: int) -> np.ndarray:
@@ -60,9 +62,7 @@ def sketch(elements: np.ndarray, size: int) -> np.ndarray:
     return places
 
 
-def band_keys(places: np.ndarray, bands: int) -> np.ndarray:
-    """One key for each of ``bands`` equal parts of a sketch, as signed numbers."""
-    keys = np.arange(bands, dtype=np.uint64)
-    for column in places.reshape(bands, -1).T:
-        keys = mix(keys * _STEP + column)
-    return keys.view(np.int64)
+def band_keys(sketches: np.ndarray, bands: int) -> np.ndarray:
+    """One key for each of ``bands`` equal parts of every sketch (one a row), as signed numbers."""
+    parts = mix(sketches).reshape(len(sketches), bands, -1)
+    return mix((parts * _FACTORS[: parts.shape[2]]).sum(axis=2, dtype=np.uint64)).view(np.int64)
