@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshlake.operators import directory as d
+from freshlake.operators.linkage import similar_names
 from freshlake.operators.metrics import upsert_metrics
 from freshlake.operators.reports import category_report, order_by_total
 from freshlake.plans.jobs import Warehouse, run_directory_load
-from freshlake.session import read_input, scratch_path
+from freshlake.session import read_input, scratch_path, stored
 from freshlake.sources.sinks import read_daily_partitions, read_latest, write_version
 from freshlake.specs import DIRECTORY_COLUMNS, DIRECTORY_SCHEMA
 
@@ -109,6 +110,42 @@ def directory_upsert_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(d.LOAD_DATE, "updated", "inserted", "untouched")
 
 
+def duplicate_candidates(records: DataFrame, least: float = 0.6) -> DataFrame:
+    """Pairs of ids that are probably one place, from accepted ``records``: equal country and state, and names at
+    least ``least`` similar. ``relisted`` tells whether the second id only appeared after the first was gone."""
+    row = F.max_by(F.struct("name", "country", "state"), F.col(d.LOAD_DATE))
+    seen = records.where("id IS NOT NULL").groupBy("id").agg(row.alias("r"), F.min(d.LOAD_DATE).alias("since"), F.max(d.LOAD_DATE).alias("until"))
+    listings = stored(seen.select("id", "r.*", "since", "until"), "listings")
+    side = lambda s: listings.select(*[F.col(c).alias(f"{c}_{s}") for c in ("id", "name", "since", "until")])
+    pairs = similar_names(listings, ["country", "state"], least).join(side("a"), "id_a").join(side("b"), "id_b")
+    one, other = ([F.col(f"{c}_{s}").alias(c) for c in ("id", "name", "since", "until")] for s in "ab")
+    in_order = F.col("since_a") <= F.col("since_b")  # id_a is the lower id
+    first, second = F.when(in_order, F.struct(*one)).otherwise(F.struct(*other)), F.when(in_order, F.struct(*other)).otherwise(F.struct(*one))
+    pairs = pairs.select(first.alias("first"), second.alias("second"), "similarity")
+    return pairs.select(F.col("first.id").alias("first_id"), F.col("second.id").alias("second_id"), F.col("first.name").alias("first_name"),
+                        F.col("second.name").alias("second_name"), "similarity", (F.col("first.until") < F.col("second.since")).alias("relisted"))
+
+
+def listing_duplicate_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings that are probably one place under two ids, for review."""
+    return duplicate_candidates(d.accepted_records(_listing(spark, tables_dir)))
+
+
+def region_report(records: DataFrame) -> DataFrame:
+    """Listings by country, state and city, with subtotals for each level and a grand total. ``level`` tells a
+    subtotal from a missing value; ``located`` counts listings with a position, ``types`` the different types."""
+    located = F.count(F.when((F.col("latitude") != 0) & (F.col("longitude") != 0), 1))
+    totals = records.rollup("country", "state", "city").agg(
+        F.grouping_id().alias("g"), F.count("*").alias("listings"), located.alias("located"), F.countDistinct("brewery_type").alias("types"))
+    level = F.element_at(F.create_map(*[F.lit(x) for x in (0, "city", 1, "state", 3, "country", 7, "all")]), F.col("g").cast("int"))
+    return totals.where("listings > 0").select(level.alias("level"), "country", "state", "city", "listings", "located", "types")
+
+
+def directory_region_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings of the latest accepted load by region."""
+    return region_report(d.latest_load_rows(d.accepted_records(_listing(spark, tables_dir))))
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the landed tables registered as views), used by the tests.
 # ---------------------------------------------------------------------------------------------
@@ -194,3 +231,28 @@ prev AS (
 SELECT * FROM prev
 WHERE previous_date IS NOT NULL AND (old_type IS DISTINCT FROM new_type OR old_name IS DISTINCT FROM new_name)
 """
+
+LISTING_DUPLICATE_CANDIDATES_SQL = f"""
+WITH accepted AS (SELECT * FROM ({ACCEPTED_LISTING_SQL}) WHERE id IS NOT NULL),
+seen AS (SELECT id, max_by({{'name': name, 'country': country, 'state': state}}, date_ref_carga) AS r,
+                min(date_ref_carga) AS since, max(date_ref_carga) AS until FROM accepted GROUP BY id),
+plain AS (SELECT id, r.name AS name, r.country AS country, r.state AS state, since, until,
+                 trim(regexp_replace(lower(r.name), '[ \t]+', ' ', 'g')) AS p FROM seen),
+named AS (SELECT *, list_distinct(list_transform(range(1, length(p) - 1), lambda i: p[i:i+2])) AS pieces
+          FROM plain WHERE length(p) >= 3 AND country IS NOT NULL AND state IS NOT NULL),
+pairs AS (SELECT a.id AS first_id, b.id AS second_id, a.name AS first_name, b.name AS second_name,
+                 len(list_intersect(a.pieces, b.pieces)) AS shared, len(a.pieces) + len(b.pieces) AS pieces, a.until < b.since AS relisted
+          FROM named a JOIN named b ON a.country = b.country AND a.state = b.state AND a.id <> b.id
+           AND (a.since < b.since OR a.since = b.since AND a.id < b.id))
+SELECT first_id, second_id, first_name, second_name, shared / (pieces - shared) AS similarity, relisted
+FROM pairs WHERE shared / (pieces - shared) >= 0.6
+"""
+
+DIRECTORY_REGION_REPORT_SQL = f"""
+WITH accepted AS ({ACCEPTED_LISTING_SQL}),
+latest AS (SELECT * FROM accepted WHERE date_ref_carga = (SELECT max(date_ref_carga) FROM accepted))
+SELECT CASE GROUPING(country, state, city) WHEN 0 THEN 'city' WHEN 1 THEN 'state' WHEN 3 THEN 'country' ELSE 'all' END AS level,
+       country, state, city, count(*) AS listings,
+       count(*) FILTER (WHERE latitude <> 0 AND longitude <> 0) AS located, count(DISTINCT brewery_type) AS types
+FROM latest GROUP BY ROLLUP (country, state, city) HAVING count(*) > 0
+"""
