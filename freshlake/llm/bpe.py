@@ -20,7 +20,7 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -29,15 +29,11 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-#: Fragments whose tokens a worker keeps; about 80 MB.
-KEPT_FRAGMENTS = 250_000
-
-#: Token ids that a worker hands over at once, or those of one text.
-TOKENS_AT_ONCE = 500_000
+#: Fragments whose tokens a worker keeps, and the bytes of the longest of them: about 40 MB of ids, or 100 MB of texts.
+KEPT_FRAGMENTS, KEPT_BYTES = 250_000, 64
 
 #: Steps for which splitting into words takes one regular expression in texts of printable Latin-1
 #: characters; other texts and other tokenizers go through the library's own steps.
@@ -50,6 +46,13 @@ _OTHER_BYTES = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172
 _BYTE_SYMBOLS = {b: 256 + n for n, b in enumerate(_OTHER_BYTES)}
 
 
+def _tokenize(model: BPE, kept: int) -> Callable[[str], list[tuple[int, str]]]:
+    """Tokens (id and text) of a piece; those of the latest short pieces are kept."""
+    tokens = lambda piece: [(t.id, t.value) for t in model.tokenize(piece)]
+    short = lru_cache(kept)(tokens)
+    return lambda piece: short(piece) if len(piece) <= KEPT_BYTES else tokens(piece)
+
+
 class FragmentEncoder:
     """Encodes texts fragment by fragment with the vocabulary of one tokenizer file."""
 
@@ -68,9 +71,9 @@ class FragmentEncoder:
         special = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items()}
         self._special = special
         self._special_names = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        self._kept: dict[bytes, tuple[int, str, str]] = {}
-        self._inner_tokens = lru_cache(20_000)(lambda piece: [(t.id, t.value) for t in self._inner.tokenize(piece)])
-        self._last_tokens = lru_cache(50_000)(lambda piece: [(t.id, t.value) for t in self._last.tokenize(piece)])
+        self._kept_texts: dict[bytes, tuple[int, str, str]] = {}
+        self._kept_ids: dict[bytes, bytes] = {}
+        self._inner_tokens, self._last_tokens = _tokenize(self._inner, 20_000), _tokenize(self._last, 50_000)
 
     def _words(self, text: str) -> list[str]:
         """The words of a text as the tokenizer splits it, one symbol per byte."""
@@ -92,28 +95,37 @@ class FragmentEncoder:
             out += self._last_tokens(word[start:])
         return out
 
-    def _encode_fragment(self, raw: bytes) -> tuple[int, str, str]:
+    def _encode_fragment(self, raw: bytes) -> list[tuple[int, str]]:
         text, tokens = raw.decode(), []
         for part in self._special_names.split(text) if self._special_names else [text]:
             if part in self._special:
                 tokens.append((self._special[part], part))
             elif part:
                 tokens += self._encode_plain(part)
-        return len(tokens), " ".join(str(i) for i, _ in tokens), " ".join(t for _, t in tokens)
+        return tokens
 
-    def encode(self, raw: bytes | None) -> tuple[int, str, str]:
-        """Number of tokens, their ids and their decoded text, for a UTF-8 text."""
-        kept, parts = self._kept, []
+    def _parts(self, raw: bytes | None, kept: dict, made: Callable) -> list:
+        """What ``made`` makes of the tokens of each fragment of a text."""
+        parts = []
         for fragment in (raw or b"").split():
             part = kept.get(fragment)
             if part is None:
-                part = self._encode_fragment(fragment)
-                if len(kept) < KEPT_FRAGMENTS:
+                part = made(self._encode_fragment(fragment))
+                if len(kept) < KEPT_FRAGMENTS and len(fragment) <= KEPT_BYTES:
                     kept[fragment] = part
-            if part[0]:
-                parts.append(part)
+            parts.append(part)
+        return parts
+
+    def encode(self, raw: bytes | None) -> tuple[int, str, str]:
+        """Number of tokens, their ids and their decoded text, for a UTF-8 text."""
+        made = lambda tokens: (len(tokens), " ".join(str(i) for i, _ in tokens), " ".join(t for _, t in tokens))
+        parts = [p for p in self._parts(raw, self._kept_texts, made) if p[0]]
         return sum([p[0] for p in parts]), " ".join([p[1] for p in parts]), " ".join([p[2] for p in parts])
 
+    def ids(self, raw: bytes | None) -> bytes:
+        """Token ids of a UTF-8 text, as 32-bit numbers."""
+        return b"".join(self._parts(raw, self._kept_ids, lambda tokens: np.array([i for i, _ in tokens], np.int32).tobytes()))
+
 
 _ENCODERS: dict[str, FragmentEncoder] = {}
 
@@ -136,23 +148,16 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """All rows and columns of ``docs`` with a column ``token_ids`` (array of int) for ``text``; a
     column of that name is replaced."""
     sent, name = _read(docs.sparkSession, tokenizer_file)
-    kept = [c for c in docs.columns if c != "token_ids"]
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("array<int>")
+    def token_ids(raw: pa.Array) -> pa.Array:
         encoder = _encoder(sent.value, name)
-        for batch in batches:
-            ids, start, tokens = [], 0, 0
-            for row, text in enumerate(batch.column("text"), 1):
-                ids.append(np.array(encoder.encode((text.as_py() or "").encode())[1].split(), np.int32))
-                tokens += len(ids[-1])
-                if row == len(batch) or tokens > TOKENS_AT_ONCE:
-                    ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-                    column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-                    yield pa.RecordBatch.from_arrays([*batch.slice(start, len(ids)).select(kept).columns, column], [*kept, "token_ids"])
-                    ids, start, tokens = [], row, 0
-
-    schema = StructType([*docs.select(*kept).schema.fields, StructField("token_ids", ArrayType(IntegerType()))])
-    return docs.select(*kept).mapInArrow(encode, schema)
+        found = [encoder.ids(text.as_py()) for text in raw]
+        ends = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
+
+    kept = [c for c in docs.columns if c != "token_ids"]
+    return docs.select(*kept, token_ids(F.col("text").cast("binary")).alias("token_ids"))
 
 
 def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -1,6 +1,8 @@
 import hashlib
 import os
+import tracemalloc
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -26,6 +28,20 @@ def test_tokens_equal_the_library(library):
         ids = library.encode(text or "", add_special_tokens=False).ids
         want = (len(ids), " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))
         assert encoder.encode(text and text.encode()) == want
+        assert np.frombuffer(encoder.ids(text and text.encode()), np.int32).tolist() == ids
+
+
+def test_long_fragments_are_not_kept():
+    """Made-up texts without spaces."""
+    with open(FILE, encoding="utf-8") as f:
+        encoder = bpe.FragmentEncoder(f.read())
+    tracemalloc.start()
+    for i in range(100):
+        text = f"{i}日本語のテキスト{i}x" * 400
+        encoder.encode(text.encode())
+        encoder.ids(text.encode())
+    assert tracemalloc.get_traced_memory()[0] < 5_000_000
+    tracemalloc.stop()
 
 
 def test_round_trip_of_documents(spark, library):
@@ -44,3 +60,4 @@ def test_encoded_documents_keep_their_columns(spark, library):
     assert out.columns == ["doc_id", "text", "d", "token_ids"]
     assert sorted(list(r.token_ids) for r in out.collect()) == sorted([library.encode("The fox", add_special_tokens=False).ids] * 2 + [[]])
     assert bpe.encode_documents(docs.limit(0), FILE).count() == 0
+    assert bpe.round_trip(docs.limit(0), FILE).count() == 0
