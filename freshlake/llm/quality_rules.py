@@ -41,6 +41,9 @@ FEATURES = tuple(LEAST_SPREAD)
 CORE_SHARE = 0.75
 CORE_FACTOR = 1.41
 
+#: Shares of a group below the centres that the estimate starts from.
+STARTS = (0.5, 0.25, 0.75)
+
 #: Squared distance beyond which a document is rejected.
 CUTOFF = 40.0
 
@@ -127,12 +130,12 @@ def _squared_distance() -> Column:
     return reduce(lambda a, b: a + b, [z * z for z in solved])
 
 
-def _estimate(core: DataFrame) -> DataFrame:
+def _estimate(core: DataFrame, by: tuple[str, ...] = ("peers",)) -> DataFrame:
     """Mean and Cholesky factor of the covariance of each group's weighted rows."""
     k = range(len(FEATURES))
     sums = [F.sum(F.col("n") * F.col(FEATURES[i])).alias(f"s{i}") for i in k]
     products = [F.sum(F.col("n") * F.col(FEATURES[i]) * F.col(FEATURES[j])).alias(f"p{i}_{j}") for i in k for j in range(i + 1)]
-    out = core.groupBy("peers").agg(F.sum("n").alias("rows"), *sums, *products)
+    out = core.groupBy(*by).agg(F.sum("n").alias("rows"), *sums, *products)
     out = out.withColumns({f"m{i}": F.col(f"s{i}") / F.col("rows") for i in k})
     for j in k:  # column by column; each needs those before it
         def rest(i: int) -> Column:
@@ -142,14 +145,14 @@ def _estimate(core: DataFrame) -> DataFrame:
 
         out = out.withColumn(f"c{j}_{j}", F.sqrt(rest(j)))
         out = out.withColumns({f"c{i}_{j}": rest(i) / F.col(f"c{j}_{j}") for i in k if i > j})
-    return out.select("peers", *[f"m{i}" for i in k], *[f"c{i}_{j}" for i in k for j in range(i + 1)])
+    return out.select(*by, *[f"m{i}" for i in k], *[f"c{i}_{j}" for i in k for j in range(i + 1)])
 
 
 def fit_peers(stats: DataFrame, min_rows: int = 50, steps: int = 3) -> DataFrame:
     """One row per (lang, source) with the centre and spread of its peers.
 
     ``stats`` has columns ``lang``, ``source`` and ``stats`` (``text_statistics``). The estimate
-    starts from medians and median deviations and takes ``steps`` concentration steps: keep the
+    starts from quartiles and median deviations and takes ``steps`` concentration steps: keep the
     three quarters of a group nearest to the centre, then estimate anew from them.
     """
     judged = stats.where(~fails_fixed_rules(F.col("stats"))).select("lang", "source", *_vector(F.col("stats")))
@@ -165,17 +168,29 @@ def fit_peers(stats: DataFrame, min_rows: int = 50, steps: int = 3) -> DataFrame
     large = merged.groupBy("peers").agg(F.sum("n").alias("rows")).where(F.col("rows") >= min_rows).select("peers")
     cells = stored(merged.join(large, "peers"), "quality-peers")
 
-    middle = lambda value: F.percentile(value, F.lit(0.5), F.col("n"))
-    centre = cells.groupBy("peers").agg(*[middle(F.col(x)).alias(f"m{i}") for i, x in enumerate(FEATURES)])
-    spread = cells.join(centre, "peers").groupBy("peers").agg(
-        *[F.first(f"m{i}").alias(f"m{i}") for i in range(len(FEATURES))],
-        *[F.greatest(1.4826 * middle(F.abs(F.col(x) - F.col(f"m{i}"))), F.lit(LEAST_SPREAD[x])).alias(f"c{i}_{i}") for i, x in enumerate(FEATURES)])
-    model = spread.withColumns({f"c{i}_{j}": F.lit(0.0) for i in range(len(FEATURES)) for j in range(i)})
+    return stored(groups.join(least_determinant(cells, steps), "peers", "left").drop("peers"), "quality-model")
+
+
+def least_determinant(cells: DataFrame, steps: int = 3) -> DataFrame:
+    """Centre and spread of the most concentrated three quarters of each group of weighted rows: of the
+    estimates that all ``STARTS`` lead to, the one whose covariance has the least determinant."""
+    k, by = range(len(FEATURES)), ("peers", "start")
+    middle = lambda value, share: F.percentile(value, F.lit(share), F.col("n"))
+    centres = F.array(*[F.struct(F.lit(i).alias("start"), *[middle(F.col(x), share).alias(f"m{j}") for j, x in enumerate(FEATURES)]) for i, share in enumerate(STARTS)])
+    centre = cells.groupBy("peers").agg(centres.alias("starts"), *[middle(F.col(x), 0.5).alias(f"_{x}") for x in FEATURES])
+    away = [F.greatest(1.4826 * middle(F.abs(F.col(x) - F.col(f"_{x}")), 0.5), F.lit(LEAST_SPREAD[x])).alias(f"c{i}_{i}") for i, x in enumerate(FEATURES)]
+    spread = cells.join(centre, "peers").groupBy("peers").agg(F.first("starts").alias("starts"), *away)
+    model = spread.select("peers", F.explode("starts").alias("s"), *[f"c{i}_{i}" for i in k]).select("peers", "s.*", *[f"c{i}_{i}" for i in k])
+    model = model.withColumns({f"c{i}_{j}": F.lit(0.0) for i in k for j in range(i)})
     for _ in range(steps):
-        far = cells.join(stored(model, "quality-model"), "peers").select("peers", "n", *FEATURES, F.round(_squared_distance(), 6).alias("distance"))
-        edge = far.groupBy("peers").agg(F.percentile("distance", F.lit(CORE_SHARE), F.col("n")).alias("edge"))
-        model = _estimate(far.join(edge, "peers").where("distance <= edge"))
-    return stored(groups.join(model, "peers", "left").drop("peers"), "quality-model")
+        # Distances are told apart to a thousandth, so that counting them takes the same memory for any group.
+        apart = F.round(1000 * F.log1p(_squared_distance())).alias("distance")
+        far = cells.join(stored(model, "quality-model"), "peers").select(*by, "n", *FEATURES, apart)
+        edge = far.groupBy(*by).agg(F.percentile("distance", F.lit(CORE_SHARE), F.col("n")).alias("edge"))
+        model = _estimate(far.join(edge, list(by)).where("distance <= edge"), by)
+    volume = reduce(lambda a, b: a + b, [F.log(F.col(f"c{i}_{i}")) for i in k])
+    values = [c for c in model.columns if c not in by]
+    return model.groupBy("peers").agg(F.min_by(F.struct(*values), F.struct(F.round(volume, 9), "start")).alias("best")).select("peers", "best.*")
 
 
 def _of(alias: str):
@@ -203,8 +218,10 @@ def quality_verdicts(docs: DataFrame, min_rows: int = 50) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, min_rows: int = 50) -> DataFrame:
-    """The documents that pass, with all their columns."""
+    """The documents that pass, with all their columns. They are stored together with their statistics, so that
+    each text is examined once."""
     rows = docs.select("lang", "source", text_statistics(F.col("text")).alias("stats"), F.struct("*").alias("document"))
+    rows = stored(rows, "documents-with-statistics")
     return judge(rows, fit_peers(rows.drop("document"), min_rows)).where("kept").select("document.*")
 
 

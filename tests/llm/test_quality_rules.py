@@ -78,3 +78,28 @@ def test_estimate_equals_the_moments_of_the_core(spark):
     point = cells.limit(1).join(spark.createDataFrame([model]), "peers").select(*qr.FEATURES, qr._squared_distance()).first()
     away = np.array(point[:5]) - x.mean(axis=0)
     assert point[5] == pytest.approx(away @ np.linalg.solve(cov, away))
+
+
+def test_least_determinant_equals_plain_version(spark):
+    """Two thirds of the points lie together, the others spread out on one side, so that the starts differ."""
+    import numpy as np
+    rng = np.random.default_rng(9)
+    x = np.vstack([rng.normal(50, 6, (200, 5)), rng.normal(400, 90, (100, 5))]).round().astype(int)
+    rows = [("g", *map(int, v), 1) for v in x]
+    cells = spark.createDataFrame(rows, "peers string, " + ", ".join(f"{f} long" for f in qr.FEATURES) + ", n long")
+    floor, found = np.diag([s**2 for s in qr.LEAST_SPREAD.values()]), []
+    least = np.maximum(1.4826 * np.median(np.abs(x - np.median(x, axis=0)), axis=0), list(qr.LEAST_SPREAD.values()))
+    for share in qr.STARTS:
+        mean, cov = np.quantile(x, share, axis=0), np.diag(least**2)
+        for _ in range(3):
+            away = x - mean
+            far = np.round(1000 * np.log1p((away * np.linalg.solve(cov, away.T).T).sum(axis=1)))
+            core = x[far <= np.quantile(far, qr.CORE_SHARE)]
+            mean, cov = core.mean(axis=0), qr.CORE_FACTOR * np.cov(core.T, bias=True) + floor
+        found.append((np.linalg.det(cov), mean, np.linalg.cholesky(cov)))
+    _, mean, factor = min(found, key=lambda f: f[0])
+    assert len({round(f[0]) for f in found}) > 1
+    model = qr.least_determinant(cells).first()
+    for i in range(5):
+        assert model[f"m{i}"] == pytest.approx(mean[i])
+        assert [model[f"c{i}_{j}"] for j in range(i + 1)] == pytest.approx(factor[i, : i + 1])
