@@ -42,6 +42,9 @@ PIECE = 250_000
 #: Texts whose sets a task holds at once.
 _ROWS = 256
 
+#: Bits of the filter that keeps texts without candidates from being moved (8 MB), and of one part of it.
+FILTER_BITS, _PART_BITS = 2**26, 2**15
+
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -128,6 +131,17 @@ def _candidates(keyed: DataFrame) -> DataFrame:
     return bands.join(shared, ["band", "key"]).select(F.col("node").alias("a"), "b")
 
 
+def _with_candidates(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """``texts`` less most of those that ``members`` (``id`` and ``hash``) doesn't list: each member sets one bit of a
+    filter of fixed size, and texts whose bit isn't set stay where they are."""
+    bit = lambda *keys: F.pmod(F.xxhash64(*keys), F.lit(FILTER_BITS))
+    part, place = F.expr(f"bit div {_PART_BITS}"), F.expr(f"bit % {_PART_BITS}")
+    parts = members.select(bit("id", "hash").alias("bit")).groupBy(part.alias("part")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    met = texts.withColumn("bit", bit("doc_id", "text_hash")).withColumn("part", part).join(F.broadcast(parts), "part")
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return met.where(F.call_function("shiftright", byte, (place % 8).cast("int")).bitwiseAND(F.lit(1)) == 1).select(*texts.columns)
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, least_percent: int = LEAST_PERCENT, piece: int = PIECE) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` (size of its set) and ``component_id``, the smallest
     doc_id among the documents it is connected to, itself included.
@@ -149,7 +163,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, least_p
     members = stored(members.join(pieces, "root").select("node", "root", "pieces", F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")), "sets-to-compare")
 
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
-    sets = texts.join(members, same).select("node", "root", "pieces", "raw").mapInArrow(_sets(shingle_words), "node long, root long, pieces int, set binary")
+    sets = _with_candidates(texts, members).join(members, same).select("node", "root", "pieces", "raw").mapInArrow(_sets(shingle_words), "node long, root long, pieces int, set binary")
     own = F.pmod(F.xxhash64("node"), F.col("pieces")).cast("int")
     # A group in one piece meets itself; of several pieces, each two meet, which covers each alone.
     other = F.when(F.col("pieces") == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("pieces") - 1), lambda x: x != own))
