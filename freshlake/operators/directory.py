@@ -131,3 +131,18 @@ def validity_periods(history: DataFrame) -> DataFrame:
     rows = rows.withColumn("begins", F.when(same, 0).otherwise(1)).withColumn("period", F.sum("begins").over(by_date))
     periods = rows.groupBy("id", "period").agg(F.first("values").alias("values"), F.min(LOAD_DATE).alias("valid_from"), F.max_by("next_date", LOAD_DATE).alias("valid_to"))
     return periods.select("id", "values.*", "valid_from", "valid_to")
+
+
+def extend_periods(held: DataFrame, days: DataFrame) -> DataFrame:
+    """``held`` periods (as ``validity_periods`` gives them) taken on to later load dates, from the rows of these
+    ``days`` alone: an open period goes on if its id has equal values on the first new date, and ends there if not."""
+    first = days.agg(F.min(LOAD_DATE)).first()[0]
+    values = [c for c in DIRECTORY_COLUMNS if c not in ("id", LOAD_DATE)]
+    row = lambda df, name: df.select(F.col("id").alias(f"{name}_id"), F.struct(*values).alias(f"{name}_values"), F.col("valid_from").alias(f"{name}_from"), F.col("valid_to").alias(f"{name}_to"))
+    before, new = row(held.where("valid_to IS NULL"), "old"), row(validity_periods(days), "new")
+    goes_on = (F.col("old_id") == F.col("new_id")) & (F.col("new_from") == F.lit(first)) & F.col("old_values").eqNullSafe(F.col("new_values"))
+    met = before.join(new, goes_on, "full_outer")
+    ended = F.col("new_id").isNull()
+    taken_on = met.select(F.coalesce("old_id", "new_id").alias("id"), F.when(ended, F.col("old_values")).otherwise(F.col("new_values")).alias("values"),
+                          F.coalesce("old_from", "new_from").alias("valid_from"), F.when(ended, F.lit(first)).otherwise(F.col("new_to")).alias("valid_to"))
+    return held.where("valid_to IS NOT NULL").select("id", *values, "valid_from", "valid_to").unionByName(taken_on.select("id", "values.*", "valid_from", "valid_to"))

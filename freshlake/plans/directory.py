@@ -15,9 +15,9 @@ from freshlake.operators import directory as d
 from freshlake.operators.linkage import similar_names
 from freshlake.operators.metrics import upsert_metrics
 from freshlake.operators.reports import category_report, order_by_total
-from freshlake.plans.jobs import Warehouse, run_directory_load
+from freshlake.plans.jobs import Warehouse, read_periods, run_directory_load
 from freshlake.session import read_input, scratch_path, stored
-from freshlake.sources.sinks import read_daily_partitions, read_latest, write_version
+from freshlake.sources.sinks import read_daily_partitions, read_latest
 from freshlake.specs import DIRECTORY_COLUMNS, DIRECTORY_SCHEMA
 
 LISTING = "listing_landed"
@@ -80,12 +80,11 @@ def quoted(name: str) -> str:
 
 
 def directory_validity_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Periods during which each listing stood unchanged, from the history that the load job wrote."""
-    warehouse = loaded_warehouse(spark, tables_dir)
-    history = read_daily_partitions(spark, warehouse.path("silver", "brewery_daily"), DIRECTORY_SCHEMA)
-    root = warehouse.path("silver", "brewery_periods")
-    write_version(d.validity_periods(history), root, "1")
-    return read_latest(spark, root)
+    """Periods during which each listing stood unchanged, as the load job keeps them."""
+    warehouse = Warehouse(scratch_path(spark, "directory-load"))
+    run_directory_load(spark, _listing(spark, tables_dir), warehouse, keep_periods=True)
+    periods = read_periods(spark, warehouse)
+    return d.validity_periods(spark.createDataFrame([], DIRECTORY_SCHEMA)) if periods is None else periods
 
 
 def type_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,9 @@ Every step is one Spark job over all rows of the run; nothing loops over rows on
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,7 +105,7 @@ def new_run_id(now: dt.datetime | None = None) -> str:
 
 def run_directory_load(spark: SparkSession, landed: DataFrame, warehouse: Warehouse,
                        run_id: str | None = None, load_date: Column | None = None,
-                       fail_on_rejected: bool = False) -> RunResult:
+                       fail_on_rejected: bool = False, keep_periods: bool = False) -> RunResult:
     """Load the landed listing records of one or more load dates.
 
     Steps: cleanse; reject each load date whose records repeat an id (two null ids included)
@@ -115,6 +117,9 @@ def run_directory_load(spark: SparkSession, landed: DataFrame, warehouse: Wareho
     ``fail_on_rejected`` a rejected date fails the whole run before anything is written (a daily
     run); otherwise rejected dates are skipped and listed in the result (a catch-up run).
 
+    With ``keep_periods`` the load also takes the periods during which each listing stood unchanged on to
+    its dates (``read_periods``).
+
     Several dates in one run give the same tables as running them one by one in date order:
     the history partitions are independent, and one upsert of each id's latest row equals the
     chain of daily upserts.
@@ -157,6 +162,8 @@ def run_directory_load(spark: SparkSession, landed: DataFrame, warehouse: Wareho
     if warehouse.publish:
         publish_version(spark, "silver", "brewery", next_version(current_root, run_id), partition_by=(d.LOAD_DATE,))
     current_done = now_utc()
+    if keep_periods:
+        _write_periods(spark, warehouse, run_id, runs, batch)
 
     # The report reads only the newest date's partition.
     newest = max(runs)
@@ -177,6 +184,29 @@ def run_directory_load(spark: SparkSession, landed: DataFrame, warehouse: Wareho
     return result
 
 
+def _write_periods(spark: SparkSession, warehouse: Warehouse, run_id: str, runs: dict[str, str], batch: DataFrame) -> None:
+    """Brings the validity periods up to date. Each version says which run of each load date it rests on
+    (``basis``): if these are all earlier dates, the batch extends it; otherwise, as after a late or repeated date,
+    all periods are worked out anew from the history."""
+    root = warehouse.path("silver", "brewery_periods")
+    basis = lambda dates: hashlib.sha256(repr(sorted(dates.items())).encode()).hexdigest()
+    earlier = {date: run for date, run in runs.items() if run != run_id}
+    new = [date for date, run in runs.items() if run == run_id]
+    held = read_latest(spark, root)
+    last = held.select("basis").first() if held is not None and earlier and min(new) > max(earlier) else None
+    if last is not None and last[0] == basis(earlier):
+        periods = d.extend_periods(held, batch)
+    else:
+        periods = d.validity_periods(read_daily_partitions(spark, warehouse.path("silver", "brewery_daily"), DIRECTORY_SCHEMA, d.LOAD_DATE))
+    write_version(periods.withColumn("basis", F.lit(basis(runs))), root, run_id)
+
+
+def read_periods(spark: SparkSession, warehouse: Warehouse) -> DataFrame | None:
+    """The validity periods after the last load that kept them, or None."""
+    held = read_latest(spark, warehouse.path("silver", "brewery_periods"))
+    return None if held is None else held.drop("basis")
+
+
 # ---------------------------------------------------------------------------------------------
 # Feeds
 # ---------------------------------------------------------------------------------------------
@@ -217,10 +247,18 @@ class _Runs:
         for run_id in run_ids:
             make_folder(self.spark, f"{self.root}/done/{run_id}")
 
+    def reject(self, polls: list[tuple[int, int]]) -> None:
+        """Remembers the landing instant (in microseconds) and version of rejected polls, which no table holds."""
+        for landed_at, version in polls:
+            make_folder(self.spark, f"{self.root}/rejected/{landed_at}.{version}")
+
+    def rejected(self) -> list[tuple[int, int]]:
+        return [tuple(map(int, name.split("."))) for name in list_subfolders(self.spark, f"{self.root}/rejected")]
 
-def _judge_landings(spec: FeedSpec, keys: DataFrame, bronze: DataFrame | None) -> DataFrame:
+
+def _judge_landings(spec: FeedSpec, keys: DataFrame, bronze: DataFrame | None, rejected: list[tuple[int, int]]) -> DataFrame:
     """``keys`` (with version and ``entities`` of each landing) plus ``promoted``: whether no envelope
-    landed by then, in this batch or before, has a greater version.
+    landed by then, in this batch or before, has a greater version. Envelopes ``rejected`` before count too.
 
     Stored envelopes landed before the batch's first instant only matter through their greatest
     version, one scalar; those landed inside the batch's range join the batch in the running
@@ -231,6 +269,9 @@ def _judge_landings(spec: FeedSpec, keys: DataFrame, bronze: DataFrame | None) -
         lo = keys.agg(F.min("landed_at")).first()[0]
         earlier = bronze.where(F.col("landed_at") <= F.lit(lo)).agg(F.max(v)).first()[0]
         seen = bronze.where(F.col("landed_at") > F.lit(lo)).select("landed_at", v).unionByName(seen)
+    if rejected:
+        known = keys.sparkSession.createDataFrame(rejected, "at long, version long")
+        seen = seen.unionByName(known.select(F.timestamp_micros("at").alias("landed_at"), F.col("version").alias(v)))
     marks = s.running_max(seen, "landed_at", v, "_greatest")
     greatest = F.greatest("_greatest", F.lit(earlier)) if earlier is not None else F.col("_greatest")
     promoted = F.coalesce(F.col(v) >= greatest, F.lit(False)).alias("promoted")
@@ -243,13 +284,14 @@ def refresh_feed(spark: SparkSession, spec: FeedSpec, landed: DataFrame, warehou
 
     Steps: keep landings not yet in bronze; promote those no earlier landing outdates; reject each
     poll (landing instant) whose newest snapshot holds fewer than ``min_rows`` entities, and fail,
-    writing nothing, when the run holds only such polls; append the other envelopes to bronze
-    with ``last_updated_ts``; append flattened rows the history does not hold yet; upsert the
-    current state on the feed key, never replacing a newer version; append one audit row per
-    landing instant that added history rows.
-
-    A run that stops halfway is made up for by the next one, which takes up what it had stored. A
-    rerun over the same landings changes no table. ``shared_bronze`` keeps the envelopes in the one
+    writing to no table, when the run holds only such polls; fail likewise on two different rows for one
+    key and version; append the other envelopes to bronze with ``last_updated_ts``; append flattened rows the
+    history does not hold yet; upsert the current state on the feed key, never replacing a newer version;
+    append one audit row per landing instant that added history rows.
+
+    A run that fails a check leaves nothing for later runs but the version of a rejected poll, which still
+    outdates older ones. A run that stops halfway is made up for by the next one, which takes up what it had
+    stored. A rerun over the same landings changes no table. ``shared_bronze`` keeps the envelopes in the one
     bronze table of all feeds, partitioned by ``type``.
     """
     run_id = run_id or new_run_id()
@@ -265,44 +307,57 @@ def refresh_feed(spark: SparkSession, spec: FeedSpec, landed: DataFrame, warehou
     everything = stored(landing_keys(landed, *facts), "landings")
     keys = stored(unstored_keys(everything, held), "new-landings")
     if not keys.isEmpty():
-        keys = stored(_judge_landings(spec, keys, held), "judged-landings")
-        polls = keys.where("promoted").groupBy("landed_at").agg(F.sum("entities").alias("entities"))
+        keys = stored(_judge_landings(spec, keys, held, runs.rejected()), "judged-landings")
+        polls = keys.where("promoted").groupBy("landed_at").agg(F.sum("entities").alias("entities"), F.max(v).alias("version"))
         counts = polls.agg(F.count("*"), F.count(F.when(F.col("entities") < min_rows, 1))).first()
         if counts[1]:
+            empty = polls.where(F.col("entities") < min_rows)
+            found = sorted(empty.select("landed_at", F.unix_micros("landed_at"), "version").collect())  # one instant per rejected poll
+            runs.reject([(at, version) for _, at, version in found])
             if counts[0] == counts[1] and everything.count() == keys.count():
                 raise CheckFailed(f"{spec.feed}: newest snapshot has fewer than {min_rows} entities; nothing written")
-            empty = polls.where(F.col("entities") < min_rows).select("landed_at")
-            result.rejected = sorted(r[0] for r in empty.collect())  # one instant per rejected poll
-            keys = stored(keys.join(empty, "landed_at", "left_anti"), "accepted-landings")
-    if not keys.isEmpty():
-        runs.begin(run_id)
-        result.written["bronze"] = bronze.append(landings_of(landed, keys.drop(v, "entities")), run_id)
-
-    pending = runs.unfinished()
-    if not pending:
-        return result
-    held = bronze.read()
-    if held is not None:
-        _write_promoted(spark, spec, held.where(F.col(RUN_COL).isin(pending) & F.col("promoted")), warehouse, result, started)
+            result.rejected = [r[0] for r in found]
+            keys = stored(keys.join(empty.select("landed_at"), "landed_at", "left_anti"), "accepted-landings")
+
+    stopped, parts = runs.unfinished(), []
+    new = None if keys.isEmpty() else landings_of(landed, keys.drop(v, "entities"))
+    if new is not None:
+        parts.append(new.where("promoted"))
+    if stopped and held is not None:
+        parts.append(held.where(F.col(RUN_COL).isin(stopped) & F.col("promoted")))
+    if parts:
+        _write_promoted(spark, spec, parts, new, bronze, runs, warehouse, result, started)
         if warehouse.publish and shared_bronze:
             publish_partition(spark, "bronze", "shared", {"type": spec.feed}, f"{bronze.path}/type={spec.feed}")
-    runs.finish(pending)
+    runs.finish(runs.unfinished())
     return result
 
 
-def _write_promoted(spark: SparkSession, spec: FeedSpec, promoted: DataFrame, warehouse: Warehouse, result: RunResult,
-                    started: dt.datetime) -> None:
-    """History, current state and run log from promoted bronze envelopes."""
+def _write_promoted(spark: SparkSession, spec: FeedSpec, promoted: list[DataFrame], new: DataFrame | None, bronze: _Bronze,
+                    runs: _Runs, warehouse: Warehouse, result: RunResult, started: dt.datetime) -> None:
+    """Bronze from the ``new`` envelopes; history, current state and run log from the ``promoted`` ones."""
     v, cols = spec.version_col, spec.history_columns
     history_path, current_root = warehouse.path("silver", spec.history_table), warehouse.path("gold", spec.current_table)
 
     # Each distinct flattened row of this run, with the first landing instant that promoted it;
     # stored once, since history, current state and the run log all read it.
-    flat = s.flatten_entities(spec, promoted, carry=("landed_at",))
+    flat = reduce(DataFrame.unionByName, [s.flatten_entities(spec, part, carry=("landed_at",)) for part in promoted])
     rows = stored(flat.groupBy(*cols).agg(F.min("landed_at").alias("_run")), "flat-rows")
     oldest, newest = rows.agg(F.min(v), F.max(v)).first()
-    if newest is None:
+    merged = None
+    if newest is not None:
+        # Contradicting rows fail here, before any table is written.
+        target = read_latest(spark, current_root, spec.current_schema())
+        source = s.current_state(spec, rows.select(*spec.current_columns))
+        merged = upsert(target, source, [spec.key], spec.update_columns, version=v, same_version_must_agree=True)
+        if target is not None:
+            merged.write.format("noop").mode("overwrite").save()
+    if new is not None:
+        runs.begin(result.run_id)
+        result.written["bronze"] = bronze.append(new, result.run_id)
+    if merged is None:
         return  # every landing was late: the newest snapshot is one already promoted
+
     fresh = rows
     if path_exists(spark, history_path):
         # A stored row can only equal a new one at the same version: read just the days of this
@@ -323,9 +378,6 @@ def _write_promoted(spark: SparkSession, spec: FeedSpec, promoted: DataFrame, wa
         refresh_partitions(spark, "silver", spec.history_table)
     history_done = now_utc()
 
-    target = read_latest(spark, current_root, spec.current_schema())
-    source = s.current_state(spec, rows.select(*spec.current_columns))
-    merged = upsert(target, source, [spec.key], spec.update_columns, version=v, same_version_must_agree=True)
     result.written[spec.current_table] = write_version(merged.select(*spec.current_columns), current_root, result.run_id)
     if warehouse.publish:
         publish_version(spark, "gold", spec.current_table, next_version(current_root, result.run_id))
