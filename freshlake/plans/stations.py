@@ -101,15 +101,15 @@ FROM timed GROUP BY station_id, n
 
 STATION_USUAL_LEVELS_SQL = f"""
 WITH seen AS (
-  SELECT station_id, make_timestamp(last_updated * 1000000) AS at, min(num_bikes_available) AS bikes
+  SELECT station_id, make_timestamp(last_updated * 1000000) AS seen_at, min(num_bikes_available) AS bikes
   FROM ({STATION_STATUS_HISTORY_SQL}) WHERE station_id IS NOT NULL GROUP BY station_id, last_updated
   HAVING count(*) = count(num_bikes_available) AND min(num_bikes_available) = max(num_bikes_available)),
-slots AS (SELECT *, isodow(at) >= 6 AS weekend, CAST(hour(at) AS INTEGER) AS hour FROM seen),
+slots AS (SELECT *, isodow(seen_at) >= 6 AS weekend, CAST(hour(seen_at) AS INTEGER) AS hour FROM seen),
 middle AS (SELECT station_id, weekend, hour, median(bikes) AS m FROM slots GROUP BY ALL),
 away AS (SELECT s.*, m, abs(bikes - m) AS away FROM slots s JOIN middle USING (station_id, weekend, hour)),
 spread AS (SELECT station_id, weekend, hour, median(away) AS spread FROM away GROUP BY ALL)
 SELECT station_id, weekend, hour, count(*) AS observations, CAST(any_value(m) AS DOUBLE) AS median_bikes,
        CAST(any_value(spread) AS DOUBLE) AS spread, count(*) FILTER (WHERE away > 5 * spread) AS unusual,
-       max(at) FILTER (WHERE away > 5 * spread) AS latest_unusual_at
+       max(seen_at) FILTER (WHERE away > 5 * spread) AS latest_unusual_at
 FROM away JOIN spread USING (station_id, weekend, hour) GROUP BY station_id, weekend, hour
 """

@@ -9,6 +9,7 @@ from freshlake.functions.typed import epoch_to_timestamp
 from freshlake.session import scratch_path
 from freshlake.specs import BIKE_STATUS, STATION_STATUS, FeedSpec
 from freshlake.streaming.current_state import latest_state_folder, stream_current_state
+from freshlake.streaming.incidents import read_incidents, stream_incidents
 from freshlake.streaming.ingest import ingest_new_files, landed_stream, read_ingested
 
 
@@ -68,6 +69,14 @@ def streaming_listing_ingest_once(spark: SparkSession, tables_dir: str) -> DataF
                              one_row_per_file=False)
 
 
+def streaming_stockout_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents during which a station kept running out of bikes or docks, as the stream follows them."""
+    source, work = _table_path(tables_dir, STATION_STATUS.table), scratch_path(spark, "stockout-stream")
+    envelopes = landed_stream(spark, source, spark.read.parquet(source).schema)
+    stream_incidents(envelopes, f"{work}/table", f"{work}/checkpoint").awaitTermination()
+    return read_incidents(spark, f"{work}/table")
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the landed tables registered as views), used by the tests.
 # ---------------------------------------------------------------------------------------------
@@ -76,3 +85,14 @@ STREAMING_LISTING_INGEST_ONCE_SQL = """
 SELECT * FROM listing_landed
 QUALIFY landed_at = min(landed_at) OVER (PARTITION BY source_file)
 """
+
+STREAMING_STOCKOUT_INCIDENTS_SQL = """
+WITH seen AS (SELECT unnest(data.stations) AS s, last_updated AS v FROM station_status_feed WHERE last_updated IS NOT NULL),
+outs AS (SELECT s.station_id AS station_id, 'no_bikes' AS kind, v FROM seen WHERE s.num_bikes_available = 0
+         UNION SELECT s.station_id, 'no_docks', v FROM seen WHERE s.num_docks_available = 0),
+starts AS (SELECT *, CASE WHEN v - lag(v) OVER w < 21600 THEN 0 ELSE 1 END AS b FROM outs WHERE station_id IS NOT NULL
+           WINDOW w AS (PARTITION BY station_id, kind ORDER BY v)),
+numbered AS (SELECT *, sum(b) OVER (PARTITION BY station_id, kind ORDER BY v) AS n FROM starts)
+SELECT station_id, kind, make_timestamp(min(v) * 1000000) AS started_at, make_timestamp(max(v) * 1000000) AS last_out_at, count(*) AS snapshots
+FROM numbered GROUP BY station_id, kind, n
+"""

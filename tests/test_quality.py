@@ -114,3 +114,24 @@ def test_directory_findings_by_hand(spark, workdir):
     assert directory.directory_validity_periods(spark, folder).count() == 4
     report = directory.directory_type_report(spark, folder).first()  # the type's name has dots
     assert report["u.s. micro"] == 1 and report.Total == 2
+
+
+def test_a_strict_reconciliation_fails_on_a_difference(spark, workdir):
+    """Made-up runs of one region on two days; a record of the second day is missing."""
+    import pytest
+
+    from freshlake.operators.checks import CheckFailed
+    from freshlake.plans.landing import listing_reconcile
+
+    for name, total in (("whole", 1), ("short", 2)):
+        folder = f"{workdir}/{name}"
+        landed = spark.createDataFrame([(f"r/PART_1_AT_2024_05_0{n}.json",) for n in (6, 7)], "source_file string")
+        runs = spark.createDataFrame([(1, 1, 200, 1), (2, 1, 200, total)], "run_id long, attempt int, http_status int, reported_total long")
+        landed.write.parquet(f"{folder}/listing_landed.parquet")
+        runs.selectExpr("*", "'r' AS region", "date_add(date'2024-05-05', cast(run_id as int)) AS run_date").write.parquet(f"{folder}/listing_runs.parquet")
+        assert listing_reconcile(spark, folder).where("NOT matches").count() == total - 1
+        if total == 2:
+            with pytest.raises(CheckFailed):
+                listing_reconcile(spark, folder, strict=True)
+        else:
+            assert listing_reconcile(spark, folder, strict=True).count() == 2
