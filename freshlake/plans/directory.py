@@ -11,11 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshlake.functions.dates import load_date_from_path
 from freshlake.operators import directory as d
 from freshlake.operators.linkage import similar_names
 from freshlake.operators.metrics import upsert_metrics
 from freshlake.operators.reports import category_report, order_by_total
+from freshlake.operators.running import running_aggregate
+from freshlake.plans.extraction import Extraction
 from freshlake.plans.jobs import Warehouse, read_periods, run_directory_load
+from freshlake.plans.pipelines import listing_pipeline
 from freshlake.session import read_input, scratch_path, stored
 from freshlake.sources.sinks import read_daily_partitions, read_latest
 from freshlake.specs import DIRECTORY_COLUMNS, DIRECTORY_SCHEMA
@@ -87,6 +91,34 @@ def directory_validity_periods(spark: SparkSession, tables_dir: str) -> DataFram
     return d.validity_periods(spark.createDataFrame([], DIRECTORY_SCHEMA)) if periods is None else periods
 
 
+def load_outcomes(spark: SparkSession, runs: DataFrame, found: Extraction, warehouse: Warehouse) -> DataFrame:
+    """How each day's directory run ended: regions asked and failed, records landed, and what the load made of them."""
+    day = F.col("run_date")
+    regions = lambda rows, name: rows.groupBy("run_date").agg(F.countDistinct("region").alias(name))
+    landed = found.records.groupBy(load_date_from_path("source_file").alias("run_date")).agg(F.count("*").alias("records"))
+    history = read_daily_partitions(spark, warehouse.path("silver", "brewery_daily"), DIRECTORY_SCHEMA).withColumnRenamed(d.LOAD_DATE, "run_date")
+    report = history.select("run_date", "country").distinct().groupBy("run_date").agg(F.count("*").alias("report_rows"))
+    first_seen = history.where("id IS NOT NULL").groupBy("id").agg(F.min("run_date").alias("run_date"))
+    new = first_seen.groupBy("run_date").agg(F.count("*").alias("new_listings"))
+    days = regions(runs, "regions")
+    for part in (regions(runs.where("http_status = 200"), "answered"), regions(found.failures, "incomplete"), landed, report, new):
+        days = days.join(part, "run_date", "left")
+    days = stored(days.na.fill(0), "directory-days")
+    days = days.join(running_aggregate(days, "run_date", "new_listings", F.trunc(day, "month"), "sum", "listings"), "run_date")
+    status = F.when(F.col("records") == 0, "empty").when(F.col("report_rows") == 0, "rejected").otherwise("loaded")
+    return days.select("run_date", "regions", (F.col("regions") - F.col("answered") + F.col("incomplete")).alias("failed_regions"),
+                       "records", status.alias("status"), "new_listings", "listings", "report_rows")
+
+
+def directory_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily directory run for every day the source was asked, from its page replies to the tables, with the
+    outcome of each day."""
+    runs, replies = (read_input(spark, tables_dir, t) for t in ("listing_runs", "listing_replies"))
+    root = scratch_path(spark, "directory-refresh")
+    found = listing_pipeline(spark, runs, replies, f"{root}/landing", f"{root}/tables")
+    return load_outcomes(spark, runs, found, Warehouse(f"{root}/tables"))
+
+
 def type_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest accepted load's crosstab computed in one plan, without writing."""
     rows = d.latest_load_rows(d.accepted_records(_listing(spark, tables_dir)))

@@ -62,23 +62,11 @@ def extract_listing(runs: DataFrame, replies: DataFrame, per_file: int = RECORDS
 
 
 def land_listing(records: DataFrame, root: str) -> None:
-    """Write each record to the JSON Lines file ``<root>/<source_file>``.
-
-    Spark writes one folder per file; the folders' single files are then renamed to their places, one
-    rename per ``RECORDS_PER_FILE`` records."""
-    spark = records.sparkSession
-    parts = records.withColumn("file", F.base64(F.encode("source_file", "UTF-8")))  # safe as a folder name
-    parts = parts.withColumn("file", F.translate("file", "/+=\r\n", "_-."))
-    work = f"{root.rstrip('/')}/_landing"
-    names = {r["file"]: r["source_file"] for r in parts.select("file", "source_file").distinct().collect()}
-    parts.repartition("file").drop("source_file").write.option("ignoreNullFields", "false").partitionBy("file").json(work)
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    fs = path(work).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for status in fs.globStatus(path(f"{work}/file=*/part-*")) or []:
-        folder = status.getPath().getParent().getName().removeprefix("file=")
-        target = path(f"{root.rstrip('/')}/{names[folder]}")
-        fs.mkdirs(target.getParent())
-        fs.rename(status.getPath(), target)
+    """Write each record as a line of JSON to the file it belongs to, ``<root>/source_file=<name>/part-*``.
+
+    One task writes a file whole. Readers get ``source_file`` back from the folder, and one day's files without
+    opening the others."""
+    records.repartition("source_file").write.option("ignoreNullFields", "false").partitionBy("source_file").json(root)
 
 
 def run_extraction(spark: SparkSession, runs: DataFrame, replies: DataFrame, root: str, strict: bool = False) -> Extraction:

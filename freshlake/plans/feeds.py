@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshlake.operators import snapshots as s
+from freshlake.operators.landing import land_envelopes
 from freshlake.operators.metrics import upsert_metrics
-from freshlake.plans.jobs import Warehouse, refresh_feed
+from freshlake.plans.jobs import Warehouse, refresh_feed, refreshed_feeds
+from freshlake.plans.pipelines import shared_feed_pipeline
 from freshlake.session import path_exists, read_input, scratch_path
 from freshlake.sources.sinks import read_latest
 from freshlake.specs import BIKE_STATUS, FEEDS, PRICING_PLANS, STATION_INFORMATION, STATION_STATUS, VEHICLE_TYPES, FeedSpec
@@ -100,6 +102,19 @@ def vehicle_type_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_current_query(spark, tables_dir, VEHICLE_TYPES)
 
 
+def shared_feed_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All feeds refreshed from their landed JSON files through one shared bronze table, summed up per feed."""
+    root = scratch_path(spark, "shared-refresh")
+    landings, schemas = {}, {}
+    for spec in FEEDS:
+        envelopes = _envelopes(spark, tables_dir, spec)
+        landings[spec.feed] = f"{root}/landing/{spec.feed}"
+        schemas[spec.feed] = envelopes.drop("source_file", "landed_at").schema
+        land_envelopes(envelopes, landings[spec.feed])
+    shared_feed_pipeline(spark, landings, f"{root}/tables", list(FEEDS), schemas=schemas)
+    return refreshed_feeds(spark, list(FEEDS), Warehouse(f"{root}/tables"))
+
+
 def newest_envelope_entities(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> DataFrame:
     """Flattened entities of a feed's single newest envelope."""
     env = s.newest_envelope(_envelopes(spark, tables_dir, spec))
@@ -299,3 +314,16 @@ def _metrics_sql(table: str, array: str, key: str) -> str:
 
 BIKE_UPSERT_METRICS_SQL = _metrics_sql("bike_feed", "bikes", "bike_id")
 STATION_STATUS_UPSERT_METRICS_SQL = _metrics_sql("station_status_feed", "stations", "station_id")
+
+_REFRESHED = (
+    (BIKE_STATUS, BIKE_STATUS_HISTORY_SQL, BIKE_STATUS_CURRENT_SQL),
+    (STATION_STATUS, STATION_STATUS_HISTORY_SQL, STATION_STATUS_CURRENT_SQL),
+    (STATION_INFORMATION, STATION_INFORMATION_HISTORY_SQL, STATION_INFORMATION_CURRENT_SQL),
+    (PRICING_PLANS, PRICING_PLAN_HISTORY_SQL, PRICING_PLAN_CURRENT_SQL),
+    (VEHICLE_TYPES, VEHICLE_TYPE_HISTORY_SQL, VEHICLE_TYPE_CURRENT_SQL),
+)
+SHARED_FEED_REFRESH_SQL = " UNION ALL ".join(f"""
+SELECT '{spec.feed}' AS type, (SELECT count(DISTINCT (source_file, landed_at)) FROM {spec.table}) AS envelopes,
+       (SELECT max(last_updated) FROM {spec.table}) AS newest_version, count(DISTINCT last_updated) AS snapshots,
+       count(*) AS history_rows, (SELECT count(DISTINCT {spec.key}) FROM ({current})) AS current_keys
+FROM ({history})""" for spec, history, current in _REFRESHED)

@@ -25,9 +25,11 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -220,8 +222,8 @@ class _Bronze:
         self.spark, self.feed = spark, spec.feed if shared else None
         self.path = warehouse.path("bronze", "shared" if shared else spec.feed)
 
-    def read(self) -> DataFrame | None:
-        return read_bronze(self.spark, self.path, self.feed)
+    def read(self, widened: bool = False) -> DataFrame | None:
+        return read_bronze(self.spark, self.path, self.feed, widened)
 
     def append(self, landings: DataFrame, run_id: str) -> int:
         rows = bronze_rows(landings, carry=("promoted",)).withColumn(RUN_COL, F.lit(run_id))
@@ -292,7 +294,8 @@ def refresh_feed(spark: SparkSession, spec: FeedSpec, landed: DataFrame, warehou
     A run that fails a check leaves nothing for later runs but the version of a rejected poll, which still
     outdates older ones. A run that stops halfway is made up for by the next one, which takes up what it had
     stored. A rerun over the same landings changes no table. ``shared_bronze`` keeps the envelopes in the one
-    bronze table of all feeds, partitioned by ``type``.
+    bronze table of all feeds, partitioned by ``type``. That table keeps every landing: a rejected poll is stored
+    there as one that promotes nothing, and does not fail the run.
     """
     run_id = run_id or new_run_id()
     result = RunResult(run_id)
@@ -313,18 +316,23 @@ def refresh_feed(spark: SparkSession, spec: FeedSpec, landed: DataFrame, warehou
         if counts[1]:
             empty = polls.where(F.col("entities") < min_rows)
             found = sorted(empty.select("landed_at", F.unix_micros("landed_at"), "version").collect())  # one instant per rejected poll
-            runs.reject([(at, version) for _, at, version in found])
-            if counts[0] == counts[1] and everything.count() == keys.count():
-                raise CheckFailed(f"{spec.feed}: newest snapshot has fewer than {min_rows} entities; nothing written")
             result.rejected = [r[0] for r in found]
-            keys = stored(keys.join(empty.select("landed_at"), "landed_at", "left_anti"), "accepted-landings")
+            if shared_bronze:
+                marked = keys.join(empty.select("landed_at", F.lit(True).alias("_empty")), "landed_at", "left")
+                keys = marked.withColumn("promoted", F.col("promoted") & F.col("_empty").isNull()).drop("_empty")
+            else:
+                runs.reject([(at, version) for _, at, version in found])
+                if counts[0] == counts[1] and everything.count() == keys.count():
+                    raise CheckFailed(f"{spec.feed}: newest snapshot has fewer than {min_rows} entities; nothing written")
+                keys = keys.join(empty.select("landed_at"), "landed_at", "left_anti")
+            keys = stored(keys, "accepted-landings")
 
     stopped, parts = runs.unfinished(), []
     new = None if keys.isEmpty() else landings_of(landed, keys.drop(v, "entities"))
     if new is not None:
         parts.append(new.where("promoted"))
     if stopped and held is not None:
-        parts.append(held.where(F.col(RUN_COL).isin(stopped) & F.col("promoted")))
+        parts.append(bronze.read(widened=True).where(F.col(RUN_COL).isin(stopped) & F.col("promoted")))
     if parts:
         _write_promoted(spark, spec, parts, new, bronze, runs, warehouse, result, started)
         if warehouse.publish and shared_bronze:
@@ -389,10 +397,39 @@ def _write_promoted(spark: SparkSession, spec: FeedSpec, promoted: list[DataFram
 
 def refresh_feeds_shared(spark: SparkSession, landings: dict[str, DataFrame], specs: list[FeedSpec],
                          warehouse: Warehouse, run_id: str | None = None, min_rows: int = 1) -> dict[str, RunResult]:
-    """Refresh any subset of feeds through one shared bronze table partitioned by ``type``;
-    each feed reads its own partition back with a partition filter."""
+    """Refresh any subset of feeds through one shared bronze table partitioned by ``type``. Feeds run side by side,
+    each over its own partition. One that fails doesn't stop the others; its error is raised when all are done."""
     run_id = run_id or new_run_id()
-    return {
-        spec.feed: refresh_feed(spark, spec, landings[spec.feed], warehouse, run_id, min_rows, shared_bronze=True)
-        for spec in specs
-    }
+    results, errors = {}, []
+    with ThreadPoolExecutor(max(1, len(specs))) as pool:
+        refresh = lambda spec: refresh_feed(spark, spec, landings[spec.feed], warehouse, run_id, min_rows, shared_bronze=True)
+        started = {spec.feed: pool.submit(inheritable_thread_target(spark)(refresh), spec) for spec in specs}
+    for feed, run in started.items():
+        if run.exception() is None:
+            results[feed] = run.result()
+        else:
+            errors.append((feed, run.exception()))
+    if errors:
+        raise CheckFailed(f"feeds not refreshed: {[f'{feed}: {error}' for feed, error in errors]}") from errors[0][1]
+    return results
+
+
+def refreshed_feeds(spark: SparkSession, specs: list[FeedSpec], warehouse: Warehouse) -> DataFrame:
+    """What the tables behind the shared bronze table hold, one row per feed, loaded or not: ``envelopes`` in bronze
+    and their ``newest_version``, ``snapshots`` and ``history_rows`` in the history, ``current_keys`` in the current state."""
+    columns = "type string, envelopes long, newest_version long, snapshots long, history_rows long, current_keys long"
+    parts = [spark.createDataFrame([(spec.feed, 0, None, 0, 0, 0) for spec in specs], columns)]
+    for spec in specs:
+        v, history = spec.version_col, warehouse.path("silver", spec.history_table)
+        bronze, current = _Bronze(spark, warehouse, spec, shared=True).read(), read_latest(spark, warehouse.path("gold", spec.current_table))
+        found = []
+        if bronze is not None:
+            found.append(bronze.agg(F.count("*").alias("envelopes"), F.max(v).alias("newest_version")))
+        if path_exists(spark, history):
+            stored_rows = spark.read.schema(spec.stored_history_schema()).parquet(history)
+            found.append(stored_rows.agg(F.countDistinct(v).alias("snapshots"), F.count("*").alias("history_rows")))
+        if current is not None:
+            found.append(current.agg(F.countDistinct(spec.key).alias("current_keys")))
+        parts += [part.withColumn("type", F.lit(spec.feed)) for part in found]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return every.groupBy("type").agg(*[F.max(c).alias(c) for c in parts[0].columns[1:]])

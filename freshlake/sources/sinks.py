@@ -77,11 +77,12 @@ def new_landings(landed: DataFrame, bronze: DataFrame | None) -> DataFrame:
     return landings_of(landed, keys).select(*landed.columns)
 
 
-def read_bronze(spark: SparkSession, bronze_path: str, feed: str | None = None) -> DataFrame | None:
+def read_bronze(spark: SparkSession, bronze_path: str, feed: str | None = None, widened: bool = False) -> DataFrame | None:
     """A feed's stored bronze rows, or None before the first load. With ``feed`` the path is the
-    shared table of all feeds, of which only that feed's partition is read, under its own schema."""
+    shared table of all feeds, of which only that feed's partition is read, under its own schema.
+    ``widened`` gives all fields that any append brought, for which it reads every file's schema."""
     path = bronze_path if feed is None else f"{bronze_path.rstrip('/')}/type={feed}"
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+    return spark.read.option("mergeSchema", widened).parquet(path) if path_exists(spark, path) else None
 
 
 def ingest_feed(spark: SparkSession, landed: DataFrame, bronze_path: str) -> int:

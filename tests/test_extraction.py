@@ -1,13 +1,17 @@
 """Listing extraction from made-up page replies."""
 
 import datetime as dt
+import glob
 import json
 import os
 
 import pytest
 
 from freshlake.operators.checks import CheckFailed
+from freshlake.plans.directory import load_outcomes
 from freshlake.plans.extraction import extract_listing, run_extraction
+from freshlake.plans.jobs import Warehouse
+from freshlake.plans.pipelines import landed_listing, listing_pipeline
 
 DAY = dt.date(2024, 5, 6)
 RUNS = "run_id long, region string, run_date date, attempt int, per_page int, http_status int, reported_total long"
@@ -49,7 +53,32 @@ def test_files_land_under_their_names_and_strict_runs_raise(spark, tables, workd
         run_extraction(spark, *tables, os.path.join(workdir, "strict"), strict=True)
     assert not os.path.exists(os.path.join(workdir, "strict"))
     run_extraction(spark, *tables, os.path.join(workdir, "landed"))
-    with open(os.path.join(workdir, "landed", "r1", "PART_1_AT_2024_05_06.json")) as f:
+    [name] = glob.glob(os.path.join(workdir, "landed", "source_file=r1%2FPART_1_AT_2024_05_06.json", "*.json"))  # one file
+    with open(name) as f:
         assert sorted(json.loads(line)["id"] for line in f) == [f"i{k}" for k in range(5)]
+    landed = landed_listing(spark, os.path.join(workdir, "landed"), multi_line=False).select("id", "source_file").collect()
+    assert sorted(map(tuple, landed)) == [(f"i{k}", "r1/PART_1_AT_2024_05_06.json") for k in range(5)]
     complete = tables[0].where("region = 'r1'")
     assert run_extraction(spark, complete, tables[1], os.path.join(workdir, "again"), strict=True).records.count() == 5
+
+
+def test_directory_run_from_replies_to_tables(spark, workdir):
+    # Made-up extractions of five days: good, one region failed, an id twice, nothing, good again.
+    day = lambda n: dt.date(2024, 5, n)
+    listing = {1: ["a", "b"], 2: ["a"], 3: ["a"], 4: ["c", "c"], 6: ["b", "d", None]}
+    runs = [(1, "r1", day(1), 1, 9, 200, 2), (2, "r2", day(1), 1, 9, 200, 1), (3, "r1", day(2), 1, 9, 200, 1), (9, "r2", day(2), 1, 9, 500, None),
+            (4, "r1", day(3), 1, 9, 200, 2), (5, "r1", day(4), 1, 9, 200, 7), (6, "r1", day(5), 1, 9, 200, 3)]
+    listing[2] = ["x"]
+    replies = [(run, 1, 200, json.dumps([{"id": i, "country": f"land {i}"} for i in ids])) for run, ids in listing.items()]
+    runs, replies = spark.createDataFrame(runs, RUNS), spark.createDataFrame(replies, REPLIES)
+    found = listing_pipeline(spark, runs, replies, os.path.join(workdir, "landing"), os.path.join(workdir, "tables"))
+    outcomes = load_outcomes(spark, runs, found, Warehouse(os.path.join(workdir, "tables"))).orderBy("run_date").collect()
+    assert [(r.run_date.day, *r[1:]) for r in outcomes] == [
+        (1, 2, 0, 3, "loaded", 3, 3, 3), (2, 2, 1, 1, "loaded", 0, 3, 1), (3, 1, 0, 2, "rejected", 0, 3, 0),
+        (4, 1, 1, 0, "empty", 0, 3, 0), (5, 1, 0, 3, "loaded", 1, 4, 3)]
+
+    # One run a day, one of them twice, leaves the same tables.
+    daily = Warehouse(os.path.join(workdir, "daily"))
+    for k, n in enumerate((1, 2, 3, 4, 5, 5)):
+        listing_pipeline(spark, runs.where(runs.run_date == day(n)), replies, os.path.join(workdir, f"landing{k}"), daily.root)
+    assert load_outcomes(spark, runs, found, daily).orderBy("run_date").collect() == outcomes

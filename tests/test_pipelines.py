@@ -81,3 +81,42 @@ def test_shared_feed_pipeline_from_json_arrays(spark, workdir):
     assert [(r.vehicle_type_id, r.form_factor, r.propulsion_type) for r in cur.collect()] == [("1", "bicycle", None)]
     bikes = spark.read.parquet(latest_version(spark, os.path.join(wh, "gold", BIKE_STATUS.current_table)))
     assert [(r.bike_id, r.is_reserved) for r in bikes.collect()] == [("a", True)]
+
+
+def test_shared_refresh_takes_landings_at_once_or_one_by_one(spark, workdir):
+    from freshlake.operators.landing import land_envelopes
+    from freshlake.plans.jobs import Warehouse, refreshed_feeds
+    from freshlake.plans.pipelines import shared_feed_pipeline
+    from freshlake.specs import VEHICLE_TYPES
+    from helpers import bike, bike_envelopes
+
+    polls = [(0, 100, [bike("a")], "x/f1"), (0, 100, [bike("a")], "x/f1"), (10, 400, [], "x/f2"), (20, 200, [bike("b")], "x/f3"),
+             (30, 500, [bike("b"), bike("c")], "x/f4"), (40, None, None, "x/f5")]
+    schema = {BIKE_STATUS.feed: bike_envelopes(spark, polls).drop("source_file", "landed_at").schema}
+    once, steps = Warehouse(os.path.join(workdir, "once")), Warehouse(os.path.join(workdir, "steps"))
+    for n, (some, wh) in enumerate([(polls, once), (polls, once), *[([p], steps) for p in polls]]):
+        landing = os.path.join(workdir, f"landing{n}")
+        land_envelopes(bike_envelopes(spark, some), landing)
+        shared_feed_pipeline(spark, {BIKE_STATUS.feed: landing}, wh.root, [BIKE_STATUS], schemas=schema)
+    for wh in (once, steps):
+        got = sorted(map(tuple, refreshed_feeds(spark, [BIKE_STATUS, VEHICLE_TYPES], wh).collect()))
+        assert got == [("free_bike_status", 5, 500, 2, 3, 3), ("vehicle_types", 0, None, 0, 0, 0)]
+
+
+def test_a_failing_feed_does_not_stop_the_others(spark, workdir):
+    import pytest
+
+    from freshlake.operators.checks import CheckFailed
+    from freshlake.plans.jobs import Warehouse, refresh_feeds_shared, refreshed_feeds
+    from freshlake.specs import STATION_STATUS
+    from helpers import bike, bike_envelopes
+
+    good = bike_envelopes(spark, [(0, 100, [bike("a")], "f1")])
+    status = "source_file string, landed_at timestamp, data struct<stations:array<struct<station_id:string,num_bikes_available:long>>>, last_updated long, ttl long, version string"
+    row = good.first()
+    torn = spark.createDataFrame([("f1", row.landed_at, {"stations": [("s", 1), ("s", 2)]}, 100, 60, "2.3")], status)  # two rows for one key
+    wh = Warehouse(os.path.join(workdir, "wh"))
+    with pytest.raises(CheckFailed, match="station_status"):
+        refresh_feeds_shared(spark, {BIKE_STATUS.feed: good, STATION_STATUS.feed: torn}, [STATION_STATUS, BIKE_STATUS], wh)
+    got = {r.type: r.history_rows for r in refreshed_feeds(spark, [BIKE_STATUS, STATION_STATUS], wh).collect()}
+    assert got == {"free_bike_status": 1, "station_status": 0}
