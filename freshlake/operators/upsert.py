@@ -37,7 +37,8 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: list[str],
     The source is stored once: it is read several times, and with its true size known Spark can send a
     small one to every task and leave the target unshuffled.
     """
-    if target is None:
+    first_load = target is None
+    if first_load:
         target = source.limit(0)
     cols = target.columns
     types = {c: target.schema[c].dataType for c in cols}
@@ -69,6 +70,9 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: list[str],
         return rows.select(*[(F.col(c) if c in insert_cols and c in needed else F.lit(None)).cast(types[c]).alias(c)
                              for c in cols])
 
+    if first_load:
+        return inserted(src_one).unionByName(inserted(src_null))
+
     t, s = tgt_keyed.alias("t"), src_one.alias("s")
     matched = F.col("s._in_s").isNotNull()
     if version is not None:

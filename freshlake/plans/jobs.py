@@ -308,24 +308,22 @@ def refresh_feed(spark: SparkSession, spec: FeedSpec, landed: DataFrame, warehou
     held = bronze.read()
     facts = [F.max(v).alias(v), F.max(s.entity_count(spec)).alias("entities")]
     everything = stored(landing_keys(landed, *facts), "landings")
-    keys = stored(unstored_keys(everything, held), "new-landings")
+    keys = everything if held is None else stored(unstored_keys(everything, held), "new-landings")
     if not keys.isEmpty():
         keys = stored(_judge_landings(spec, keys, held, runs.rejected()), "judged-landings")
         polls = keys.where("promoted").groupBy("landed_at").agg(F.sum("entities").alias("entities"), F.max(v).alias("version"))
-        counts = polls.agg(F.count("*"), F.count(F.when(F.col("entities") < min_rows, 1))).first()
-        if counts[1]:
-            empty = polls.where(F.col("entities") < min_rows)
-            found = sorted(empty.select("landed_at", F.unix_micros("landed_at"), "version").collect())  # one instant per rejected poll
-            result.rejected = [r[0] for r in found]
+        short = F.when(F.col("entities") < min_rows, F.struct(F.unix_micros("landed_at").alias("at"), "landed_at", "version"))
+        all_polls, empty = polls.agg(F.count("*"), F.sort_array(F.collect_list(short))).first()  # one entry per rejected poll
+        if empty:
+            result.rejected = [poll.landed_at for poll in empty]
+            in_empty = F.unix_micros("landed_at").isin([poll.at for poll in empty])
             if shared_bronze:
-                marked = keys.join(empty.select("landed_at", F.lit(True).alias("_empty")), "landed_at", "left")
-                keys = marked.withColumn("promoted", F.col("promoted") & F.col("_empty").isNull()).drop("_empty")
+                keys = keys.withColumn("promoted", F.col("promoted") & ~in_empty)
             else:
-                runs.reject([(at, version) for _, at, version in found])
-                if counts[0] == counts[1] and everything.count() == keys.count():
+                runs.reject([(poll.at, poll.version) for poll in empty])
+                if all_polls == len(empty) and everything.count() == keys.count():
                     raise CheckFailed(f"{spec.feed}: newest snapshot has fewer than {min_rows} entities; nothing written")
-                keys = keys.join(empty.select("landed_at"), "landed_at", "left_anti")
-            keys = stored(keys, "accepted-landings")
+                keys = keys.where(~in_empty)
 
     stopped, parts = runs.unfinished(), []
     new = None if keys.isEmpty() else landings_of(landed, keys.drop(v, "entities"))
@@ -362,32 +360,43 @@ def _write_promoted(spark: SparkSession, spec: FeedSpec, promoted: list[DataFram
             merged.write.format("noop").mode("overwrite").save()
     if new is not None:
         runs.begin(result.run_id)
-        result.written["bronze"] = bronze.append(new, result.run_id)
-    if merged is None:
-        return  # every landing was late: the newest snapshot is one already promoted
-
-    fresh = rows
-    if path_exists(spark, history_path):
-        # A stored row can only equal a new one at the same version: read just the days of this
-        # run's versions (partition pruning) and its version range (row-group filter).
-        held = (
-            spark.read.schema(spec.stored_history_schema()).parquet(history_path)
-            .where(F.col(SNAPSHOT_DATE).between(utc_day(oldest), utc_day(newest)))
-            .where(F.col(v).between(oldest, newest))
-            .select(*cols)
+
+    def write_bronze() -> None:
+        if new is not None:
+            result.written["bronze"] = bronze.append(new, result.run_id)
+
+    def write_history() -> tuple[DataFrame, dt.datetime]:
+        fresh = rows
+        if path_exists(spark, history_path):
+            # A stored row can only equal a new one at the same version: read just the days of this
+            # run's versions (partition pruning) and its version range (row-group filter).
+            held = (
+                spark.read.schema(spec.stored_history_schema()).parquet(history_path)
+                .where(F.col(SNAPSHOT_DATE).between(utc_day(oldest), utc_day(newest)))
+                .where(F.col(v).between(oldest, newest))
+                .select(*cols)
+            )
+            # Stored before the append: read after it, the anti-join would find nothing new.
+            fresh = stored(rows.join(held, null_safe_on(rows, held, cols), "left_anti"), "new-history")
+        result.written[spec.history_table] = write_counted(
+            fresh.select(*cols, snapshot_day(F.col(v)).alias(SNAPSHOT_DATE)).hint("rebalance", SNAPSHOT_DATE),
+            lambda df: df.write.mode("append").partitionBy(SNAPSHOT_DATE).parquet(history_path),
         )
-        # Stored before the append: read after it, the anti-join would find nothing new.
-        fresh = stored(rows.join(held, null_safe_on(rows, held, cols), "left_anti"), "new-history")
-    result.written[spec.history_table] = write_counted(
-        fresh.select(*cols, snapshot_day(F.col(v)).alias(SNAPSHOT_DATE)).hint("rebalance", SNAPSHOT_DATE),
-        lambda df: df.write.mode("append").partitionBy(SNAPSHOT_DATE).parquet(history_path),
-    )
-    if warehouse.publish:
-        refresh_partitions(spark, "silver", spec.history_table)
-    history_done = now_utc()
+        return fresh, now_utc()
+
+    def write_current() -> None:
+        result.written[spec.current_table] = write_version(merged.select(*spec.current_columns), current_root, result.run_id)
 
-    result.written[spec.current_table] = write_version(merged.select(*spec.current_columns), current_root, result.run_id)
+    if merged is None:
+        return write_bronze()  # every landing was late: the newest snapshot is one already promoted
+
+    # The tables don't read each other, and each write can be repeated, so they run side by side. If one
+    # fails, the run stays unfinished and the next one makes up for it.
+    with ThreadPoolExecutor(3) as pool:
+        writes = [pool.submit(inheritable_thread_target(spark)(write)) for write in (write_bronze, write_history, write_current)]
+    _, (fresh, history_done), _ = [write.result() for write in writes]
     if warehouse.publish:
+        refresh_partitions(spark, "silver", spec.history_table)
         publish_version(spark, "gold", spec.current_table, next_version(current_root, result.run_id))
 
     per_run = fresh.groupBy("_run").agg(F.count(F.lit(1)).alias("rows_inserted"))
