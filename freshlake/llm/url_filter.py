@@ -28,7 +28,10 @@ from freshlake.session import stored
 ALLOW, BLOCK = "allow", "block"
 
 #: Share of the labelled URLs that must hold a combination, and of those that must have its verdict.
-LEAST_SUPPORT, LEAST_CONFIDENCE = 0.01, 0.95
+LEAST_SUPPORT, LEAST_CONFIDENCE = 0.001, 0.95
+
+#: Labelled URLs that must hold a combination; fewer prove nothing.
+LEAST_URLS = 8
 
 
 @dataclass(frozen=True)
@@ -80,14 +83,26 @@ def mine_rules(labelled: DataFrame, least_support: float = LEAST_SUPPORT, least_
     return found.select(F.col("antecedent").alias("combination"), F.substring_index(F.col("consequent")[0], ":", -1).alias("verdict"), "confidence", "support")
 
 
-def matched_verdicts(urls: DataFrame, mined: DataFrame) -> DataFrame:
-    """``url`` and ``verdict`` for each of ``urls`` (distinct, with ``tokens``) that holds a mined combination.
-
-    Each combination is filed under its first token other than the host's end or a level count, as
-    those are shared by most URLs, or else under its first token.
-    """
+def filed_rules(mined: DataFrame) -> DataFrame:
+    """``mined`` with the ``token`` under which a combination is filed: its first one other than the host's end or
+    a level count, as those are shared by most URLs, or else its first token."""
     telling = F.filter("combination", lambda t: ~t.startswith("end:") & ~t.startswith("levels:"))
-    index = mined.select(F.coalesce(F.get(telling, F.lit(0)), F.col("combination")[0]).alias("token"), "combination", F.struct("confidence", "support", F.size("combination").alias("n"), "verdict").alias("rule"))
+    return mined.withColumn("token", F.coalesce(F.get(telling, F.lit(0)), F.col("combination")[0]))
+
+
+def needed_rules(mined: DataFrame) -> DataFrame:
+    """``mined`` (stored) without combinations that a part of theirs makes needless: one with the same verdict and no less
+    confidence. A URL that holds the whole holds the part, so no verdict changes."""
+    parts = filed_rules(mined).select("token", "verdict", F.col("combination").alias("part"), F.col("confidence").alias("part_confidence"))
+    wholes = mined.select("combination", "verdict", "confidence", F.explode("combination").alias("token")).join(parts, ["token", "verdict"])
+    shorter = (F.size("part") < F.size("combination")) & (F.size(F.array_intersect("part", "combination")) == F.size("part"))
+    needless = wholes.where(shorter & (F.col("part_confidence") >= F.col("confidence"))).select("combination", "verdict").distinct()
+    return mined.join(needless, ["combination", "verdict"], "left_anti")
+
+
+def matched_verdicts(urls: DataFrame, mined: DataFrame) -> DataFrame:
+    """``url`` and ``mined_verdict`` for each of ``urls`` (distinct, with ``tokens``) that holds a mined combination."""
+    index = filed_rules(mined).select("token", "combination", F.struct("confidence", "support", F.size("combination").alias("n"), "verdict").alias("rule"))
     met = urls.select("url", "tokens", F.explode("tokens").alias("token")).join(index, "token")
     held = met.where(F.size(F.array_intersect("tokens", "combination")) == F.size("combination"))
     return held.groupBy("url").agg(F.max("rule").alias("rule")).select("url", F.col("rule.verdict").alias("mined_verdict"))
@@ -100,7 +115,10 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     urls = pages.select("url").distinct().select("url", host.alias("host"), path.alias("path"))
     urls = stored(urls.select("url", given_rule(rules, F.col("host"), F.col("path")).alias("given"), url_tokens(F.col("host"), F.col("path")).alias("tokens")), "urls")
     labelled = urls.where("given IS NOT NULL").select("tokens", "given.verdict")
-    mined = stored(mine_rules(labelled), "url-rules") if not labelled.isEmpty() else None
+    n, mined = labelled.count(), None
+    if n:
+        support = min(1.0, max(LEAST_SUPPORT, LEAST_URLS / n))
+        mined = stored(needed_rules(stored(mine_rules(labelled, support), "mined-rules")), "url-rules")
     rows = pages.select(F.struct("*").alias("page"), "url", host.alias("host"), path.alias("path"))
     rows = rows.withColumn("given", given_rule(rules, F.col("host"), F.col("path")))
     if mined is None:

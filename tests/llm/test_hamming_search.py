@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from freshlake.llm import hamming_search as hs
@@ -22,31 +23,38 @@ def codes(n, seed=1):
     return [int(np.uint64(rng.choice(kinds)()).astype(np.int64)) for _ in range(n)]
 
 
-def test_search_in_one_block_equals_brute_force():
-    for n, k in ((1, 3), (40, 10), (5000, 7)):
-        held = np.unique(np.array(codes(n), np.int64))
-        ids = np.random.default_rng(0).permutation(len(held))
-        asked = np.array(codes(12, seed=9), np.int64)
-        query, code, away = hs.nearest(held.view(np.uint64), ids, asked.view(np.uint64), k)
-        for q in range(len(asked)):
-            all_away = np.bitwise_count((held ^ asked[q]).view(np.uint64))
-            best = np.lexsort((ids, all_away))[:k]
-            mine = query == q
-            assert sorted(zip(away[mine], ids[code[mine]])) == [(all_away[i], ids[i]) for i in best]
-
-
-def test_neighbours_equal_brute_force_in_one_and_many_blocks(spark, monkeypatch):
-    rows = dict(enumerate(codes(700)))
-    table = spark.createDataFrame([(i, c, "x") for i, c in rows.items()] + [(3, rows[3], "x"), (None, 5, "x"), (900, None, "x")], "id long, code long, query string")
-    want = slow_nearest(rows, [i for i in rows if i % 10 == 0], 5)
-    for size in (hs.CODES_AT_ONCE, 100):
-        monkeypatch.setattr(hs, "CODES_AT_ONCE", size)
-        monkeypatch.setattr(hs, "QUERIES_AT_ONCE", size // 4)
-        assert sorted(map(tuple, hs.nearest_codes(table, table.where("id % 10 = 0"), 5).collect())) == want
+def test_neighbours_equal_brute_force(spark):
+    for n, k in ((1, 3), (12, 20), (700, 5), (5000, 7)):
+        rows = dict(enumerate(codes(n)))
+        table = spark.createDataFrame([(i, c, "x") for i, c in rows.items()] + [(0, rows[0], "x"), (None, 5, "x"), (9000, None, "x")], "id long, code long, query string")
+        want = slow_nearest(rows, [i for i in rows if i % 50 == 0], k)
+        assert sorted(map(tuple, hs.nearest_codes(table, table.where("id % 50 = 0"), k).collect())) == want
+
+
+def test_remote_queries_are_searched_to_the_end(spark):
+    """Codes with few bits set, and one query with all of them."""
+    rows = {i: 1 << i for i in range(60)} | {60: -1}
+    table = spark.createDataFrame(list(rows.items()), "id long, code long")
+    got = hs.nearest_codes(table, table.where("id = 60"), 4)
+    assert sorted(map(tuple, got.collect())) == slow_nearest(rows, [60], 4)
+
+
+def test_empty_tables(spark):
+    table = spark.createDataFrame([(1, 5)], "id long, code long")
     assert hs.nearest_codes(table.limit(0), table.limit(0)).count() == 0
+    assert hs.nearest_codes(table, table.limit(0)).count() == 0
+    assert hs.nearest_codes(table.limit(0), table).count() == 0
+
+
+def test_segments_cover_all_bits():
+    for n in (0, 1, 100, 10**5, 10**9):
+        cuts = hs.segments_for(n)
+        assert cuts[0][0] == 0 and all(a + w == b for (a, w), (b, _) in zip(cuts, cuts[1:])) and sum(cuts[-1]) == 64
 
 
 def test_sign_codes(spark):
     rows = [([0.5, -1.0, 0.0, 2.0],), ([],), (None,), ([1.0] * 64,)]
     got = spark.createDataFrame(rows, "v array<float>").select(hs.sign_code(F.col("v"))).collect()
     assert [r[0] for r in got] == [0b1001, 0, None, -1]
+    with pytest.raises(Exception, match="more than 64 values"):
+        spark.createDataFrame([([1.0] * 65,)], "v array<float>").select(hs.sign_code(F.col("v"))).collect()
