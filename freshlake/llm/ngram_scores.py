@@ -10,8 +10,9 @@ as (n-gram, 1) to (n-gram, q); a count is read back by probing (n-gram, 1), (n-g
 until one is absent. A pair's probability is interpolated with that of its second word, and that
 with an even share for words the model doesn't hold.
 
-Beside the model's score, every text gets an exact add-one unigram score. The shards return the exact
-counts of words for it.
+``score_texts`` trains and scores in one pass over a table. Beside the model's score, every text gets an exact
+add-one unigram score there; the shards return the exact counts of words for it. ``store_model`` writes the filters
+to a folder, and ``score_with_model`` scores any other table with them later.
 
 Tokens are words with A to Z lower-cased, and one end mark per text. They are told apart by 64-bit
 hash. Null, empty and blank texts consist of the end mark. Repeated rows are scored, and counted in
@@ -25,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -224,6 +226,12 @@ def log_probabilities(tokens: np.ndarray, sizes: np.ndarray, word_levels: np.nda
     return np.log10(PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * word)
 
 
+def _levels_by_length(answers: pa.Table) -> list[np.ndarray]:
+    """Levels of a chunk's distinct words and pairs, in order of their hashes; ``answers`` are in order of shards."""
+    length, levels = answers["length"].to_pylist(), answers["levels"].to_pylist()
+    return [np.frombuffer(b"".join(x for k, x in zip(length, levels, strict=True) if k == wanted), np.uint8) for wanted in (1, 2)]
+
+
 def _score(n_tokens: int, n_words: int):
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         """Scores of a chunk's texts from what the shards answered."""
@@ -231,8 +239,7 @@ def _score(n_tokens: int, n_words: int):
         sizes = row.column("sizes")[0].values.to_numpy()
         tokens = _chunk_tokens(row.column("words")[0].as_py(), row.column("tokens")[0].as_py())
         answers = answers.sort_by("shard")
-        length, levels = answers["length"].to_pylist(), answers["levels"].to_pylist()
-        word_levels, pair_levels = (np.frombuffer(b"".join(x for k, x in zip(length, levels, strict=True) if k == wanted), np.uint8) for wanted in (1, 2))
+        word_levels, pair_levels = _levels_by_length(answers)
         counts = np.concatenate([_unpacked(x, np.uint64) for x in answers["counts"].to_pylist()])
         exact = counts[_unpacked(row.column("tokens")[0].as_py(), np.uint32)]
         first = np.cumsum(sizes) - sizes
@@ -248,20 +255,27 @@ def _score(n_tokens: int, n_words: int):
     return score
 
 
+def _chunks(docs: DataFrame, trained: Column) -> tuple[DataFrame, str]:
+    """Stored chunks of the texts of ``docs``, and the type of the struct that holds the other columns."""
+    others = F.struct(*[F.col(c) for c in docs.columns if c != "text"]) if len(docs.columns) > 1 else F.struct(F.lit(None).cast("string").alias("none"))
+    rows = docs.select(others.alias("document"), trained.alias("trained"), F.col("text").cast("binary").alias("text"))
+    document = rows.schema["document"].dataType.simpleString()
+    chunks = rows.mapInArrow(_gather, f"documents array<{document}>, {_CHUNK}")
+    return stored(chunks.withColumn("chunk", F.monotonically_increasing_id()), "text-chunks"), document  # chunk numbers are fixed from here on
+
+
+def _total(sizes: Column) -> Column:
+    return F.coalesce(F.sum(F.aggregate(sizes, F.lit(0).cast("long"), lambda a, x: a + x)), F.lit(0))
+
+
 def score_texts(docs: DataFrame, trained: Column) -> DataFrame:
     """Scores the ``text`` of every row with a model of the rows for which ``trained`` is true:
     ``n_tokens``, ``n_known`` (tokens met in training), ``train_tokens`` (all tokens of the training
     texts), ``base_score`` (exact, add-one unigrams) and ``score`` (the model's), both log10. The other
     columns come back inside the struct ``document``."""
-    others = F.struct(*[F.col(c) for c in docs.columns if c != "text"])
-    rows = docs.select(others.alias("document"), trained.alias("trained"), F.col("text").cast("binary").alias("text"))
-    document = rows.schema["document"].dataType.simpleString()
-    chunks = rows.mapInArrow(_gather, f"documents array<{document}>, {_CHUNK}")
-    chunks = stored(chunks.withColumn("chunk", F.monotonically_increasing_id()), "text-chunks")  # chunk numbers are fixed from here on
-
-    total = lambda sizes: F.coalesce(F.sum(F.aggregate(sizes, F.lit(0).cast("long"), lambda a, x: a + x)), F.lit(0))
+    chunks, document = _chunks(docs, trained)
     counted = F.transform(F.arrays_zip("trained", "sizes"), lambda x: F.when(x["trained"], x["sizes"]).otherwise(F.lit(0).cast("long")))
-    n_all, n_tokens = chunks.agg(total(F.col("sizes")), total(counted)).first()
+    n_all, n_tokens = chunks.agg(_total(F.col("sizes")), _total(counted)).first()
     asked = chunks.drop("documents").mapInArrow(_ask(n_all // SHARD_TOKENS + 1), _QUESTIONS)
     answers = stored(asked.groupBy("shard").applyInArrow(_answer, _ANSWERS), "gram-answers")
     n_words = answers.agg(F.coalesce(F.sum("new_words"), F.lit(0))).first()[0]
@@ -271,6 +285,87 @@ def score_texts(docs: DataFrame, trained: Column) -> DataFrame:
     return both.applyInArrow(_score(n_tokens, n_words), schema)
 
 
+#: Chunks whose counts are added up before they reach a shard, so that a common word is not sent there by every chunk.
+CHUNKS_AT_ONCE = 1000
+
+
+def _added_up(asked: pa.Table) -> tuple[list[int], list[np.ndarray], list[np.ndarray]]:
+    """Distinct n-grams of one shard with their counts, by length."""
+    lengths, grams, counts = [], [], []
+    for length in sorted(set(asked["length"].to_pylist())):
+        some = asked.filter(pc.equal(asked["length"], length))
+        found, at = np.unique(np.concatenate([np.frombuffer(x, np.uint64) for x in some["grams"].to_pylist()]), return_inverse=True)
+        lengths.append(length)
+        grams.append(found)
+        counts.append(np.bincount(at, np.concatenate([_unpacked(x, np.uint32) for x in some["n"].to_pylist()])))
+    return lengths, grams, counts
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    lengths, grams, counts = _added_up(asked)
+    most = 2**32 - 1  # far more than so many chunks hold, unless single texts are gigabytes long
+    return pa.table({
+        "shard": pa.array([asked["shard"][0].as_py()] * len(lengths), pa.int64()), "chunk": pa.array([0] * len(lengths), pa.int64()), "length": pa.array(lengths, pa.int8()),
+        "grams": pa.array([g.tobytes() for g in grams], pa.binary()), "n": pa.array([_packed(np.minimum(n, most), np.uint32) for n in counts], pa.binary())})
+
+
+def _build(asked: pa.Table) -> pa.Table:
+    """One shard of a model: its filter, and how many different words it holds."""
+    lengths, grams, counts = _added_up(asked)
+    held = Filter.of(np.concatenate(grams), np.concatenate(counts))
+    n_words = len(grams[lengths.index(1)]) if 1 in lengths else 0
+    return pa.table({"shard": asked["shard"][:1], "filter": pa.array([held.words.tobytes()], pa.binary()), "n_words": pa.array([n_words], pa.int64())})
+
+
+def store_model(docs: DataFrame, path: str) -> None:
+    """Trains a model on the ``text`` of every row and writes it to the new folder ``path``, one row per shard."""
+    chunks, _ = _chunks(docs.select("text"), F.lit(True))
+    n_tokens, n_chunks = chunks.agg(_total(F.col("sizes")), F.count("*")).first()
+    shards = n_tokens // SHARD_TOKENS + 1
+    asked = chunks.drop("documents").mapInArrow(_ask(shards), _QUESTIONS)
+    groups = -(-n_chunks // CHUNKS_AT_ONCE)
+    if groups > 1:
+        asked = asked.groupBy("shard", F.pmod(F.xxhash64("chunk"), F.lit(groups))).applyInArrow(_add_up, _QUESTIONS)
+    built = asked.groupBy("shard").applyInArrow(_build, "shard long, filter binary, n_words long")
+    built.select("*", F.lit(shards).cast("long").alias("shards"), F.lit(n_tokens).cast("long").alias("n_tokens")).write.parquet(path)
+
+
+def _look_up(asked: pa.Table, shard: pa.Table) -> pa.Table:
+    """Levels of the n-grams that some chunks ask one shard about."""
+    held = Filter(np.frombuffer(shard["filter"][0].as_py(), np.uint64)) if shard.num_rows else None
+    grams = [np.frombuffer(x, np.uint64) for x in asked["grams"].to_pylist()]
+    levels = [(held.levels(g) if held else np.zeros(len(g), np.uint8)).tobytes() for g in grams]
+    return pa.table({"shard": asked["shard"], "chunk": asked["chunk"], "length": asked["length"], "levels": pa.array(levels, pa.binary())})
+
+
+def _score_by_model(n_tokens: int, n_words: int):
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        row = chunk.combine_chunks().to_batches()[0]
+        sizes = row.column("sizes")[0].values.to_numpy()
+        tokens = _chunk_tokens(row.column("words")[0].as_py(), row.column("tokens")[0].as_py())
+        by_token = log_probabilities(tokens, sizes, *_levels_by_length(answers.sort_by("shard")), n_tokens, n_words)
+        return pa.table({"document": row.column("documents")[0].values, "n_tokens": pa.array(sizes), "score": pa.array(np.add.reduceat(by_token, np.cumsum(sizes) - sizes))})
+
+    return score
+
+
+def score_with_model(docs: DataFrame, path: str) -> DataFrame:
+    """Scores the ``text`` of every row with the model that ``store_model`` wrote to ``path``: ``n_tokens`` and ``score``
+    (log10). The other columns come back inside the struct ``document``.
+
+    A table much larger than the training texts asks each shard in several parts, each with a copy of its filter."""
+    model = docs.sparkSession.read.parquet(path)
+    shards, n_tokens, n_words = model.agg(*[F.coalesce(x, F.lit(0)) for x in (F.max("shards"), F.max("n_tokens"), F.sum("n_words"))]).first()
+    shards = max(shards, 1)
+    chunks, document = _chunks(docs, F.lit(False))
+    parts = chunks.agg(_total(F.col("sizes"))).first()[0] // (shards * SHARD_TOKENS) + 1
+    asked = chunks.drop("documents").mapInArrow(_ask(shards), _QUESTIONS).drop("n").withColumn("part", F.pmod(F.xxhash64("chunk"), F.lit(parts)))
+    filters = model.select("shard", "filter", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"))
+    answers = asked.groupBy("shard", "part").cogroup(filters.groupBy("shard", "part")).applyInArrow(_look_up, "shard long, chunk long, length byte, levels binary")
+    scored = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+    return scored.applyInArrow(_score_by_model(n_tokens, n_words), f"document {document}, n_tokens long, score double")
+
+
 #: Documents are dealt into folds by a checksum of their id; one fold is left out of training.
 FOLDS, HELD_OUT_FOLD = 7, 2
 

@@ -91,3 +91,39 @@ def test_filter_returns_the_level_of_each_count():
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     assert ns.document_scores(spark, str(tmp_path)).count() == 0
+
+
+def slow_scores(trained, texts):
+    """Scores by the interpolated model from plain counts, quantised as the filter does."""
+    pairs_of = lambda t: list(zip([None, *words(t)], words(t)))
+    singles, pairs = Counter(w for t in trained for w in words(t)), Counter(p for t in trained for p in pairs_of(t))
+    held = lambda n: 1.4 * 2 ** math.floor(math.log2(n)) if n else 0.0
+    n_tokens = sum(singles.values())
+    def probability(before, word):
+        first, second = held(singles[before]), held(singles[word])
+        follows = min(held(pairs[before, word]), first, second) / first if first else 0
+        alone = ns.WORD_WEIGHT * min(second / n_tokens, 1) + (1 - ns.WORD_WEIGHT) / (len(singles) + 1)
+        return ns.PAIR_WEIGHT * follows + (1 - ns.PAIR_WEIGHT) * alone
+    return [sum(math.log10(probability(*p)) for p in pairs_of(t)) for t in texts]
+
+
+@pytest.mark.parametrize("sizes", [{}, {"SHARD_TOKENS": 700, "CHUNK_TOKENS": 300, "CHUNKS_AT_ONCE": 2}])
+def test_stored_model_scores_another_table(spark, tmp_path, monkeypatch, sizes):
+    for name, size in {"BITS_PER_ENTRY": 60, **sizes}.items():  # hardly any absent n-gram seems present
+        monkeypatch.setattr(ns, name, size)
+    rows = documents()
+    trained, others = [t for _, t in rows[:150]], rows[150:]
+    ns.store_model(spark.createDataFrame([(t,) for t in trained], "text string"), str(tmp_path / "model"))
+    asked = spark.createDataFrame([(n, i, t) for n, (i, t) in enumerate(others)], "place long, score long, text string")
+    got = {r.document.place: r for r in ns.score_with_model(asked, str(tmp_path / "model")).collect()}
+    assert len(got) == len(others)
+    want = slow_scores(trained, [t for _, t in others])
+    assert all(got[n].n_tokens == len(words(t)) for n, (_, t) in enumerate(others))
+    assert sum(got[n].score == pytest.approx(want[n]) for n in got) > 0.98 * len(want)
+
+
+def test_stored_model_of_no_texts(spark, tmp_path):
+    none = spark.createDataFrame([], "text string")
+    ns.store_model(none, str(tmp_path / "model"))
+    assert ns.score_with_model(none, str(tmp_path / "model")).count() == 0
+    assert ns.score_with_model(spark.createDataFrame([("a b",)], "text string"), str(tmp_path / "model")).first().score == pytest.approx(3 * math.log10(0.6 * 0.05))
