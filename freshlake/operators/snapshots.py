@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from freshlake.functions.typed import epoch_to_timestamp, flag_to_boolean, flag_to_long, nested_to_text
+from freshlake.functions.typed import epoch_to_timestamp, flag_to_boolean, flag_to_long, nested_to_text, typed_field
 from freshlake.operators.joins import join_stored
 from freshlake.operators.running import running_aggregate
 from freshlake.specs import (
@@ -105,14 +105,14 @@ def _field_expr(e: Column, element: T.StructType, f: Field) -> Column:
     src_type = element[f.name].dataType
     if f.kind == "bool_flag":
         out = flag_to_boolean(src) if isinstance(src_type, T.StringType) else (
-            src if isinstance(src_type, T.BooleanType) else src.try_cast("double") != 0)
+            src if isinstance(src_type, T.BooleanType) else typed_field(src, "double") != 0)
     elif f.kind == "long_flag":
-        out = flag_to_long(src) if isinstance(src_type, T.StringType) else src.try_cast("bigint")
+        out = flag_to_long(src) if isinstance(src_type, T.StringType) else typed_field(src, "bigint")
     elif f.kind == "json":
-        out = nested_to_text(src) if isinstance(src_type, (T.StructType, T.ArrayType, T.MapType)) else src.try_cast("string")
+        out = nested_to_text(src) if isinstance(src_type, (T.StructType, T.ArrayType, T.MapType)) else typed_field(src, "string")
     else:
         want = {"string": T.StringType(), "double": T.DoubleType(), "bigint": T.LongType()}[f.dtype]
-        out = src if src_type == want else src.try_cast(f.dtype)
+        out = src if src_type == want else typed_field(src, f.dtype)
     return out.alias(f.name)
 
 

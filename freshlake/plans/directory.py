@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshlake.functions.dates import load_date_from_path
+from freshlake.functions.dates import fill_zero, load_date_from_path
 from freshlake.operators import directory as d
 from freshlake.operators.linkage import similar_names
 from freshlake.operators.metrics import upsert_metrics
-from freshlake.operators.reports import category_report, order_by_total
+from freshlake.operators.reports import category_report, count_by, order_by_total
 from freshlake.operators.running import running_aggregate
 from freshlake.plans.extraction import Extraction
 from freshlake.plans.jobs import Warehouse, read_periods, run_directory_load
@@ -95,15 +95,16 @@ def load_outcomes(spark: SparkSession, runs: DataFrame, found: Extraction, wareh
     """How each day's directory run ended: regions asked and failed, records landed, and what the load made of them."""
     day = F.col("run_date")
     regions = lambda rows, name: rows.groupBy("run_date").agg(F.countDistinct("region").alias(name))
-    landed = found.records.groupBy(load_date_from_path("source_file").alias("run_date")).agg(F.count("*").alias("records"))
-    history = read_daily_partitions(spark, warehouse.path("silver", "brewery_daily"), DIRECTORY_SCHEMA).withColumnRenamed(d.LOAD_DATE, "run_date")
-    report = history.select("run_date", "country").distinct().groupBy("run_date").agg(F.count("*").alias("report_rows"))
+    landed = count_by(found.records.select(load_date_from_path("source_file").alias("run_date")), ["run_date"], "records")
+    history = read_daily_partitions(spark, warehouse.path("silver", "brewery_daily"), DIRECTORY_SCHEMA)
+    history = d.shape_columns(history, keep=["id", "country", d.LOAD_DATE], rename={d.LOAD_DATE: "run_date"})
+    report = count_by(history.select("run_date", "country").distinct(), ["run_date"], "report_rows")
     first_seen = history.where("id IS NOT NULL").groupBy("id").agg(F.min("run_date").alias("run_date"))
-    new = first_seen.groupBy("run_date").agg(F.count("*").alias("new_listings"))
+    new = count_by(first_seen, ["run_date"], "new_listings")
     days = regions(runs, "regions")
     for part in (regions(runs.where("http_status = 200"), "answered"), regions(found.failures, "incomplete"), landed, report, new):
         days = days.join(part, "run_date", "left")
-    days = stored(days.na.fill(0), "directory-days")
+    days = stored(fill_zero(days, days.columns[1:]), "directory-days")
     days = days.join(running_aggregate(days, "run_date", "new_listings", F.trunc(day, "month"), "sum", "listings"), "run_date")
     status = F.when(F.col("records") == 0, "empty").when(F.col("report_rows") == 0, "rejected").otherwise("loaded")
     return days.select("run_date", "regions", (F.col("regions") - F.col("answered") + F.col("incomplete")).alias("failed_regions"),

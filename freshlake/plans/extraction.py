@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from freshlake.functions.dates import fill_zero
 from freshlake.operators.checks import CheckFailed
 from freshlake.session import read_input, scratch_path, stored
 from freshlake.specs import DIRECTORY_RAW_FIELDS
@@ -43,7 +44,7 @@ def extract_listing(runs: DataFrame, replies: DataFrame, per_file: int = RECORDS
 
     good = F.col("found").isNotNull()
     per_run = answers.groupBy("run_id").agg(F.count("*").alias("answered"), F.count(F.when(~good, 1)).alias("bad"), F.sum(F.when(good, F.col("n")).otherwise(0)).alias("records_found"))
-    judged = chosen.join(per_run, "run_id", "left").na.fill(0, ["answered", "bad", "records_found"])
+    judged = fill_zero(chosen.join(per_run, "run_id", "left"), ["answered", "bad", "records_found"])
     reason = (
         F.when(~F.col("usable"), "no total or page size")
         .when(F.col("answered") < F.col("pages"), "page without a reply")
