@@ -36,7 +36,7 @@ def extract_listing(runs: DataFrame, replies: DataFrame, per_file: int = RECORDS
     chosen = stored(chosen.select("run_id", "region", "run_date", "reported_total", usable.alias("usable"), pages.alias("pages")), "extractions")
 
     fields = ", ".join(f"{c}: string" for c in DIRECTORY_RAW_FIELDS)
-    is_array = F.ltrim("body").startswith("[") & F.expr("try_parse_json(body)").isNotNull()
+    is_array = F.col("body").rlike(r"^\s*\[") & F.expr("try_parse_json(body)").isNotNull()
     found = F.when((F.col("http_status") == 200) & is_array, F.from_json("body", f"array<struct<{fields}>>"))
     answers = replies.join(chosen.select("run_id", "pages"), "run_id").where(F.col("page").between(1, F.col("pages")))
     answers = answers.dropDuplicates(["run_id", "page"]).select("run_id", "page", found.alias("found"))

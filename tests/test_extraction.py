@@ -30,7 +30,7 @@ def tables(spark):
         (8, "total", DAY, 1, 2, 200, None), (9, "size", DAY, 1, 0, 200, 3), (10, "none", DAY, 1, 2, 200, 0), (11, "broken", DAY, 1, 2, 200, 2),
     ]
     replies = [
-        (2, 1, 200, page(0, 2)), (2, 2, 200, page(2, 2)), (2, 2, 200, page(2, 2)), (2, 3, 200, page(4, 1)), (2, 4, 200, page(9, 1)),
+        (2, 1, 200, page(0, 2)), (2, 2, 200, page(2, 2)), (2, 2, 200, page(2, 2)), (2, 3, 200, "\n " + page(4, 1)), (2, 4, 200, page(9, 1)),
         (4, 1, 200, page(0, 2)), (4, 2, 200, page(2, 1)), (5, 1, 200, page(0, 2)), (6, 1, 200, '{"id": "x"}'), (7, 1, 429, None),
         (11, 1, 200, '[{"id": "a"}, {"id": '),
     ]
