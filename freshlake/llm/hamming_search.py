@@ -80,6 +80,14 @@ def _first_met(segments: list[tuple[int, int]]) -> Column:
     return ~met_before
 
 
+def _met(asked: DataFrame, index: DataFrame, segments: list[tuple[int, int]], radii: range) -> DataFrame:
+    """The pairs of a query and a code that are met first at these ``radii``.
+
+    Spark takes the probes for as few as the queries they come from and would broadcast them, though a query
+    has thousands; the hint keeps them off the driver."""
+    return _probes(asked, segments, radii).hint("merge").join(index, ["segment", "value"]).where(_first_met(segments))
+
+
 def nearest_distinct(held: DataFrame, asked: DataFrame, k: int) -> DataFrame:
     """For each distinct ``query`` of ``asked`` the ``k`` nearest of the distinct codes ``held`` (``code`` and
     ``first_id``, which breaks ties): ``query``, ``code``, ``first_id`` and ``distance``."""
@@ -92,7 +100,7 @@ def nearest_distinct(held: DataFrame, asked: DataFrame, k: int) -> DataFrame:
     found, done = None, []
     for radius in range(1, max(width for _, width in segments) + 1):
         radii = range(0 if radius == 1 else radius, radius + 1)  # the first join looks up values as they are, too
-        met = _probes(asked, segments, radii).join(index, ["segment", "value"]).where(_first_met(segments))
+        met = _met(asked, index, segments, radii)
         near = met.withColumn("distance", F.bit_count(F.col("query").bitwiseXOR(F.col("code")))).where("distance <= reach").select(*columns)
         if found is not None:
             near = near.unionByName(found)

@@ -39,6 +39,15 @@ def test_remote_queries_are_searched_to_the_end(spark):
     assert sorted(map(tuple, got.collect())) == slow_nearest(rows, [60], 4)
 
 
+def test_probes_are_not_broadcast(spark):
+    """A few queries have many probes, which must not pass through the driver."""
+    segments = hs.segments_for(1000)
+    index = hs._filed(spark.createDataFrame([(5, 1)], "code long, first_id long"), segments)
+    asked = spark.range(3).select(F.col("id").alias("query"), F.lit(64).alias("reach"))
+    plan = hs._met(asked, index, segments, range(2, 3))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_empty_tables(spark):
     table = spark.createDataFrame([(1, 5)], "id long, code long")
     assert hs.nearest_codes(table.limit(0), table.limit(0)).count() == 0
