@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from freshlake.session import path_exists, stored
+from freshlake.session import decode_few_rows, path_exists, stored
 
 BATCH_COL = "load_batch"
 
@@ -25,6 +25,7 @@ def landed_stream(spark: SparkSession, path: str, schema: T.StructType, max_file
     ``path`` is a landing folder (files in nested folders included), or one Parquet file (read
     through its folder with a file-name filter). Files are taken oldest first.
     """
+    decode_few_rows(spark)
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
