@@ -10,5 +10,5 @@
 - ``landing``: page plans and bounded-size landing files.
 - ``retention``: expired landing files by the date in their names.
 - ``running``: prefix aggregates without a single-task window.
-- ``joins``: broadcast only behind a measured size.
+- ``joins``: joins with a side that is small by its measured size or by its nature.
 """

@@ -91,3 +91,28 @@ def test_running_max_spans_days(spark):
          (dt.datetime(2024, 5, 9, 0), None)], "t timestamp, v bigint")
     got = sorted((r.t, r.m) for r in s.running_max(df, "t", "v", "m").collect())
     assert [m for _, m in got] == [5, 5, 9, 9]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_polls_are_not_shuffled_to_learn_which_are_promoted(spark):
+    """A poll holds thousands of bikes, so it stays where it is even if the marks exceed the broadcast limit."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, -1)
+    try:
+        polls = bike_envelopes(spark, [(0, 200, [bike("a")], "f1"), (5, 100, [bike("b")], "f2"), (9, 300, [bike("c")], "f3")])
+        kept = s.promote(polls)
+        assert "SortMergeJoin" not in _plan(kept)
+        assert sorted(r.last_updated for r in kept.collect()) == [200, 300]
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_current_state_looks_at_newest_versions_only(spark):
+    """Bike a has two places at version 100, which is the newest of bike b but not its own."""
+    polls = bike_envelopes(spark, [(0, 100, [bike("a"), bike("a", lat=1.0), bike("b")], "f1"), (5, 200, [bike("a", lat=2.0)], "f2")])
+    got = s.feed_current(BIKE_STATUS, polls)
+    assert sorted((r.bike_id, r.last_updated, r.lat) for r in got.collect()) == [("a", 200, 2.0), ("b", 100, 45.0)]
