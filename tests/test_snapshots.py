@@ -111,6 +111,15 @@ def test_polls_are_not_shuffled_to_learn_which_are_promoted(spark):
         spark.conf.set(key, before)
 
 
+def test_entities_are_counted_from_one_field(spark, workdir):
+    rows = [(0, 100, [bike("a"), bike(None)], "f1"), (5, 200, [], "f2"), (9, 300, None, "f3")]
+    bike_envelopes(spark, rows).write.parquet(f"{workdir}/polls")
+    polls = spark.read.parquet(f"{workdir}/polls")
+    sizes = s.snapshot_sizes(BIKE_STATUS, polls)
+    assert "bike_id" in _plan(sizes) and "rental_uris" not in _plan(sizes)
+    assert sorted(tuple(r) for r in sizes.collect()) == [(100, 2, 1), (200, 0, 1), (300, 0, 1)]
+
+
 def test_current_state_looks_at_newest_versions_only(spark):
     """Bike a has two places at version 100, which is the newest of bike b but not its own."""
     polls = bike_envelopes(spark, [(0, 100, [bike("a"), bike("a", lat=1.0), bike("b")], "f1"), (5, 200, [bike("a", lat=2.0)], "f2")])
