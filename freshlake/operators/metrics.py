@@ -19,9 +19,11 @@ def upsert_metrics(entities: DataFrame, key: str, load_col: str, loads: DataFram
     """``entities`` holds (``key``, ``load_col``) for every accepted row; null keys are left out.
     ``loads`` lists the loads to report (one column ``load_col``). ``bucket`` is a monotone
     function of ``load_col`` used to split the running sum (for example the day)."""
-    pairs = entities.where(F.col(key).isNotNull()).select(key, load_col).distinct()
+    seen_at = entities.where(F.col(key).isNotNull()).select(key, load_col)
+    # Nearly all pairs differ, so they are shuffled as they are: tables of them before the shuffle would fill the memory.
+    pairs = seen_at.repartition(key, load_col).distinct()
     present = pairs.groupBy(load_col).agg(F.count(F.lit(1)).alias("_present"))
-    first_seen = pairs.groupBy(key).agg(F.min(load_col).alias(load_col))
+    first_seen = seen_at.groupBy(key).agg(F.min(load_col).alias(load_col))
     inserted = first_seen.groupBy(load_col).agg(F.count(F.lit(1)).alias("inserted"))
     per_load = (
         loads.select(load_col).distinct()
