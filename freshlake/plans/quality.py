@@ -173,19 +173,20 @@ def bike_dwell_times(spark: SparkSession, tables_dir: str, decimals: int = 3) ->
     flat = s.flatten_entities(spec, s.promote(read_input(spark, tables_dir, spec.table)), with_timestamps=False)
     known = flat.where(F.col("bike_id").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         "bike_id", "last_updated", F.round("lat", decimals).alias("lat"), F.round("lon", decimals).alias("lon"))
-    # One position per bike and version (the greatest, if a version holds two).
-    per_version = known.groupBy("bike_id", "last_updated").agg(F.max(F.struct("lat", "lon")).alias("p"))
+    # One position per bike and version (the greatest, if a version holds two). A poll has a bike once, so there is
+    # nothing to sum up before the shuffle; dealt out by bike, rows need no other one for the windows and spells.
+    per_version = known.repartition("bike_id").groupBy("bike_id", "last_updated").agg(F.max(F.struct("lat", "lon")).alias("p"))
     w = Window.partitionBy("bike_id").orderBy("last_updated")
     moved = F.coalesce(~F.lag("p").over(w).eqNullSafe(F.col("p")), F.lit(True)).cast("int")
     spells = per_version.withColumn("_moved", moved).withColumn(
         "_spell", F.sum("_moved").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     out = spells.groupBy("bike_id", "_spell").agg(
-        F.first("p").alias("p"), F.min("last_updated").alias("first_seen"),
+        F.first("p.lat").alias("lat"), F.first("p.lon").alias("lon"), F.min("last_updated").alias("first_seen"),
         F.max("last_updated").alias("last_seen"), F.count(F.lit(1)).alias("snapshots"),
     )
     return out.where(F.col("snapshots") >= 2).select(
-        "bike_id", F.col("p.lat").alias("lat"), F.col("p.lon").alias("lon"), "first_seen", "last_seen", "snapshots",
+        "bike_id", "lat", "lon", "first_seen", "last_seen", "snapshots",
         (F.col("last_seen") - F.col("first_seen")).alias("seconds"),
     )
 
