@@ -125,3 +125,26 @@ def test_current_state_looks_at_newest_versions_only(spark):
     polls = bike_envelopes(spark, [(0, 100, [bike("a"), bike("a", lat=1.0), bike("b")], "f1"), (5, 200, [bike("a", lat=2.0)], "f2")])
     got = s.feed_current(BIKE_STATUS, polls)
     assert sorted((r.bike_id, r.last_updated, r.lat) for r in got.collect()) == [("a", 200, 2.0), ("b", 100, 45.0)]
+
+
+def test_first_landed_rows_compare_only_shared_versions(spark):
+    env = bike_envelopes(spark, [
+        (0, 100, [bike("a"), bike("b")], "f1"),
+        (1, 200, [bike("a"), bike("a"), bike("b")], "f2"),
+        (2, 300, [bike("a")], "f3"), (3, 300, [bike("a"), bike("c")], "f4"),
+        (4, 400, [], "f5"),
+    ])
+    rows = s.first_landed_rows(BIKE_STATUS, env.where("last_updated < 300"), env.where("last_updated >= 300"))
+    first = {row.last_updated: row.landed_at for row in env.where("source_file != 'f4'").collect()}
+    later = env.where("source_file = 'f4'").first().landed_at
+    got = sorted((row.bike_id, row.last_updated, row.landed_at) for row in rows.collect())
+    assert got == [("a", 100, first[100]), ("a", 200, first[200]), ("a", 300, first[300]),
+                   ("b", 100, first[100]), ("b", 200, first[200]), ("c", 300, later)]
+
+
+def test_history_of_plain_versions_is_not_shuffled(spark):
+    """Most versions come in one poll without repeats; their rows go on without being compared."""
+    rows = s.feed_history(BIKE_STATUS, bike_envelopes(spark, [(0, 100, [bike("a")], "f1"), (1, 200, [bike("a")], "f2")]))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    plain = plan.split("LeftSemi")
+    assert len(plain) == 2 and "Aggregate" not in plain[0]
