@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from freshlake.operators.joins import join_polls
 from freshlake.session import decode_few_rows, path_exists, stored
 
 BATCH_COL = "load_batch"
@@ -51,14 +52,24 @@ def json_landing_stream(spark: SparkSession, path: str, schema: T.StructType, mu
     )
 
 
-def earliest_landing(batch: DataFrame, file_col: str = "source_file", order_col: str = "landed_at",
-                     one_row_per_file: bool = False) -> DataFrame:
-    """Rows of the earliest landing of each file in ``batch``; later landings are dropped.
+def first_landings(batch: DataFrame, file_col: str = "source_file", order_col: str = "landed_at") -> DataFrame:
+    """One small row per file in ``batch``: its earliest landing instant and the ``copies``, the rows landed then."""
+    landings = batch.where(F.col(order_col).isNotNull()).groupBy(file_col, order_col).agg(F.count("*").alias("copies"))
+    first = F.min(F.struct(order_col, "copies")).alias("first")
+    return landings.groupBy(file_col).agg(first).select(file_col, f"first.{order_col}", "first.copies")
 
-    With ``one_row_per_file`` copies at that instant collapse to one row."""
-    firsts = batch.groupBy(file_col).agg(F.min(order_col).alias(order_col))
-    rows = batch.join(firsts, [file_col, order_col], "left_semi")
-    return rows.dropDuplicates([file_col]) if one_row_per_file else rows
+
+def rows_landed(batch: DataFrame, firsts: DataFrame, file_col: str = "source_file", order_col: str = "landed_at",
+                one_row_per_file: bool = False) -> DataFrame:
+    """The rows of ``batch`` that landed as ``firsts`` (stored, from ``first_landings``) says.
+
+    With ``one_row_per_file`` a row may hold a whole poll. So rows stay where they are, and only copies from one
+    instant, which collapse to one row, are brought together."""
+    keys = [file_col, order_col]
+    if not one_row_per_file:
+        return batch.join(firsts.select(*keys), keys, "left_semi").select(*batch.columns)
+    once, copied = [join_polls(batch, firsts.where(which).select(*keys), keys).select(*batch.columns) for which in ("copies = 1", "copies > 1")]
+    return once if firsts.where("copies > 1").isEmpty() else once.unionByName(copied.dropDuplicates([file_col]))
 
 
 def ingest_new_files(stream: DataFrame, table_path: str, checkpoint: str, file_col: str = "source_file",
@@ -74,14 +85,15 @@ def ingest_new_files(stream: DataFrame, table_path: str, checkpoint: str, file_c
         folder = f"{table_path.rstrip('/')}/{BATCH_COL}={batch_id}"
         if path_exists(spark, f"{folder}/_SUCCESS"):
             return
-        rows = stored(earliest_landing(batch, file_col, order_col, one_row_per_file), "stream-batch")
+        firsts = stored(first_landings(batch, file_col, order_col), "first-landings")
         if path_exists(spark, table_path):
-            first, last = rows.agg(F.min(file_col), F.max(file_col)).first()
+            first, last = firsts.agg(F.min(file_col), F.max(file_col)).first()
             held = spark.read.parquet(table_path).where(F.col(file_col).between(F.lit(first), F.lit(last)))
             held = held.groupBy(file_col).agg(F.min(order_col).alias("_held"))
             # Of a file that counts as one row, a second row is a copy even from the same instant.
             earlier = F.col("_held") <= F.col(order_col) if one_row_per_file else F.col("_held") < F.col(order_col)
-            rows = rows.join(held, file_col, "left").where(~F.coalesce(earlier, F.lit(False))).drop("_held")
+            firsts = stored(firsts.join(held, file_col, "left").where(~F.coalesce(earlier, F.lit(False))).drop("_held"), "new-landings")
+        rows = rows_landed(batch, firsts, file_col, order_col, one_row_per_file)
         if transform is not None:
             rows = transform(rows)
         rows.write.mode("append").parquet(folder)
@@ -100,4 +112,5 @@ def read_ingested(spark: SparkSession, table_path: str, schema: T.StructType, fi
     rows = spark.read.schema(schema).parquet(table_path).select(*schema.names)
     firsts = rows.groupBy(file_col).agg(F.min(order_col).alias("_first"), F.max(order_col).alias("_last")).where("_first < _last")
     late = firsts.select(F.col(file_col).alias("_file"), "_first")
-    return rows.join(late, (F.col(file_col) == F.col("_file")) & (F.col(order_col) > F.col("_first")), "left_anti")
+    # Few files are read out of order. They go to every task, so that the table is not shuffled.
+    return rows.join(F.broadcast(late), (F.col(file_col) == F.col("_file")) & (F.col(order_col) > F.col("_first")), "left_anti")

@@ -107,3 +107,29 @@ def test_a_landing_split_over_batches_loads_whole_and_a_replay_adds_nothing(spar
         stream = landed_stream(spark, landing, typed, max_files_per_trigger=1)
         ingest_new_files(stream, table, os.path.join(workdir, checkpoint)).awaitTermination()
         assert sorted(r.id for r in read_ingested(spark, table, typed).collect()) == ["a", "b", "c"]
+
+
+def test_polls_are_taken_once_and_stay_where_they_are(spark, workdir):
+    from freshlake.session import stored
+    from freshlake.streaming.ingest import first_landings, read_ingested, rows_landed
+    from helpers import bike, bike_envelopes
+
+    # Made-up polls: f1 landed twice at one instant and once later, f2 once.
+    polls = bike_envelopes(spark, [(0, 100, [bike("a")], "f1"), (0, 100, [bike("a")], "f1"), (5, 100, [bike("a")], "f1"), (9, 200, [bike("b")], "f2")])
+    firsts = stored(first_landings(polls), "firsts")
+    assert sorted((r.source_file, r.landed_at.minute) for r in rows_landed(polls, firsts, one_row_per_file=True).collect()) == [("f1", 0), ("f2", 9)]
+    assert rows_landed(polls, firsts).count() == 3
+    table, key = os.path.join(workdir, "t"), "spark.sql.autoBroadcastJoinThreshold"
+    polls.write.parquet(table)
+    held = spark.conf.get(key)
+    spark.conf.set(key, -1)
+    try:
+        single = polls.where("source_file = 'f2'")
+        assert "Exchange hashpartitioning" not in _plan(rows_landed(single, stored(first_landings(single), "firsts"), one_row_per_file=True))
+        assert "SortMergeJoin" not in _plan(read_ingested(spark, table, polls.schema))
+    finally:
+        spark.conf.set(key, held)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
